@@ -25,6 +25,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orchard.session import checkpoint_root
+
 # Broadcast a lookup table only when its row count is known and below this;
 # above it the same join runs as a shuffle join.
 BROADCAST_ROWS = 200_000
@@ -37,6 +39,7 @@ def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialise in the session's checkpoint folder and cut the lineage,
     so each level's plan stays short and survives executor loss."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

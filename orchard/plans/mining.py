@@ -21,7 +21,7 @@ from orchard.sources import sinks, tables
 VISIT_SHARE = 0.02
 GROCERY_SHARE = 0.01
 GROCERY_THRESHOLD = 4
-SON_CHUNKS = 2
+SON_MAX_CHUNKS = 8
 
 
 def share_support(n_baskets: int, share: float, floor: int = 2) -> int:
@@ -60,14 +60,24 @@ def _visit_itemsets(spark, base_dir, case, support, share, out_dir, report_name,
     return frequent
 
 
-def son_candidate_sets(baskets: DataFrame, support: int, chunks: int) -> DataFrame:
+def default_chunks(support: int) -> int:
+    """A chunk count that keeps each chunk's scaled threshold near 3 or more.
+
+    A chunk threshold of 1 makes every subset of every basket in the chunk a
+    candidate (2^n for an n-item basket), so chunks are only added while the
+    support leaves room for them."""
+    return max(1, min(SON_MAX_CHUNKS, support // 3))
+
+
+def son_candidate_sets(baskets: DataFrame, support: int, chunks: int | None) -> DataFrame:
     """SON candidates with chunks assigned by CRC-32 of the basket key."""
-    return I.son_candidates(baskets, support, crc32_bucket("basket_id", chunks))
+    n = chunks or default_chunks(support)
+    return I.son_candidates(baskets, support, crc32_bucket("basket_id", n))
 
 
 def frequent_business_sets(spark: SparkSession, base_dir: str, support: int | None = None,
                            share: float = VISIT_SHARE, out_dir: str | None = None,
-                           chunks: int = SON_CHUNKS) -> DataFrame:
+                           chunks: int | None = None) -> DataFrame:
     """Sets of venues that at least ``support`` visitors all visited, every
     size; with ``out_dir`` also the two-section text report."""
     return _visit_itemsets(spark, base_dir, 1, support, share, out_dir,
@@ -76,14 +86,14 @@ def frequent_business_sets(spark: SparkSession, base_dir: str, support: int | No
 
 def frequent_user_sets(spark: SparkSession, base_dir: str, support: int | None = None,
                        share: float = VISIT_SHARE, out_dir: str | None = None,
-                       chunks: int = SON_CHUNKS) -> DataFrame:
+                       chunks: int | None = None) -> DataFrame:
     """Sets of visitors sharing at least ``support`` venues, every size."""
     return _visit_itemsets(spark, base_dir, 2, support, share, out_dir,
                            "frequent_user_sets", chunks)
 
 
 def son_candidates(spark: SparkSession, base_dir: str, support: int | None = None,
-                   share: float = VISIT_SHARE, chunks: int = SON_CHUNKS) -> DataFrame:
+                   share: float = VISIT_SHARE, chunks: int | None = None) -> DataFrame:
     """Itemsets of user baskets frequent within at least one CRC-32 chunk
     under the chunk's scaled threshold."""
     baskets = I._checkpoint(B.visit_baskets(tables.visits(spark, base_dir), 1))
@@ -92,12 +102,12 @@ def son_candidates(spark: SparkSession, base_dir: str, support: int | None = Non
 
 
 def son_frequent_itemsets(spark: SparkSession, base_dir: str, support: int | None = None,
-                          share: float = VISIT_SHARE, chunks: int = SON_CHUNKS) -> DataFrame:
+                          share: float = VISIT_SHARE, chunks: int | None = None) -> DataFrame:
     """Frequent venue sets by the two-pass method (candidates per chunk, then
     one exact count over all baskets); equals frequent_business_sets."""
     baskets = I._checkpoint(B.visit_baskets(tables.visits(spark, base_dir), 1))
     s = _resolve_support(baskets, support, share)
-    _, frequent = I.son(baskets, s, crc32_bucket("basket_id", chunks))
+    _, frequent = I.son(baskets, s, crc32_bucket("basket_id", chunks or default_chunks(s)))
     return frequent
 
 
@@ -203,7 +213,7 @@ def _kept_baskets(spark, base_dir, threshold):
 def frequent_product_sets(spark: SparkSession, base_dir: str,
                           threshold: int = GROCERY_THRESHOLD, support: int | None = None,
                           share: float = GROCERY_SHARE, out_dir: str | None = None,
-                          chunks: int = SON_CHUNKS) -> DataFrame:
+                          chunks: int | None = None) -> DataFrame:
     """Frequent product sets among daily baskets with more than ``threshold``
     valid lines. With ``out_dir`` the pairs are exported first, mining reads
     the export back, and the two-section report is written."""
