@@ -63,14 +63,15 @@ def composite_key(*cols, sep: str = "-") -> Column:
 
 def parse_review_time(c) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text naming a real calendar time, read as
-    UTC. Anything else (other layouts, impossible days, hour 24, second 60)
-    gives null. The result does not depend on the session time zone."""
+    UTC. Anything else (other layouts, impossible days, hour 24, second 60,
+    year 0000) gives null. The result does not depend on the session time zone."""
     c = as_col(c)
 
     def part(i):
         return F.regexp_extract(c, TIMESTAMP_TEXT, i).cast("int")
 
-    ok = c.rlike(TIMESTAMP_TEXT) & (part(4) < 24) & (part(5) < 60) & (part(6) < 60)
+    ok = (c.rlike(TIMESTAMP_TEXT) & (part(1) >= 1) & (part(4) < 24) & (part(5) < 60)
+          & (part(6) < 60))
     return F.when(ok, F.try_make_timestamp(
         part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)"),
         F.lit("UTC")))
