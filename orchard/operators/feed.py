@@ -38,3 +38,22 @@ def valid_stars(c="stars"):
     """Stars that are non-null and between 1 and 5."""
     c = F.col(c) if isinstance(c, str) else c
     return c.isNotNull() & c.between(1.0, 5.0)
+
+
+def merge_deliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Fold new deliveries into a review table keyed by review_id.
+
+    ``current`` carries ``n_deliveries``; each ``incoming`` row counts as one
+    delivery. The row kept per review_id is the one with the greatest
+    ``loaded_at`` (copies equal on (review_id, loaded_at) are identical, so
+    ties are harmless) and ``n_deliveries`` is the sum. Taking a maximum and
+    a sum makes the merge independent of load order.
+    """
+    cols = [c for c in current.columns if c != "n_deliveries"]
+    both = current.unionByName(incoming.select(*cols, F.lit(1).cast("long").alias("n_deliveries")))
+    w = Window.partitionBy("review_id")
+    latest = Window.partitionBy("review_id").orderBy(F.col("loaded_at").desc())
+    return (both.withColumn("_total", F.sum("n_deliveries").over(w))
+            .withColumn("_rn", F.row_number().over(latest))
+            .where("_rn = 1")
+            .select(*cols, F.col("_total").alias("n_deliveries")))

@@ -11,5 +11,8 @@ def reference_sql(name: str) -> str | None:
     """The SQL (DuckDB dialect, over the raw tables registered as views under
     their own names) that states what query ``name`` returns with its default
     parameters, or None where the result cannot be stated in plain SQL."""
-    path = _HERE / f"{name}.sql"
-    return path.read_text() if path.exists() else None
+    for folder in (_HERE, _HERE.parent / "streaming"):
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    return None
