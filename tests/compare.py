@@ -15,7 +15,7 @@ def norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        return float(f"{v:.9g}")
+        return 0.0 if abs(v) < 1e-9 else float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return float(f"{float(v):.9g}")
     if isinstance(v, dict):
