@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from orchard.operators.feed import current_reviews
 from orchard.operators.ranking import count_by_key, rank_all, top_entries, top_k
 from orchard.operators.ratings import cleaned_directory, rating_totals, weighted_group_mean
+from orchard.session import checkpoint_root
 from orchard.sources import sinks, tables
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _one_row_join(*frames: DataFrame) -> DataFrame:
     """Join one-row results side by side on a constant key."""
     keyed = [f.withColumn("_one", F.lit(1)) for f in frames]
@@ -24,19 +30,26 @@ def _one_row_join(*frames: DataFrame) -> DataFrame:
 def review_summary_of(cur: DataFrame, year: int = 2018, k: int = 10) -> DataFrame:
     """One summary record of current reviews.
 
-    The per-user and per-business count tables each feed both a distinct
-    count (their row count, null being one group) and a top-k, so Spark reuses
-    each aggregation's exchange instead of scanning and shuffling twice.
+    A single GROUPING SETS aggregation over one dedup shuffle yields the
+    per-user counts, the per-business counts and the grand totals together.
+    That aggregate (one row per user and per business) is checkpointed, so
+    the feed is scanned and shuffled once and every part of the record reads
+    the small table.
     """
-    totals = cur.agg(F.count(F.lit(1)).alias("n_review"),
-                     F.count_if(F.col("date").contains(str(year))).alias("n_review_year"))
+    sets = cur.groupingSets([["user_id"], ["business_id"], []], "user_id", "business_id")
+    parts_of = _checkpoint(sets.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("date").contains(str(year))).alias("n_year"),
+        F.grouping_id().alias("gid")))
+    # grouping_id bits: user_id is the high bit, business_id the low bit
+    totals = parts_of.where(F.col("gid") == 3).select(F.col("n").alias("n_review"),
+                                                      F.col("n_year").alias("n_review_year"))
     parts = [totals]
-    for key, n_col, top_col in (("user_id", "n_user", "top_users"),
-                                ("business_id", "n_business", "top_businesses")):
-        counts = count_by_key(cur, key, "n")
+    for key, gid, n_col, top_col in (("user_id", 1, "n_user", "top_users"),
+                                     ("business_id", 2, "n_business", "top_businesses")):
+        counts = parts_of.where(F.col("gid") == gid).select(key, "n")
         parts.append(counts.agg(F.count(F.lit(1)).alias(n_col)))
-        parts.append(top_k(counts, "n", key, k)
-                     .agg(top_entries(key, "n", k).alias(top_col)))
+        parts.append(top_k(counts, "n", key, k).agg(top_entries(key, "n", k).alias(top_col)))
     out = _one_row_join(*parts)
     return out.select("n_review", "n_review_year", "n_user", "top_users",
                       "n_business", "top_businesses")
