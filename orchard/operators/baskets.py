@@ -112,3 +112,28 @@ def basket_attributes(lines: DataFrame) -> DataFrame:
                     F.when(F.coalesce(F.col("age"), F.lit("")) == "", F.lit("unknown"))
                     .otherwise(F.col("age")).alias("age_group")))
 
+
+
+# --- edges: one row per (basket, item) ------------------------------------------
+
+def visit_edges(visits: DataFrame, case: int = 1) -> DataFrame:
+    """(basket_id, item) edges of the visit table in either direction;
+    repeats are left for the miners to drop."""
+    return orient_pairs(clean_visit_pairs(visits), case)
+
+
+def kept_edges(lines: DataFrame, threshold: int = 0) -> DataFrame:
+    """(basket_id, item) edges of daily baskets with more than ``threshold``
+    valid lines (repeated lines count). Line counts are a per-basket
+    aggregate with map-side partial aggregation, so even a basket holding a
+    large share of the lines is counted without gathering it in one task."""
+    pairs = purchase_pairs(lines).where(F.col("item").isNotNull())
+    if threshold <= 0:
+        return pairs.select("basket_id", "item")
+    sizes = pairs.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    keep = sizes.where(F.col("n_lines") > threshold).select("basket_id")
+    return pairs.join(keep, "basket_id", "left_semi").select("basket_id", "item")
+
+
+def basket_count(edges: DataFrame) -> int:
+    return edges.select("basket_id").distinct().count()

@@ -1,21 +1,24 @@
 """Exact frequent-itemset mining on Spark.
 
-Baskets are rows ``(group..., basket_id, items)`` with ``items`` a sorted
-array of distinct items. Itemsets are sorted arrays, usable as group and
-join keys. Three miners share that shape:
-
-* :func:`apriori` grows itemsets level by level *inside each basket*: a row
-  carries an itemset contained in its basket plus the basket's items after
-  the itemset's last one (its "tail"). Extending is an ``explode`` of the
-  tail, counting is one ``groupBy`` with map-side partial aggregation, and
-  pruning is a semi join to that level's frequent itemsets. Only frequent
-  itemsets are carried, so no candidate self-join is ever needed. Optional
-  group columns mine many partitions of the data (chunks, months, age
-  groups) in the same jobs, each with its own threshold.
+Baskets are edge rows ``(group..., basket_id, item)``: one row per item in a
+basket, never one array per basket, so a basket holding a large share of
+the data is spread over tasks like any other key. Itemsets are sorted
+arrays, usable as group and join keys. The miners:
+
+* :func:`apriori` grows itemsets level by level *inside each basket*: a
+  state row is (basket, frequent k-itemset it contains); it is extended by
+  joining the basket's frequent items that sort after the itemset's last
+  item, counted with one ``groupBy`` (map-side partial aggregation), and
+  pruned by a semi join to that level's frequent itemsets. Only frequent
+  items take part, so the work per basket is bounded by (frequent itemsets)
+  x (frequent items) whatever the basket's size, and a hot basket's join is
+  split by AQE. Optional group columns mine many partitions of the data
+  (chunks, months, age groups) in the same jobs, each with its own
+  threshold.
 * :func:`son` is the two-pass method: per-chunk Apriori under scaled
   thresholds gives candidates; one pass over all baskets counts them.
-* :func:`fpgrowth` wraps Spark ML's parallel FP-Growth for results of every
-  size without per-basket subset enumeration.
+* :func:`fpgrowth` wraps Spark ML's parallel FP-Growth (one array row per
+  basket), kept as an independent cross-check for bounded baskets.
 """
 
 from __future__ import annotations
@@ -59,49 +62,45 @@ def _apply_threshold(counts: DataFrame, thresholds, group_cols, n_groups: int |
             .where(F.col("support") >= F.col("_min")).drop("_min"))
 
 
-def apriori(baskets: DataFrame, thresholds, group_cols: tuple[str, ...] = (),
+def apriori(edges: DataFrame, thresholds, group_cols: tuple[str, ...] = (),
             max_k: int | None = None) -> DataFrame:
     """Frequent itemsets of every size (up to ``max_k``) per group.
 
+    ``edges`` are ``(group..., basket_id, item)`` rows (repeats are ignored).
     ``thresholds`` is an absolute minimum count, or a frame
     ``(group..., min_count)``. Returns ``(group..., itemset, k, support)``
     where support counts baskets of the group containing the itemset.
     """
     g = list(group_cols)
+    e = edges.select(*g, "basket_id", "item")
     if not g:
         # one implicit group, so every join below is an equi-join on it
-        baskets = baskets.withColumn("_all", F.lit(0))
+        e = e.withColumn("_all", F.lit(0))
         g = ["_all"]
         if not isinstance(thresholds, int):
             thresholds = thresholds.withColumn("_all", F.lit(0))
     n_groups = None if isinstance(thresholds, int) else thresholds.count()
-    edges = baskets.select(*g, F.explode("items").alias("item"))
-    c1 = edges.groupBy(*g, "item").agg(F.count(F.lit(1)).alias("support"))
+    e = e.distinct()
+    c1 = e.groupBy(*g, "item").agg(F.count(F.lit(1)).alias("support"))
     l1 = _checkpoint(_apply_threshold(c1, thresholds, g, n_groups))
     n_l1 = l1.count()
     levels = [l1.select(*g, F.array("item").alias("itemset"), F.lit(1).alias("k"), "support")]
     if n_l1 == 0 or max_k == 1:
         return _finish(levels, group_cols)
 
-    # Keep only frequent items in each basket (a broadcast list per group:
-    # at most total basket items / threshold entries), then seed one row per
-    # (basket, frequent item) carrying the items that follow it.
-    per_group = l1.groupBy(*g).agg(F.collect_list("item").alias("_f"))
-    n_with_items = n_groups if n_groups is not None else 1
-    pruned = (baskets.join(_maybe_broadcast(per_group, n_with_items), g, "inner")
-              .select(*g, F.array_sort(F.array_intersect("items", "_f")).alias("items")))
-    state = pruned.select(*g, F.posexplode("items").alias("pos", "item"), "items")\
-        .select(*g, F.array("item").alias("itemset"),
-                F.slice("items", F.col("pos") + 2, F.size("items")).alias("tail"))\
-        .where(F.size("tail") > 0)
-    state = _checkpoint(state)
-
+    # frequent items only, laid out by basket once for every level's join
+    e1 = _checkpoint(e.join(_maybe_broadcast(l1.select(*g, "item"), n_l1), g + ["item"],
+                            "left_semi")
+                     .repartition(*g, "basket_id"))
+    ext = e1.select(*g, "basket_id", F.col("item").alias("x"))
+    state = e1.select(*g, "basket_id", F.array("item").alias("itemset"),
+                      F.col("item").alias("last"))
     k = 1
     while max_k is None or k < max_k:
         k += 1
-        cand = state.select(*g, "itemset", F.posexplode("tail").alias("pos", "x"), "tail")\
-            .select(*g, F.array_append("itemset", F.col("x")).alias("itemset"),
-                    F.slice("tail", F.col("pos") + 2, F.size("tail")).alias("tail"))
+        cand = (state.join(ext, g + ["basket_id"]).where(F.col("x") > F.col("last"))
+                .select(*g, "basket_id", F.array_append("itemset", F.col("x")).alias("itemset"),
+                        F.col("x").alias("last")))
         counts = cand.groupBy(*g, "itemset").agg(F.count(F.lit(1)).alias("support"))
         lk = _checkpoint(_apply_threshold(counts, thresholds, g, n_groups))
         n_lk = lk.count()
@@ -111,8 +110,7 @@ def apriori(baskets: DataFrame, thresholds, group_cols: tuple[str, ...] = (),
         if max_k is not None and k >= max_k:
             break
         keys = _maybe_broadcast(lk.select(*g, "itemset"), n_lk)
-        state = _checkpoint(cand.where(F.size("tail") > 0)
-                            .join(keys, g + ["itemset"], "left_semi"))
+        state = _checkpoint(cand.join(keys, g + ["itemset"], "left_semi"))
     return _finish(levels, group_cols)
 
 
@@ -128,8 +126,8 @@ def _union(levels: list[DataFrame]) -> DataFrame:
     return out
 
 
-def count_contained(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
-    """Support over ``baskets`` of each itemset in ``itemsets``
+def count_contained(edges: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """Support over the baskets of ``edges`` of each itemset in ``itemsets``
     ``(itemset, k)``, which must be closed under subsets (as SON candidates
     are). Baskets are expanded level by level but only along listed
     itemsets (a broadcast semi join per level when the list is small), and
@@ -140,20 +138,20 @@ def count_contained(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
         return itemsets.select("itemset", "k", F.lit(0).cast("long").alias("support")).limit(0)
     by_k = {r["k"]: r["count"] for r in sizes}
     max_k = max(by_k)
-    rows = baskets.select(F.posexplode("items").alias("pos", "item"), "items")\
-        .select(F.array("item").alias("itemset"),
-                F.slice("items", F.col("pos") + 2, F.size("items")).alias("tail"))
-    expanded = []
-    for k in range(1, max_k + 1):
+    singles = itemsets.where(F.col("k") == 1).select(F.col("itemset")[0].alias("item"))
+    e1 = _checkpoint(edges.select("basket_id", "item").distinct()
+                     .join(_maybe_broadcast(singles, by_k.get(1, 0)), "item", "left_semi")
+                     .repartition("basket_id"))
+    ext = e1.select("basket_id", F.col("item").alias("x"))
+    rows = e1.select("basket_id", F.array("item").alias("itemset"), F.col("item").alias("last"))
+    expanded = [rows.select("itemset")]
+    for k in range(2, max_k + 1):
         keys = _maybe_broadcast(itemsets.where(F.col("k") == k).select("itemset"), by_k.get(k, 0))
-        rows = rows.join(keys, "itemset", "left_semi")
+        rows = (rows.join(ext, "basket_id").where(F.col("x") > F.col("last"))
+                .select("basket_id", F.array_append("itemset", F.col("x")).alias("itemset"),
+                        F.col("x").alias("last"))
+                .join(keys, "itemset", "left_semi"))
         expanded.append(rows.select("itemset"))
-        if k == max_k:
-            break
-        rows = rows.where(F.size("tail") > 0)\
-            .select("itemset", F.posexplode("tail").alias("pos", "x"), "tail")\
-            .select(F.array_append("itemset", F.col("x")).alias("itemset"),
-                    F.slice("tail", F.col("pos") + 2, F.size("tail")).alias("tail"))
     out = _union(expanded)
     return (out.groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
             .withColumn("k", F.size("itemset")).select("itemset", "k", "support"))
@@ -171,24 +169,27 @@ def chunk_thresholds(baskets: DataFrame, support: int, chunk_col: str = "chunk")
                                            / n_all).cast("long").alias("min_count"))
 
 
-def son_candidates(baskets: DataFrame, support: int, chunk: Column) -> DataFrame:
+def son_candidates(edges: DataFrame, support: int, chunk: Column) -> DataFrame:
     """Itemsets frequent in at least one chunk under its scaled threshold:
-    ``(itemset, k)``. Chunks are a grouping column, not physical partitions,
-    so the result does not depend on how the input is laid out."""
-    chunked = baskets.withColumn("chunk", chunk)
-    per_chunk = apriori(chunked, chunk_thresholds(chunked, support), ("chunk",))
+    ``(itemset, k)``. ``chunk`` is an expression of ``basket_id``; chunks are
+    a grouping column, not physical partitions, so the result does not depend
+    on how the input is laid out."""
+    chunked = edges.withColumn("chunk", chunk)
+    sizes = chunked.select("chunk", "basket_id").distinct()
+    per_chunk = apriori(chunked, chunk_thresholds(sizes, support), ("chunk",))
     return per_chunk.select("itemset", "k").distinct()
 
 
-def son(baskets: DataFrame, support: int, chunk: Column) -> tuple[DataFrame, DataFrame]:
+def son(edges: DataFrame, support: int, chunk: Column) -> tuple[DataFrame, DataFrame]:
     """Both SON passes: (candidates, frequent itemsets with support)."""
-    cands = _checkpoint(son_candidates(baskets, support, chunk))
-    counted = count_contained(baskets, cands)
+    cands = _checkpoint(son_candidates(edges, support, chunk))
+    counted = count_contained(edges, cands)
     return cands, counted.where(F.col("support") >= support)
 
 
 def fpgrowth(baskets: DataFrame, support: int, num_partitions: int | None = None) -> DataFrame:
-    """Frequent itemsets of every size via Spark ML's parallel FP-Growth.
+    """Frequent itemsets of every size via Spark ML's parallel FP-Growth, on
+    ``(basket_id, items)`` rows with distinct items.
 
     FP-Growth takes a fraction; ``(support - 0.5) / N`` makes its internal
     ``ceil(fraction * N)`` equal ``support`` exactly. The frequent single
@@ -223,31 +224,36 @@ def support_from_share(n_baskets: int, share: float, floor: int = 2) -> int:
     return max(floor, math.ceil(share * n_baskets))
 
 
-def apriori_pairs(baskets: DataFrame) -> DataFrame:
-    """Every unordered pair (item_a < item_b) of each basket's sorted items,
-    one row per (basket, pair)."""
-    return (baskets.select(F.posexplode("items").alias("pos", "item_a"), "items")
-            .select("item_a", F.explode(F.slice("items", F.col("pos") + 2, F.size("items")))
-                    .alias("item_b")))
+def basket_pairs(edges: DataFrame) -> DataFrame:
+    """Every unordered pair (item_a < item_b) of items sharing a basket, one
+    row per (basket, pair), by a self-join of the edges on the basket."""
+    e = edges.select("basket_id", "item").distinct()
+    a = e.select("basket_id", F.col("item").alias("item_a"))
+    b = e.select("basket_id", F.col("item").alias("item_b"))
+    return a.join(b, "basket_id").where(F.col("item_a") < F.col("item_b"))
 
 
-def support_of_patterns(baskets: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Support over ``baskets`` of each given itemset ``(itemset)``.
+def support_of_patterns(edges: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Support over the baskets of ``edges`` of each given itemset
+    ``(itemset)``.
 
-    Each pattern is anchored on its rarest item and equi-joined only to the
-    baskets holding that item, then checked for full containment; this keeps
-    the join far smaller than pairing every pattern with every basket, and a
-    hot anchor is split by AQE's skew-join handling.
+    Each pattern is anchored on its rarest item and joined only to the
+    baskets holding that item; the pattern's other items are then looked up
+    by (basket, item) key, and a basket supports the pattern when all of
+    them are found. No basket is ever materialised as one row.
     """
-    edges = baskets.select("basket_id", F.explode("items").alias("item"), "items")
-    freq = edges.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    e = edges.select("basket_id", "item").distinct()
+    freq = e.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     anchors = (patterns.select("itemset", F.explode("itemset").alias("item"))
                .join(freq, "item")
                .groupBy("itemset")
                .agg(F.min(F.struct("n", "item"))["item"].alias("item")))
-    matched = (anchors.join(edges, "item")
-               .where(F.forall("itemset", lambda x: F.array_contains(F.col("items"), x))))
-    return (matched.groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
+    hits = anchors.join(e, "item").select("itemset", "basket_id")
+    need = hits.select("itemset", "basket_id", F.explode("itemset").alias("item"))
+    found = (need.join(e, ["basket_id", "item"], "left_semi")
+             .groupBy("itemset", "basket_id").agg(F.count(F.lit(1)).alias("m")))
+    return (found.where(F.col("m") == F.size("itemset"))
+            .groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
             .select("itemset", F.size("itemset").alias("k"), "support"))
 
 

@@ -123,23 +123,28 @@ def sampled_frequent_pairs(spark: SparkSession, base_dir: str, threshold: int =
     counts only the candidates, so the reported supports are exact and a pair
     is only missed if the sample under-represents it by more than 20%.
     """
-    baskets = I._checkpoint(B.kept_set_baskets(tables.grocery(spark, base_dir), threshold))
-    n = baskets.count()
+    edges = I._checkpoint(B.kept_edges(tables.grocery(spark, base_dir), threshold).distinct())
+    n = B.basket_count(edges)
     frac = Fraction(str(fraction))
     need = math.ceil(frac * n)
     # Sample enough baskets that a pair at the threshold is expected
     # ``expected_hits`` times; misses then need a deviation of several
-    # standard deviations. Small inputs are read whole.
+    # standard deviations. Small inputs are read whole. Baskets are sampled
+    # whole by a seeded hash of their key.
     sample = min(1.0, expected_hits / max(1.0, float(frac) * n))
-    sampled = baskets if sample >= 1.0 else baskets.sample(fraction=sample, seed=seed)
-    n_s = sampled.count()
+    if sample >= 1.0:
+        sampled = edges
+    else:
+        bucket = F.pmod(F.xxhash64(F.lit(seed), "basket_id"), F.lit(1_000_000))
+        sampled = edges.where(bucket < F.lit(int(sample * 1_000_000)))
+    n_s = B.basket_count(sampled)
     lowered = max(1, math.floor(0.8 * float(frac) * n_s))
-    cand = (I.apriori_pairs(sampled).groupBy("item_a", "item_b")
+    cand = (I.basket_pairs(sampled).groupBy("item_a", "item_b")
             .agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= lowered)
             .select(F.array("item_a", "item_b").alias("itemset"), F.lit(2).alias("k")))
     cand = I._checkpoint(cand)
     singles = cand.select(F.explode("itemset").alias("x")).distinct()\
         .select(F.array("x").alias("itemset"), F.lit(1).alias("k"))
-    counted = I.count_contained(baskets, singles.unionByName(cand))
+    counted = I.count_contained(edges, singles.unionByName(cand))
     return (counted.where((F.col("k") == 2) & (F.col("support") >= need))
             .select("itemset", F.col("support").alias("support_est")))

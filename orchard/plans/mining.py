@@ -29,12 +29,12 @@ def share_support(n_baskets: int, share: float, floor: int = 2) -> int:
     return max(floor, math.ceil(Fraction(str(share)) * n_baskets))
 
 
-def _resolve_support(baskets: DataFrame, support: int | None, share: float) -> int:
+def _resolve_support(edges: DataFrame, support: int | None, share: float) -> int:
     if support is not None:
         if support < 1:
             raise ValueError("support must be >= 1")
         return support
-    return share_support(baskets.count(), share)
+    return share_support(B.basket_count(edges), share)
 
 
 # --- visits -----------------------------------------------------------------
@@ -50,12 +50,16 @@ def user_baskets(spark: SparkSession, base_dir: str, case: int = 1) -> DataFrame
     return B.visit_baskets(tables.visits(spark, base_dir), case)
 
 
+def _visit_edges(spark, base_dir, case):
+    return I._checkpoint(B.visit_edges(tables.visits(spark, base_dir), case).distinct())
+
+
 def _visit_itemsets(spark, base_dir, case, support, share, out_dir, report_name, chunks):
-    baskets = I._checkpoint(B.visit_baskets(tables.visits(spark, base_dir), case))
-    s = _resolve_support(baskets, support, share)
-    frequent = I.fpgrowth(baskets, s)
+    edges = _visit_edges(spark, base_dir, case)
+    s = _resolve_support(edges, support, share)
+    frequent = I.apriori(edges, s)
     if out_dir:
-        cands = son_candidate_sets(baskets, s, chunks)
+        cands = son_candidate_sets(edges, s, chunks)
         sinks.write_itemset_report(cands, frequent, f"{out_dir}/{report_name}", quote=True)
     return frequent
 
@@ -69,10 +73,10 @@ def default_chunks(support: int) -> int:
     return max(1, min(SON_MAX_CHUNKS, support // 3))
 
 
-def son_candidate_sets(baskets: DataFrame, support: int, chunks: int | None) -> DataFrame:
+def son_candidate_sets(edges: DataFrame, support: int, chunks: int | None) -> DataFrame:
     """SON candidates with chunks assigned by CRC-32 of the basket key."""
     n = chunks or default_chunks(support)
-    return I.son_candidates(baskets, support, crc32_bucket("basket_id", n))
+    return I.son_candidates(edges, support, crc32_bucket("basket_id", n))
 
 
 def frequent_business_sets(spark: SparkSession, base_dir: str, support: int | None = None,
@@ -96,40 +100,40 @@ def son_candidates(spark: SparkSession, base_dir: str, support: int | None = Non
                    share: float = VISIT_SHARE, chunks: int | None = None) -> DataFrame:
     """Itemsets of user baskets frequent within at least one CRC-32 chunk
     under the chunk's scaled threshold."""
-    baskets = I._checkpoint(B.visit_baskets(tables.visits(spark, base_dir), 1))
-    s = _resolve_support(baskets, support, share)
-    return son_candidate_sets(baskets, s, chunks)
+    edges = _visit_edges(spark, base_dir, 1)
+    s = _resolve_support(edges, support, share)
+    return son_candidate_sets(edges, s, chunks)
 
 
 def son_frequent_itemsets(spark: SparkSession, base_dir: str, support: int | None = None,
                           share: float = VISIT_SHARE, chunks: int | None = None) -> DataFrame:
     """Frequent venue sets by the two-pass method (candidates per chunk, then
     one exact count over all baskets); equals frequent_business_sets."""
-    baskets = I._checkpoint(B.visit_baskets(tables.visits(spark, base_dir), 1))
-    s = _resolve_support(baskets, support, share)
-    _, frequent = I.son(baskets, s, crc32_bucket("basket_id", chunks or default_chunks(s)))
+    edges = _visit_edges(spark, base_dir, 1)
+    s = _resolve_support(edges, support, share)
+    _, frequent = I.son(edges, s, crc32_bucket("basket_id", chunks or default_chunks(s)))
     return frequent
 
 
 def prune_infrequent_items(spark: SparkSession, base_dir: str, support: int | None = None,
                            share: float = VISIT_SHARE) -> DataFrame:
     """User baskets keeping only venues held by at least ``support`` baskets."""
-    baskets = I._checkpoint(B.visit_baskets(tables.visits(spark, base_dir), 1))
-    s = _resolve_support(baskets, support, share)
-    edges = baskets.select("basket_id", F.explode("items").alias("item"))
+    edges = _visit_edges(spark, base_dir, 1)
+    s = _resolve_support(edges, support, share)
     frequent = (edges.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
                 .where(F.col("support") >= s).select("item"))
+    sizes = edges.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n_items"))
     kept = (edges.join(frequent, "item", "left_semi")
             .groupBy("basket_id").agg(F.array_sort(F.collect_list("item")).alias("items")))
-    return (kept.join(baskets.select("basket_id", "n_items"), "basket_id")
+    return (kept.join(sizes, "basket_id")
             .select("basket_id", "items",
                     (F.col("n_items") - F.size("items")).cast("int").alias("n_removed")))
 
 
 def _frequent_visit_sets(spark, base_dir, support, share):
-    baskets = I._checkpoint(B.visit_baskets(tables.visits(spark, base_dir), 1))
-    s = _resolve_support(baskets, support, share)
-    return I._checkpoint(I.fpgrowth(baskets, s))
+    edges = _visit_edges(spark, base_dir, 1)
+    s = _resolve_support(edges, support, share)
+    return I._checkpoint(I.apriori(edges, s))
 
 
 def maximal_frequent_itemsets(spark: SparkSession, base_dir: str, support: int | None = None,
@@ -170,8 +174,9 @@ def daily_baskets(spark: SparkSession, base_dir: str, threshold: int = 0) -> Dat
 
 def basket_size_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many baskets have each line count, and how many have at most it."""
-    sizes = B.multiset_baskets(tables.grocery(spark, base_dir), 0)\
-        .groupBy("n_lines").agg(F.count(F.lit(1)).alias("n_baskets"))
+    lines = B.kept_edges(tables.grocery(spark, base_dir), 0)
+    sizes = (lines.groupBy("basket_id").agg(F.count(F.lit(1)).cast("int").alias("n_lines"))
+             .groupBy("n_lines").agg(F.count(F.lit(1)).alias("n_baskets")))
     # one row per distinct basket size: a small table
     w = Window.orderBy("n_lines").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return sizes.select("n_lines", "n_baskets", F.sum("n_baskets").over(w).alias("cum_baskets"))
@@ -191,8 +196,7 @@ def item_pair_counts(spark: SparkSession, base_dir: str, threshold: int = 0,
     least ``min_count`` kept baskets. A daily basket is small, so its pairs
     are enumerated inside the row and counted with map-side partial
     aggregation."""
-    baskets = B.kept_set_baskets(tables.grocery(spark, base_dir), threshold)
-    pairs = I.apriori_pairs(baskets)
+    pairs = I.basket_pairs(B.kept_edges(tables.grocery(spark, base_dir), threshold))
     return (pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
             .where(F.col("support") >= min_count))
 
@@ -200,14 +204,17 @@ def item_pair_counts(spark: SparkSession, base_dir: str, threshold: int = 0,
 def itemset_support(spark: SparkSession, base_dir: str) -> DataFrame:
     """Support, over all daily baskets, of each distinct basket of 2 to 4
     distinct products taken as a pattern."""
-    baskets = I._checkpoint(B.kept_set_baskets(tables.grocery(spark, base_dir), 0))
-    patterns = (baskets.where(F.col("n_items").between(2, 4))
-                .select(F.col("items").alias("itemset")).distinct())
-    return I.support_of_patterns(baskets, patterns)
+    edges = I._checkpoint(B.kept_edges(tables.grocery(spark, base_dir), 0).distinct())
+    sizes = edges.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n"))
+    small = edges.join(sizes.where(F.col("n").between(2, 4)), "basket_id", "left_semi")
+    patterns = (small.groupBy("basket_id")
+                .agg(F.array_sort(F.collect_list("item")).alias("itemset"))
+                .select("itemset").distinct())
+    return I.support_of_patterns(edges, patterns)
 
 
-def _kept_baskets(spark, base_dir, threshold):
-    return I._checkpoint(B.kept_set_baskets(tables.grocery(spark, base_dir), threshold))
+def _kept_edges(spark, base_dir, threshold):
+    return I._checkpoint(B.kept_edges(tables.grocery(spark, base_dir), threshold).distinct())
 
 
 def frequent_product_sets(spark: SparkSession, base_dir: str,
@@ -219,17 +226,16 @@ def frequent_product_sets(spark: SparkSession, base_dir: str,
     the export back, and the two-section report is written."""
     if out_dir:
         pairs = daily_purchase_pairs(spark, base_dir, out_dir).where(F.col("item").isNotNull())
-        baskets = I._checkpoint(
-            pairs.groupBy("basket_id")
-            .agg(F.array_sort(F.array_distinct(F.collect_list("item"))).alias("items"),
-                 F.count(F.lit(1)).alias("n_lines"))
-            .where(F.col("n_lines") > threshold).drop("n_lines"))
+        sizes = pairs.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n_lines"))
+        keep = sizes.where(F.col("n_lines") > threshold).select("basket_id")
+        edges = I._checkpoint(pairs.join(keep, "basket_id", "left_semi")
+                              .select("basket_id", "item").distinct())
     else:
-        baskets = _kept_baskets(spark, base_dir, threshold)
-    s = _resolve_support(baskets, support, share)
-    frequent = I.fpgrowth(baskets, s)
+        edges = _kept_edges(spark, base_dir, threshold)
+    s = _resolve_support(edges, support, share)
+    frequent = I.apriori(edges, s)
     if out_dir:
-        cands = son_candidate_sets(baskets, s, chunks)
+        cands = son_candidate_sets(edges, s, chunks)
         sinks.write_itemset_report(cands, frequent, f"{out_dir}/frequent_product_sets",
                                    quote=False)
     return frequent
@@ -239,18 +245,18 @@ def apriori_itemsets(spark: SparkSession, base_dir: str, threshold: int = GROCER
                      support: int | None = None, share: float = GROCERY_SHARE,
                      max_k: int | None = None) -> DataFrame:
     """Frequent product sets grown level by level, up to ``max_k`` items."""
-    baskets = _kept_baskets(spark, base_dir, threshold)
-    s = _resolve_support(baskets, support, share)
-    return I.apriori(baskets, s, max_k=max_k)
+    edges = _kept_edges(spark, base_dir, threshold)
+    s = _resolve_support(edges, support, share)
+    return I.apriori(edges, s, max_k=max_k)
 
 
 def candidate_triples(spark: SparkSession, base_dir: str, threshold: int = GROCERY_THRESHOLD,
                       support: int | None = None, share: float = GROCERY_SHARE) -> DataFrame:
     """Triples whose three pairs are all frequent, flagged when the triple
     itself is frequent."""
-    baskets = _kept_baskets(spark, base_dir, threshold)
-    s = _resolve_support(baskets, support, share)
-    levels = I._checkpoint(I.apriori(baskets, s, max_k=3))
+    edges = _kept_edges(spark, base_dir, threshold)
+    s = _resolve_support(edges, support, share)
+    levels = I._checkpoint(I.apriori(edges, s, max_k=3))
     return I.triples_from_pairs(levels.where("k = 2"), levels.where("k = 3"))
 
 
@@ -259,14 +265,14 @@ def association_rules(spark: SparkSession, base_dir: str, threshold: int = GROCE
                       min_confidence: float = 0.5) -> DataFrame:
     """Rules S minus y => y among frequent product sets, with support,
     confidence and lift."""
-    baskets = _kept_baskets(spark, base_dir, threshold)
-    n = baskets.count()
+    edges = _kept_edges(spark, base_dir, threshold)
+    n = B.basket_count(edges)
     s = support if support is not None else share_support(n, share)
-    freq = I._checkpoint(I.fpgrowth(baskets, s))
+    freq = I._checkpoint(I.apriori(edges, s))
     return I.rules(freq, n, min_confidence)
 
 
-def _grouped_frequent(baskets: DataFrame, group: str, fraction: float, max_k=None,
+def _grouped_frequent(edges: DataFrame, group: str, fraction: float, max_k=None,
                       floor: int = 1):
     """Mine each group with its own threshold max(floor, ceil(fraction * N_group)).
 
@@ -275,13 +281,14 @@ def _grouped_frequent(baskets: DataFrame, group: str, fraction: float, max_k=Non
     frac = Fraction(str(fraction))
     if not 0 < frac <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    sizes = baskets.groupBy(group).agg(F.count(F.lit(1)).alias("n_g"))
+    sizes = (edges.select(group, "basket_id").distinct()
+             .groupBy(group).agg(F.count(F.lit(1)).alias("n_g")))
     num, den = frac.numerator, frac.denominator
     thresholds = sizes.select(
         group, F.greatest(F.lit(floor).cast("long"),
                           F.floor((F.col("n_g") * num + den - 1) / den).cast("long"))
         .alias("min_count"))
-    return I.apriori(baskets, thresholds, (group,), max_k=max_k)
+    return I.apriori(edges, thresholds, (group,), max_k=max_k)
 
 
 def frequent_pairs_by_month(spark: SparkSession, base_dir: str,
@@ -289,10 +296,10 @@ def frequent_pairs_by_month(spark: SparkSession, base_dir: str,
                             fraction: float = 0.02) -> DataFrame:
     """Product pairs frequent within each calendar month's kept baskets."""
     lines = tables.grocery(spark, base_dir)
-    baskets = (B.kept_set_baskets(lines, threshold)
-               .join(B.basket_attributes(lines), "basket_id")
-               .where(F.col("month").isNotNull()))
-    mined = _grouped_frequent(I._checkpoint(baskets), "month", fraction, max_k=2)
+    edges = (B.kept_edges(lines, threshold).distinct()
+             .join(B.basket_attributes(lines).where(F.col("month").isNotNull()), "basket_id")
+             .select("month", "basket_id", "item"))
+    mined = _grouped_frequent(I._checkpoint(edges), "month", fraction, max_k=2)
     return mined.where("k = 2").select("month", "itemset", "support")
 
 
@@ -305,7 +312,8 @@ def frequent_sets_by_age_group(spark: SparkSession, base_dir: str,
     than 1/fraction baskets a threshold of 1 would make every subset of each
     of its baskets frequent (2^n sets for an n-product basket)."""
     lines = tables.grocery(spark, base_dir)
-    baskets = (B.kept_set_baskets(lines, threshold)
-               .join(B.basket_attributes(lines), "basket_id"))
-    return _grouped_frequent(I._checkpoint(baskets), "age_group", fraction, floor=floor)\
+    edges = (B.kept_edges(lines, threshold).distinct()
+             .join(B.basket_attributes(lines), "basket_id")
+             .select("age_group", "basket_id", "item"))
+    return _grouped_frequent(I._checkpoint(edges), "age_group", fraction, floor=floor)\
         .select("age_group", "itemset", "k", "support")

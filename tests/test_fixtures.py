@@ -82,10 +82,10 @@ def _visits(spark):
 
 
 def test_visit_report_with_fixed_chunks(spark):
-    baskets = B.visit_baskets(_visits(spark), 1)
+    edges = B.visit_edges(_visits(spark), 1)
     chunk = F.when(F.col("basket_id").isin("a", "b"), 0).otherwise(1)
-    cands = I.son_candidates(baskets, 2, chunk)
-    frequent = I.fpgrowth(baskets, 2)
+    cands = I.son_candidates(edges, 2, chunk)
+    frequent = I.apriori(edges, 2)
     lines = [r.text for r in sinks.itemset_report_lines(cands, frequent, quote=True)
              .orderBy("section", "k", "sub").collect()]
     assert lines == [
@@ -105,7 +105,8 @@ def test_user_sets_supports(spark):
     got = {tuple(r.itemset): r.support for r in I.fpgrowth(baskets, 2).collect()}
     assert got == {("a",): 3, ("b",): 3, ("c",): 2, ("d",): 2, ("a", "b"): 3, ("a", "c"): 2,
                    ("b", "c"): 2, ("a", "b", "c"): 2}
-    assert {tuple(r.itemset): r.support for r in I.apriori(baskets, 2).collect()} == got
+    edges = B.visit_edges(_visits(spark), 2)
+    assert {tuple(r.itemset): r.support for r in I.apriori(edges, 2).collect()} == got
 
 
 def _grocery(spark):
@@ -120,7 +121,9 @@ def _grocery(spark):
 def test_product_report_and_basket_threshold(spark):
     baskets = B.kept_set_baskets(_grocery(spark), 2)
     assert sorted(r.basket_id for r in baskets.collect()) == ["d1-c1", "d1-c2", "d2-c1", "d3-c1"]
-    frequent = I.fpgrowth(baskets, 2)
+    frequent = I.apriori(B.kept_edges(_grocery(spark), 2), 2)
+    same = {tuple(r.itemset): r.support for r in I.fpgrowth(baskets, 2).collect()}
+    assert {tuple(r.itemset): r.support for r in frequent.collect()} == same
     lines = [r.text for r in sinks.itemset_report_lines(None, frequent, quote=False)
              .orderBy("section", "k", "sub").collect()]
     assert lines == ["Frequent Itemsets:", "(10), (7), (9)", "", "(7, 10), (7, 9), (9, 10)", "",
@@ -142,4 +145,4 @@ def test_pairs_export_round_trip(spark, tmp_out):
 def test_son_support_above_basket_count_is_empty(spark):
     baskets = B.visit_baskets(_visits(spark), 1)
     assert I.fpgrowth(baskets, 5).count() == 0
-    assert I.apriori(baskets, 5).count() == 0
+    assert I.apriori(B.visit_edges(_visits(spark), 1), 5).count() == 0

@@ -34,11 +34,12 @@ def test_miners_agree_with_brute_force(spark, seed):
                                "basket_id string, items array<string>")
     support = rnd.randint(2, 6)
     expect = brute_force(baskets, support)
-    for got_df in (I.apriori(df, support), I.fpgrowth(df, support),
-                   I.son(df, support, crc32_bucket("basket_id", 3))[1]):
+    edges = df.select("basket_id", F.explode("items").alias("item"))
+    for got_df in (I.apriori(edges, support), I.fpgrowth(df, support),
+                   I.son(edges, support, crc32_bucket("basket_id", 3))[1]):
         got = {tuple(r.itemset): r.support for r in got_df.collect()}
         assert got == expect
-    cands = {tuple(r.itemset) for r in I.son_candidates(df, support,
+    cands = {tuple(r.itemset) for r in I.son_candidates(edges, support,
                                                           crc32_bucket("basket_id", 3)).collect()}
     assert set(expect) <= cands
 
@@ -49,8 +50,9 @@ def test_max_k_limits_levels(spark):
     baskets = {f"b{i}": set(rnd.sample(items, 5)) for i in range(25)}
     df = spark.createDataFrame([(b, sorted(s)) for b, s in baskets.items()],
                                "basket_id string, items array<bigint>")
-    full = {tuple(r.itemset): r.support for r in I.apriori(df, 3).collect()}
-    two = {tuple(r.itemset): r.support for r in I.apriori(df, 3, max_k=2).collect()}
+    edges = df.select("basket_id", F.explode("items").alias("item"))
+    full = {tuple(r.itemset): r.support for r in I.apriori(edges, 3).collect()}
+    two = {tuple(r.itemset): r.support for r in I.apriori(edges, 3, max_k=2).collect()}
     assert two == {k: v for k, v in full.items() if len(k) <= 2}
 
 
