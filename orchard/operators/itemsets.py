@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,16 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _persist_level(df: DataFrame) -> tuple[DataFrame, int]:
+    """Keep one level's frequent itemsets (small: bounded by the output) in
+    memory and disk and count them in the same job. Their lineage is short
+    (the previous checkpointed state, one join, one aggregation), so a lost
+    block is recomputed cheaply; the per-basket state, which is large, is
+    the part that gets checkpointed."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count()
+
+
 def _threshold_column(thresholds, group_cols):
     """Return (frame-or-None, min_count column)."""
     if isinstance(thresholds, int):
@@ -82,8 +93,7 @@ def apriori(edges: DataFrame, thresholds, group_cols: tuple[str, ...] = (),
     n_groups = None if isinstance(thresholds, int) else thresholds.count()
     e = e.distinct()
     c1 = e.groupBy(*g, "item").agg(F.count(F.lit(1)).alias("support"))
-    l1 = _checkpoint(_apply_threshold(c1, thresholds, g, n_groups))
-    n_l1 = l1.count()
+    l1, n_l1 = _persist_level(_apply_threshold(c1, thresholds, g, n_groups))
     levels = [l1.select(*g, F.array("item").alias("itemset"), F.lit(1).alias("k"), "support")]
     if n_l1 == 0 or max_k == 1:
         return _finish(levels, group_cols)
@@ -102,9 +112,9 @@ def apriori(edges: DataFrame, thresholds, group_cols: tuple[str, ...] = (),
                 .select(*g, "basket_id", F.array_append("itemset", F.col("x")).alias("itemset"),
                         F.col("x").alias("last")))
         counts = cand.groupBy(*g, "itemset").agg(F.count(F.lit(1)).alias("support"))
-        lk = _checkpoint(_apply_threshold(counts, thresholds, g, n_groups))
-        n_lk = lk.count()
+        lk, n_lk = _persist_level(_apply_threshold(counts, thresholds, g, n_groups))
         if n_lk == 0:
+            lk.unpersist()
             break
         levels.append(lk.select(*g, "itemset", F.lit(k).alias("k"), "support"))
         if max_k is not None and k >= max_k:
