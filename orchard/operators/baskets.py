@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.columns import composite_key, numeric_id, parse_us_date, strip_ws, year_month
@@ -63,14 +63,14 @@ def purchase_pairs(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def valid_pairs(lines: DataFrame, threshold: int = 0,
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Pairs with a valid item, limited to baskets with more than
-    ``threshold`` such lines (repeated lines count). A window count over the
-    basket key shuffles once; later per-basket work reuses that layout."""
+    ``threshold`` such lines (repeated lines count), by a per-basket count
+    (partial aggregation) and a semi join."""
     pairs = purchase_pairs(lines, keep).where(F.col("item").isNotNull())
     if threshold <= 0:
         return pairs
-    w = Window.partitionBy("basket_id")
-    return (pairs.withColumn("_n", F.count(F.lit(1)).over(w))
-            .where(F.col("_n") > threshold).drop("_n"))
+    sizes = pairs.groupBy("basket_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.join(sizes.where(F.col("_n") > threshold).select("basket_id"), "basket_id",
+                      "left_semi")
 
 
 def multiset_baskets(lines: DataFrame, threshold: int = 0) -> DataFrame:

@@ -46,14 +46,15 @@ def merge_deliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
     ``current`` carries ``n_deliveries``; each ``incoming`` row counts as one
     delivery. The row kept per review_id is the one with the greatest
     ``loaded_at`` (copies equal on (review_id, loaded_at) are identical, so
-    ties are harmless) and ``n_deliveries`` is the sum. Taking a maximum and
-    a sum makes the merge independent of load order.
+    ties are harmless) and ``n_deliveries`` is the sum. Both are aggregates
+    with map-side partial aggregation, so even a review delivered a huge
+    number of times is folded per task before the shuffle; a maximum and a
+    sum also make the merge independent of load order.
     """
     cols = [c for c in current.columns if c != "n_deliveries"]
     both = current.unionByName(incoming.select(*cols, F.lit(1).cast("long").alias("n_deliveries")))
-    w = Window.partitionBy("review_id")
-    latest = Window.partitionBy("review_id").orderBy(F.col("loaded_at").desc())
-    return (both.withColumn("_total", F.sum("n_deliveries").over(w))
-            .withColumn("_rn", F.row_number().over(latest))
-            .where("_rn = 1")
-            .select(*cols, F.col("_total").alias("n_deliveries")))
+    rest = [c for c in cols if c != "review_id"]
+    merged = both.groupBy("review_id").agg(
+        F.max_by(F.struct(*rest), "loaded_at").alias("_v"),
+        F.sum("n_deliveries").alias("n_deliveries"))
+    return merged.select("review_id", *[F.col("_v")[c].alias(c) for c in rest], "n_deliveries")

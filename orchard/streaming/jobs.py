@@ -9,7 +9,7 @@ it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,10 +92,12 @@ def _first_arrival_deltas(batch: DataFrame, first: DataFrame, k1, k2, counted):
     batch brings an earlier delivery of a known review, the old arrival's
     contribution is taken back (-1) and the new one added (+1).
     """
-    w = Window.partitionBy("review_id").orderBy("loaded_at")
-    cand = (batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .select("review_id", "loaded_at", k1.alias("k1"), k2.alias("k2"),
-                    F.coalesce(counted, F.lit(False)).alias("counted")))
+    keyed = batch.select("review_id", "loaded_at", k1.alias("k1"), k2.alias("k2"),
+                         F.coalesce(counted, F.lit(False)).alias("counted"))
+    # earliest delivery per review in the batch, as a partial aggregate
+    first_in_batch = keyed.groupBy("review_id").agg(
+        F.min_by(F.struct("loaded_at", "k1", "k2", "counted"), "loaded_at").alias("_f"))
+    cand = first_in_batch.select("review_id", "_f.*")
     old = first.select("review_id", F.col("loaded_at").alias("old_at"),
                        F.col("k1").alias("old_k1"), F.col("k2").alias("old_k2"),
                        F.col("counted").alias("old_counted"))
