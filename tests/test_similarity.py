@@ -125,3 +125,14 @@ def test_communities_partition_the_graph(spark):
         for c in got.values():
             sizes[c] += 1
         assert all(r.size == sizes[r.community] for r in rows)
+
+
+def test_oversized_buckets_fall_back_to_exact_join(spark):
+    """With every bucket 'oversized', all pairs come from the exact join."""
+    from orchard.operators import similarity as S
+    from orchard.operators.baskets import distinct_visit_pairs
+    from orchard.sources import tables
+    base = f"{data_root()}/sf0.01"
+    sets = S.token_sets(distinct_visit_pairs(tables.visits(spark, base)), "business_id", "user_id")
+    got = {(r.id_a, r.id_b) for r in S.minhash_jaccard_pairs(sets, 0.5, max_bucket=1).collect()}
+    assert got == _exact_pairs(base, "business_id", "user_id")
