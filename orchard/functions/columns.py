@@ -128,3 +128,16 @@ def render_itemset(c, quote: bool) -> Column:
     else:
         items = F.transform(c, lambda x: x.cast("string"))
     return F.concat(F.lit("("), F.array_join(items, ", "), F.lit(")"))
+
+
+def split_join_fields(c, positions, sep: str = ",", out_sep: str | None = None) -> Column:
+    """Split delimited text, keep the fields at ``positions`` (0-based) and
+    join them again with ``out_sep`` (default ``sep``); a missing field reads
+    as empty text."""
+    parts = F.split(as_col(c), _regex_quote(sep))
+    picked = [F.coalesce(F.get(parts, F.lit(p)), F.lit("")) for p in positions]
+    return F.concat_ws(sep if out_sep is None else out_sep, *picked)
+
+
+def _regex_quote(text: str) -> str:
+    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
