@@ -90,13 +90,19 @@ def apriori(edges: DataFrame, thresholds, group_cols: tuple[str, ...] = (),
         g = ["_all"]
         if not isinstance(thresholds, int):
             thresholds = thresholds.withColumn("_all", F.lit(0))
-    n_groups = None if isinstance(thresholds, int) else thresholds.count()
+    n_groups = None
+    if not isinstance(thresholds, int):
+        # one row per group; materialised once instead of being re-derived
+        # from the edges inside every level's plan
+        thresholds = _checkpoint(thresholds)
+        n_groups = thresholds.count()
     e = e.distinct()
     c1 = e.groupBy(*g, "item").agg(F.count(F.lit(1)).alias("support"))
     l1, n_l1 = _persist_level(_apply_threshold(c1, thresholds, g, n_groups))
+    cached = [l1]
     levels = [l1.select(*g, F.array("item").alias("itemset"), F.lit(1).alias("k"), "support")]
     if n_l1 == 0 or max_k == 1:
-        return _finish(levels, group_cols)
+        return _finish(levels, group_cols, cached)
 
     # frequent items only, laid out by basket once for every level's join
     e1 = _checkpoint(e.join(_maybe_broadcast(l1.select(*g, "item"), n_l1), g + ["item"],
@@ -113,20 +119,25 @@ def apriori(edges: DataFrame, thresholds, group_cols: tuple[str, ...] = (),
                         F.col("x").alias("last")))
         counts = cand.groupBy(*g, "itemset").agg(F.count(F.lit(1)).alias("support"))
         lk, n_lk = _persist_level(_apply_threshold(counts, thresholds, g, n_groups))
+        cached.append(lk)
         if n_lk == 0:
-            lk.unpersist()
             break
         levels.append(lk.select(*g, "itemset", F.lit(k).alias("k"), "support"))
         if max_k is not None and k >= max_k:
             break
         keys = _maybe_broadcast(lk.select(*g, "itemset"), n_lk)
         state = _checkpoint(cand.join(keys, g + ["itemset"], "left_semi"))
-    return _finish(levels, group_cols)
+    return _finish(levels, group_cols, cached)
 
 
-def _finish(levels: list[DataFrame], group_cols) -> DataFrame:
+def _finish(levels: list[DataFrame], group_cols, cached=()) -> DataFrame:
+    """Union the levels into one checkpointed result and release the
+    per-level caches, so nothing stays pinned in executor memory."""
     out = _union(levels)
-    return out if group_cols else out.drop("_all")
+    out = _checkpoint(out if group_cols else out.drop("_all"))
+    for df in cached:
+        df.unpersist()
+    return out
 
 
 def _union(levels: list[DataFrame]) -> DataFrame:
