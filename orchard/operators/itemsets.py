@@ -329,3 +329,25 @@ def rules(freq: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:
            .withColumn("lift", F.col("confidence") / (F.col("sup_y") / F.lit(float(n_baskets)))))
     return out.where(F.col("confidence") >= min_confidence)\
         .select("antecedent", "consequent", "support", "confidence", "lift")
+
+
+# Baskets up to this many distinct items may be held as one array row.
+ARRAY_BASKET_LIMIT = 10_000
+
+
+def frequent_itemsets(edges: DataFrame, support: int,
+                      array_limit: int = ARRAY_BASKET_LIMIT) -> DataFrame:
+    """Exact frequent itemsets of every size, choosing the plan by a checked
+    size: when the largest basket holds at most ``array_limit`` distinct
+    items, baskets become array rows for Spark ML's FP-Growth (no per-level
+    jobs); otherwise the edge-based :func:`apriori` runs, which never puts a
+    basket in one row. Both give the same result."""
+    e = _checkpoint(edges.select("basket_id", "item").distinct())
+    largest = (e.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n"))
+               .agg(F.max("n")).collect()[0][0])
+    if largest is None:
+        return apriori(e, support)
+    if largest <= array_limit:
+        baskets = e.groupBy("basket_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
+        return _checkpoint(fpgrowth(baskets, support))
+    return apriori(e, support)

@@ -57,7 +57,7 @@ def _visit_edges(spark, base_dir, case):
 def _visit_itemsets(spark, base_dir, case, support, share, out_dir, report_name, chunks):
     edges = _visit_edges(spark, base_dir, case)
     s = _resolve_support(edges, support, share)
-    frequent = I.apriori(edges, s)
+    frequent = I.frequent_itemsets(edges, s)
     if out_dir:
         cands = son_candidate_sets(edges, s, chunks)
         sinks.write_itemset_report(cands, frequent, f"{out_dir}/{report_name}", quote=True)
@@ -133,7 +133,7 @@ def prune_infrequent_items(spark: SparkSession, base_dir: str, support: int | No
 def _frequent_visit_sets(spark, base_dir, support, share):
     edges = _visit_edges(spark, base_dir, 1)
     s = _resolve_support(edges, support, share)
-    return I._checkpoint(I.apriori(edges, s))
+    return I.frequent_itemsets(edges, s)
 
 
 def maximal_frequent_itemsets(spark: SparkSession, base_dir: str, support: int | None = None,
@@ -233,7 +233,7 @@ def frequent_product_sets(spark: SparkSession, base_dir: str,
     else:
         edges = _kept_edges(spark, base_dir, threshold)
     s = _resolve_support(edges, support, share)
-    frequent = I.apriori(edges, s)
+    frequent = I.frequent_itemsets(edges, s)
     if out_dir:
         cands = son_candidate_sets(edges, s, chunks)
         sinks.write_itemset_report(cands, frequent, f"{out_dir}/frequent_product_sets",
@@ -268,7 +268,7 @@ def association_rules(spark: SparkSession, base_dir: str, threshold: int = GROCE
     edges = _kept_edges(spark, base_dir, threshold)
     n = B.basket_count(edges)
     s = support if support is not None else share_support(n, share)
-    freq = I._checkpoint(I.apriori(edges, s))
+    freq = I.frequent_itemsets(edges, s)
     return I.rules(freq, n, min_confidence)
 
 

@@ -96,3 +96,16 @@ def test_crc32_bucket_matches_zlib(spark):
     got = [r.b for r in df.select(crc32_bucket("k", 7).alias("b")).collect()]
     assert got == [0 if k is None else zlib.crc32(k.encode("utf-8")) % 7 for k in keys]
     assert df.select(F.col("k")).count() == len(keys)
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_frequent_itemsets_same_under_both_plans(spark, limit):
+    """Forcing the edge-based plan (limit 0) or the array plan gives the
+    same itemsets."""
+    base = f"{data_root()}/sf0.01"
+    from orchard.operators.baskets import visit_edges
+    from orchard.sources import tables
+    edges = visit_edges(tables.visits(spark, base), 1)
+    got = {tuple(r.itemset): r.support for r in I.frequent_itemsets(edges, 8, limit).collect()}
+    expect = {tuple(r.itemset): r.support for r in I.apriori(edges, 8).collect()}
+    assert got == expect and got
