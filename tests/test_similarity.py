@@ -136,3 +136,14 @@ def test_oversized_buckets_fall_back_to_exact_join(spark):
     sets = S.token_sets(distinct_visit_pairs(tables.visits(spark, base)), "business_id", "user_id")
     got = {(r.id_a, r.id_b) for r in S.minhash_jaccard_pairs(sets, 0.5, max_bucket=1).collect()}
     assert got == _exact_pairs(base, "business_id", "user_id")
+
+
+def test_exact_join_same_under_both_verify_plans(spark):
+    from orchard.operators import similarity as S
+    from orchard.operators.baskets import distinct_visit_pairs
+    from orchard.sources import tables
+    base = f"{data_root()}/sf0.01"
+    sets = S.token_sets(distinct_visit_pairs(tables.visits(spark, base)), "business_id", "user_id")
+    rows = {(r.id_a, r.id_b, r.n_common) for r in S.exact_jaccard_pairs(sets, 0.5, 0).collect()}
+    arr = {(r.id_a, r.id_b, r.n_common) for r in S.exact_jaccard_pairs(sets, 0.5).collect()}
+    assert rows == arr and rows
