@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orchard.functions.columns import crc32_bucket
 from orchard.operators import baskets as B
 from orchard.operators import itemsets as I
+from orchard.session import scratch_path
 from orchard.sources import sinks, tables
 
 VISIT_SHARE = 0.02
@@ -156,14 +157,15 @@ def closed_frequent_itemsets(spark: SparkSession, base_dir: str, support: int |
 
 def daily_purchase_pairs(spark: SparkSession, base_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """(date-customer basket, numeric product) per grocery line; with
-    ``out_dir`` the pairs are exported as CSV and read back from there."""
+    """(date-customer basket, numeric product) per grocery line, exported as
+    CSV headed ``DATE-CUSTOMER_ID,PRODUCT_ID`` (null written ``None``) and
+    read back from the export, which is what mining consumes. The export goes
+    to ``out_dir`` or, by default, to a fresh folder under the checkpoint
+    directory."""
     pairs = B.purchase_pairs(tables.grocery(spark, base_dir))
-    if out_dir:
-        path = f"{out_dir}/daily_purchase_pairs"
-        sinks.write_pairs_csv(pairs, path)
-        return sinks.read_pairs_export(spark, path)
-    return pairs
+    path = f"{out_dir}/daily_purchase_pairs" if out_dir else scratch_path(spark, "pairs-export")
+    sinks.write_pairs_csv(pairs, path)
+    return sinks.read_pairs_export(spark, path)
 
 
 def daily_baskets(spark: SparkSession, base_dir: str, threshold: int = 0) -> DataFrame:
@@ -222,16 +224,13 @@ def frequent_product_sets(spark: SparkSession, base_dir: str,
                           share: float = GROCERY_SHARE, out_dir: str | None = None,
                           chunks: int | None = None) -> DataFrame:
     """Frequent product sets among daily baskets with more than ``threshold``
-    valid lines. With ``out_dir`` the pairs are exported first, mining reads
-    the export back, and the two-section report is written."""
-    if out_dir:
-        pairs = daily_purchase_pairs(spark, base_dir, out_dir).where(F.col("item").isNotNull())
-        sizes = pairs.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n_lines"))
-        keep = sizes.where(F.col("n_lines") > threshold).select("basket_id")
-        edges = I._checkpoint(pairs.join(keep, "basket_id", "left_semi")
-                              .select("basket_id", "item").distinct())
-    else:
-        edges = _kept_edges(spark, base_dir, threshold)
+    valid lines. The pairs are exported first and mining reads the export
+    back; with ``out_dir`` the two-section report is written too."""
+    pairs = daily_purchase_pairs(spark, base_dir, out_dir).where(F.col("item").isNotNull())
+    sizes = pairs.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    keep = sizes.where(F.col("n_lines") > threshold).select("basket_id")
+    edges = I._checkpoint(pairs.join(keep, "basket_id", "left_semi")
+                          .select("basket_id", "item").distinct())
     s = _resolve_support(edges, support, share)
     frequent = I.frequent_itemsets(edges, s)
     if out_dir:

@@ -34,6 +34,7 @@ def write_pairs_csv(pairs: DataFrame, path: str) -> None:
     (pairs.select(F.col("basket_id").alias("DATE-CUSTOMER_ID"),
                   F.col("item").alias("PRODUCT_ID"))
      .write.mode("overwrite").option("header", True).option("nullValue", "None")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -41,7 +42,9 @@ def read_pairs_export(spark, path: str) -> DataFrame:
     """Read an export written by :func:`write_pairs_csv` back as
     ``basket_id string, item bigint``."""
     return (spark.read.schema("`DATE-CUSTOMER_ID` string, PRODUCT_ID bigint")
-            .option("header", True).option("nullValue", "None").csv(path)
+            .option("header", True).option("nullValue", "None")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
             .select(F.col("`DATE-CUSTOMER_ID`").alias("basket_id"),
                     F.col("PRODUCT_ID").alias("item")))
 

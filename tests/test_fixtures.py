@@ -146,3 +146,12 @@ def test_son_support_above_basket_count_is_empty(spark):
     baskets = B.visit_baskets(_visits(spark), 1)
     assert I.fpgrowth(baskets, 5).count() == 0
     assert I.apriori(B.visit_edges(_visits(spark), 1), 5).count() == 0
+
+
+def test_pairs_export_keeps_text_exactly(spark, tmp_out):
+    # made-up basket ids with padding, commas and quotes
+    rows = [(" 1/2/2021-007 ", 5), ('1/2/2021-"x,y"', None), ("", 7)]
+    pairs = spark.createDataFrame(rows, "basket_id string, item bigint")
+    sinks.write_pairs_csv(pairs, f"{tmp_out}/p")
+    back = sorted((r.basket_id, r.item) for r in sinks.read_pairs_export(spark, f"{tmp_out}/p").collect())
+    assert back == sorted(rows)
