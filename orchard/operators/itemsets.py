@@ -23,8 +23,6 @@ arrays, usable as group and join keys. The miners:
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -239,12 +237,6 @@ def fpgrowth(baskets: DataFrame, support: int, num_partitions: int | None = None
                                      F.col("freq").cast("long").alias("support"))
 
 
-def support_from_share(n_baskets: int, share: float, floor: int = 2) -> int:
-    """An absolute support that scales with the data: ceil(share * N), at
-    least ``floor``."""
-    return max(floor, math.ceil(share * n_baskets))
-
-
 def basket_pairs(edges: DataFrame) -> DataFrame:
     """Every unordered pair (item_a < item_b) of items sharing a basket, one
     row per (basket, pair), by a self-join of the edges on the basket."""
