@@ -228,6 +228,17 @@ def stream_late_review_counts(spark: SparkSession, base_dir: str,
 
 # --- derived from the review table ----------------------------------------------
 
+def _slim_schema(columns: list[str]) -> T.StructType:
+    """The review table's schema restricted to ``columns`` (plus the
+    delivery count): derived jobs keep only what they read, so long review
+    texts never enter their state."""
+    keep = set(columns) | {"review_id", "loaded_at", "n_deliveries"}
+    return T.StructType([f for f in REVIEW_TABLE_SCHEMA.fields if f.name in keep])
+
+
+CITY_COLUMNS = ["business_id", "stars"]
+SUMMARY_COLUMNS = ["user_id", "business_id", "date"]
+
 TOTALS_SCHEMA = T.StructType([T.StructField("business_id", T.StringType()),
                               T.StructField("total", T.DoubleType()),
                               T.StructField("n", T.LongType())])
@@ -256,8 +267,8 @@ def stream_city_ratings(spark: SparkSession, base_dir: str, state_root: str | No
     ranking computed from those totals and the directory.
     """
     state_root, checkpoint = _folders(spark, state_root, checkpoint, "city")
-    state = VersionedState(spark, state_root, {"reviews": REVIEW_TABLE_SCHEMA,
-                                               "totals": TOTALS_SCHEMA})
+    slim = _slim_schema(CITY_COLUMNS)
+    state = VersionedState(spark, state_root, {"reviews": slim, "totals": TOTALS_SCHEMA})
     cities = cleaned_directory(tables.businesses(spark, directory_dir or base_dir), "city")
 
     def ranking(totals: DataFrame) -> DataFrame:
@@ -274,6 +285,7 @@ def stream_city_ratings(spark: SparkSession, base_dir: str, state_root: str | No
         key = f"batch-{batch_id}"
         if state.applied(key):
             return
+        batch = batch.select(*[c for c in slim.fieldNames() if c != "n_deliveries"])
         merged, old, new = _changed_versions(state.table("reviews"), batch)
         delta = contribution(new, 1).unionByName(contribution(old, -1))
         totals = (state.table("totals").unionByName(delta).groupBy("business_id")
@@ -294,12 +306,14 @@ def stream_review_summary(spark: SparkSession, base_dir: str, year: int = 2018,
     """The review summary record kept current by the stream; with
     ``out_dir`` the JSON report is rewritten after every batch."""
     state_root, checkpoint = _folders(spark, state_root, checkpoint, "summary")
-    state = VersionedState(spark, state_root, {"reviews": REVIEW_TABLE_SCHEMA})
+    slim = _slim_schema(SUMMARY_COLUMNS)
+    state = VersionedState(spark, state_root, {"reviews": slim})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = f"batch-{batch_id}"
         if state.applied(key):
             return
+        batch = batch.select(*[c for c in slim.fieldNames() if c != "n_deliveries"])
         state.commit(key, {"reviews": merge_deliveries(state.table("reviews"), batch)})
         if out_dir:
             sinks.write_json_record(review_summary_of(state.table("reviews"), year, k),
