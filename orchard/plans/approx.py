@@ -50,9 +50,9 @@ def approx_heavy_businesses(spark: SparkSession, base_dir: str, phi: float = 0.0
     """
     rows = tables.reviews(spark, base_dir).where(F.col("business_id").isNotNull())
     counts = rows.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_review_est"))
-    total = F.sum("n_review_est").over(Window.partitionBy())
-    # the window above runs over one row per business, after aggregation
-    return (counts.withColumn("_total", total)
+    # the grand total is a one-row aggregate, broadcast to every task
+    total = counts.agg(F.sum("n_review_est").alias("_total"), F.lit(1).alias("_one"))
+    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
             .where(F.col("n_review_est") >= F.lit(phi) * F.col("_total"))
             .select("business_id", "n_review_est"))
 
