@@ -96,3 +96,22 @@ def test_batches_out_of_landing_order(spark, job):
     for f in files[:2]:
         shutil.copy(f, f"{feed}/review_records.parquet/")
     assert_same(job(spark, feed, **kwargs), base, reference_sql(job.__name__))
+
+
+def test_upsert_loads_in_any_order_and_twice(spark):
+    from pyspark.sql import functions as F
+
+    from orchard.plans.feed_table import review_table_state, upsert_load
+    base = f"{data_root()}/sf0.01"
+    feed = spark.read.parquet(f"{base}/review_records.parquet")
+    year = F.year("loaded_at")
+    loads = {"a": feed.where(year < 2015), "b": feed.where((year >= 2015) & (year < 2019)),
+             "c": feed.where(year >= 2019)}
+    results = []
+    for order in (["a", "b", "c"], ["c", "a", "b", "a"]):
+        state = review_table_state(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t")
+        for name in order:
+            upsert_load(state, loads[name], f"load-{name}")
+        results.append(normalized(state.table("reviews").collect()))
+    assert results[0] == results[1]
+    assert_same(state.table("reviews"), base, reference_sql("review_feed_upsert"))
