@@ -32,6 +32,9 @@ from orchard.session import checkpoint_root
 # Broadcast a lookup table only when its row count is known and below this;
 # above it the same join runs as a shuffle join.
 BROADCAST_ROWS = 200_000
+# Baskets up to this many distinct (frequent) items may be held as one array
+# row; larger ones are processed as edge rows.
+ARRAY_BASKET_LIMIT = 10_000
 
 
 def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
@@ -72,13 +75,20 @@ def _apply_threshold(counts: DataFrame, thresholds, group_cols, n_groups: int |
 
 
 def apriori(edges: DataFrame, thresholds, group_cols: tuple[str, ...] = (),
-            max_k: int | None = None) -> DataFrame:
+            max_k: int | None = None, array_limit: int = ARRAY_BASKET_LIMIT) -> DataFrame:
     """Frequent itemsets of every size (up to ``max_k``) per group.
 
     ``edges`` are ``(group..., basket_id, item)`` rows (repeats are ignored).
     ``thresholds`` is an absolute minimum count, or a frame
     ``(group..., min_count)``. Returns ``(group..., itemset, k, support)``
     where support counts baskets of the group containing the itemset.
+
+    The extension step is picked by a checked size: when no basket holds
+    more than ``array_limit`` frequent items, each basket's frequent items
+    become a sorted array and a state row carries the items after its
+    itemset's last one (its tail), so extending is a narrow ``posexplode``;
+    otherwise state rows are joined to the basket's frequent-item rows by
+    basket key, which never puts a basket in one row.
     """
     g = list(group_cols)
     e = edges.select(*g, "basket_id", "item")
@@ -102,19 +112,36 @@ def apriori(edges: DataFrame, thresholds, group_cols: tuple[str, ...] = (),
     if n_l1 == 0 or max_k == 1:
         return _finish(levels, group_cols, cached)
 
-    # frequent items only, laid out by basket once for every level's join
+    # frequent items only, laid out by basket once for every level
     e1 = _checkpoint(e.join(_maybe_broadcast(l1.select(*g, "item"), n_l1), g + ["item"],
                             "left_semi")
                      .repartition(*g, "basket_id"))
-    ext = e1.select(*g, "basket_id", F.col("item").alias("x"))
-    state = e1.select(*g, "basket_id", F.array("item").alias("itemset"),
-                      F.col("item").alias("last"))
+    largest = (e1.groupBy(*g, "basket_id").agg(F.count(F.lit(1)).alias("n"))
+               .agg(F.max("n")).collect()[0][0] or 0)
+    use_arrays = largest <= array_limit
+    if use_arrays:
+        baskets = e1.groupBy(*g, "basket_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
+        state = _checkpoint(
+            baskets.select(*g, F.posexplode("items").alias("pos", "item"), "items")
+            .select(*g, F.array("item").alias("itemset"),
+                    F.slice("items", F.col("pos") + 2, F.size("items")).alias("tail"))
+            .where(F.size("tail") > 0))
+    else:
+        ext = e1.select(*g, "basket_id", F.col("item").alias("x"))
+        state = e1.select(*g, "basket_id", F.array("item").alias("itemset"),
+                          F.col("item").alias("last"))
     k = 1
     while max_k is None or k < max_k:
         k += 1
-        cand = (state.join(ext, g + ["basket_id"]).where(F.col("x") > F.col("last"))
-                .select(*g, "basket_id", F.array_append("itemset", F.col("x")).alias("itemset"),
-                        F.col("x").alias("last")))
+        if use_arrays:
+            cand = (state.select(*g, "itemset", F.posexplode("tail").alias("pos", "x"), "tail")
+                    .select(*g, F.array_append("itemset", F.col("x")).alias("itemset"),
+                            F.slice("tail", F.col("pos") + 2, F.size("tail")).alias("tail")))
+        else:
+            cand = (state.join(ext, g + ["basket_id"]).where(F.col("x") > F.col("last"))
+                    .select(*g, "basket_id",
+                            F.array_append("itemset", F.col("x")).alias("itemset"),
+                            F.col("x").alias("last")))
         counts = cand.groupBy(*g, "itemset").agg(F.count(F.lit(1)).alias("support"))
         lk, n_lk = _persist_level(_apply_threshold(counts, thresholds, g, n_groups))
         cached.append(lk)
@@ -124,7 +151,8 @@ def apriori(edges: DataFrame, thresholds, group_cols: tuple[str, ...] = (),
         if max_k is not None and k >= max_k:
             break
         keys = _maybe_broadcast(lk.select(*g, "itemset"), n_lk)
-        state = _checkpoint(cand.join(keys, g + ["itemset"], "left_semi"))
+        nxt = cand.where(F.size("tail") > 0) if use_arrays else cand
+        state = _checkpoint(nxt.join(keys, g + ["itemset"], "left_semi"))
     return _finish(levels, group_cols, cached)
 
 
@@ -323,9 +351,6 @@ def rules(freq: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:
         .select("antecedent", "consequent", "support", "confidence", "lift")
 
 
-# Baskets up to this many distinct items may be held as one array row.
-ARRAY_BASKET_LIMIT = 10_000
-
 
 def frequent_itemsets(edges: DataFrame, support: int,
                       array_limit: int = ARRAY_BASKET_LIMIT) -> DataFrame:

@@ -35,7 +35,8 @@ def test_miners_agree_with_brute_force(spark, seed):
     support = rnd.randint(2, 6)
     expect = brute_force(baskets, support)
     edges = df.select("basket_id", F.explode("items").alias("item"))
-    for got_df in (I.apriori(edges, support), I.fpgrowth(df, support),
+    for got_df in (I.apriori(edges, support), I.apriori(edges, support, array_limit=0),
+                   I.fpgrowth(df, support),
                    I.son(edges, support, crc32_bucket("basket_id", 3))[1]):
         got = {tuple(r.itemset): r.support for r in got_df.collect()}
         assert got == expect
@@ -54,6 +55,9 @@ def test_max_k_limits_levels(spark):
     full = {tuple(r.itemset): r.support for r in I.apriori(edges, 3).collect()}
     two = {tuple(r.itemset): r.support for r in I.apriori(edges, 3, max_k=2).collect()}
     assert two == {k: v for k, v in full.items() if len(k) <= 2}
+    two_edges = {tuple(r.itemset): r.support
+                 for r in I.apriori(edges, 3, max_k=2, array_limit=0).collect()}
+    assert two_edges == two
 
 
 def test_son_candidates_match_per_chunk_brute_force(spark):
@@ -108,4 +112,6 @@ def test_frequent_itemsets_same_under_both_plans(spark, limit):
     edges = visit_edges(tables.visits(spark, base), 1)
     got = {tuple(r.itemset): r.support for r in I.frequent_itemsets(edges, 8, limit).collect()}
     expect = {tuple(r.itemset): r.support for r in I.apriori(edges, 8).collect()}
-    assert got == expect and got
+    by_edges = {tuple(r.itemset): r.support
+                for r in I.apriori(edges, 8, array_limit=0).collect()}
+    assert got == expect == by_edges and got
