@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orchard.session import checkpoint_root
+from orchard.session import checkpoint_root, stored
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -21,25 +21,48 @@ def both_directions(edges: DataFrame) -> DataFrame:
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """(node, component): each node labelled with the smallest node id of its
-    component, by repeated min-label exchange along edges until no label
-    changes (one iteration per step of the graph's diameter)."""
-    arcs = _checkpoint(both_directions(edges))
-    labels = _checkpoint(arcs.select(F.col("src").alias("node")).distinct()
-                         .withColumn("label", F.col("node")))
-    for _ in range(max_iter):
-        offers = (arcs.join(labels.withColumnRenamed("node", "src"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offers, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = _checkpoint(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """(node, root): for each node with an edge to a smaller reachable node,
+    the smallest node that it reaches. Roots and single nodes have no row.
+
+    Alternates two steps until the edges stop changing. In the first, each
+    node hands its larger neighbours to its smallest one; in the second, each
+    node and its smaller neighbours attach to the smallest of them. Every
+    component ends as a star around its root after a number of rounds that
+    grows with the logarithm of its size, not with the length of its paths.
+    """
+    def pointed(frame: DataFrame) -> DataFrame:
+        """Distinct edges from the larger node to the smaller one."""
+        return (frame.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                .where(F.col("src") != F.col("dst")).distinct())
+
+    def smallest_neighbour(frame: DataFrame) -> DataFrame:
+        return frame.groupBy("src").agg(F.min("dst").alias("low"))
+
+    current, before = stored(pointed(edges), "edges"), None
+    while True:
+        state = current.agg(F.count(F.lit(1)).alias("n"), F.sum(
+            F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
+        if not state["n"] or state == before:
+            return current.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+        before = state
+        arcs = both_directions(current)
+        lows = smallest_neighbour(arcs).select("src", F.least("src", "low").alias("low"))
+        handed = pointed(arcs.where(F.col("dst") > F.col("src")).join(lows, "src")
+                         .select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+        handed = stored(handed, "edges")
+        lows = smallest_neighbour(handed)
+        attached = handed.join(lows, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        current = stored(pointed(attached.unionByName(lows.select("src", F.col("low").alias("dst")))), "edges")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): each node of an edge labelled with the smallest node
+    of its component."""
+    edges = stored(edges.select("src", "dst"), "edges")
+    nodes = both_directions(edges).select(F.col("src").alias("node")).distinct()
+    return (nodes.join(smallest_reachable(edges), "node", "left")
+            .select("node", F.coalesce("root", "node").alias("component")))
 
 
 def edge_betweenness(edges: DataFrame, max_depth: int = 1000) -> DataFrame:

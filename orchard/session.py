@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -59,3 +59,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint folder for one run's
     intermediate table or stream progress."""
     return f"{checkpoint_root(spark)}/orchard-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a table once below the shared checkpoint folder and read it back.
+
+    Later steps start from the files, so a lost executor repeats no earlier
+    step, the plan stays short, and values such as generated ids stay as they
+    were written.
+    """
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
