@@ -63,7 +63,8 @@ class NgramHasher:
         codes[1:][codes[1:] == codes[:-1]] = _SAME
         pairs = codes[:-1] * np.uint64(0x9E3779B1) + codes[1:] * np.uint64(0x85EBCA77) + np.uint64(1)
         both = np.concatenate([codes, pairs]) * np.uint64(0x9E3779B97F4A7C15)
-        return np.unique(both >> np.uint64(64 - self.bits)).astype(np.int64)
+        both = np.sort((both >> np.uint64(64 - self.bits)).astype(np.uint32))
+        return both[np.append(True, both[1:] != both[:-1])].astype(np.int64)
 
 
 @dataclass
