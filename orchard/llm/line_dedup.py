@@ -27,7 +27,9 @@ from orchard.llm.text import utf8
 from orchard.session import stored
 
 _SLOTS = 1 << 17
+_FILTER_BITS = 1 << 24
 _MEMO_LIMIT = 400_000
+_BLOCK = 2_000_000
 #: Candidates of a line that are compared at once, nearest first.
 _AT_ONCE = 3
 _ID = "doc long, line int"
@@ -60,8 +62,9 @@ def line_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
             if not doc:
                 continue
             # sorted by line, then code; repeats within a line go
-            rows = np.unique(np.repeat(np.arange(len(doc), dtype=np.uint64), sizes) << np.uint64(32)
-                             | np.array(found, np.uint64))
+            rows = np.sort(np.repeat(np.arange(len(doc), dtype=np.uint64), sizes) << np.uint64(32)
+                           | np.array(found, np.uint64))
+            rows = rows[np.append(True, rows[1:] != rows[:-1])]
             ends = np.searchsorted(rows, np.arange(1, len(doc) + 1, dtype=np.uint64) << np.uint64(32)) * 4
             data = rows.astype("<u4").tobytes()
             words = [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
@@ -93,23 +96,61 @@ def word_frequencies(lines: DataFrame) -> np.ndarray:
     return counts
 
 
+def shared_words(lines: DataFrame) -> np.ndarray:
+    """Bits by word code: 0 if no two different lines hold such a word.
+
+    The table has a fixed size. Codes that share a bit may leave it 1 without
+    need, which costs work but loses nothing.
+    """
+    part_bits = 1 << 17
+
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(_FILTER_BITS, np.uint8)
+        for batch in batches:
+            words = np.frombuffer(b"".join(batch.drop_duplicates("content")["words"]), "<u4") % _FILTER_BITS
+            unique, times = np.unique(words, return_counts=True)
+            counts[unique] = np.minimum(counts[unique] + np.minimum(times, 2), 2)
+        for part in range(_FILTER_BITS // part_bits):
+            own = counts[part * part_bits:(part + 1) * part_bits]
+            if own.any():
+                yield pd.DataFrame({"part": [part], "once": [np.packbits(own == 1).tobytes()], "twice": [np.packbits(own > 1).tobytes()]})
+
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for part, once, twice in zip(batch["part"], batch["once"], batch["twice"]):
+                once, twice = np.frombuffer(once, np.uint8), np.frombuffer(twice, np.uint8)
+                seen = found.setdefault(part, [np.zeros_like(once), np.zeros_like(once)])
+                seen[1] |= twice | seen[0] & once
+                seen[0] |= once
+        yield pd.DataFrame({"part": list(found), "twice": [twice.tobytes() for _, twice in found.values()]})
+
+    rows = (lines.select("content", "words").mapInPandas(marked, "part int, once binary, twice binary")
+            .repartition("part").mapInPandas(merged, "part int, twice binary").toPandas())  # _FILTER_BITS bits
+    bits = np.zeros((_FILTER_BITS // part_bits, part_bits // 8), np.uint8)
+    for part, twice in zip(rows["part"], rows["twice"]):
+        bits[part] = np.frombuffer(twice, np.uint8)
+    return bits.ravel()
+
+
 def least_overlap(a: np.ndarray, b: np.ndarray, similarity: Fraction) -> np.ndarray:
     """Common words that sets of these sizes need for the similarity."""
     p, q = similarity.numerator, similarity.denominator + similarity.numerator
     return -(-p * (a + b) // q)
 
 
-def first_words(lines: DataFrame, frequencies: np.ndarray, similarity: Fraction) -> DataFrame:
+def first_words(lines: DataFrame, frequencies: np.ndarray, filled: np.ndarray, similarity: Fraction) -> DataFrame:
     """The rarest words of each line, as many as a match has to share one of:
     ``word``, ``place`` in the order, the line's id, size ``n`` and ``bitmap``.
 
-    Equal sets within a batch appear once, by their first line."""
+    Words that no other line has are left out. Equal sets within a batch
+    appear once, by their first line."""
     shared = lines.sparkSession.sparkContext.broadcast(
-        np.minimum(np.log2(frequencies + 1.0) * 8, 255).astype(np.uint64))
+        (np.minimum(np.log2(frequencies + 1.0) * 8, 255).astype(np.uint64), filled))
     p, q = similarity.numerator, similarity.denominator
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rarity = shared.value
+        rarity, filled = shared.value
         for batch in batches:
             batch = batch.sort_values(["doc", "line"]).drop_duplicates("content")
             for at in range(0, len(batch), 1 << 16):
@@ -122,6 +163,8 @@ def first_words(lines: DataFrame, frequencies: np.ndarray, similarity: Fraction)
                 order = np.sort(row << np.uint64(40) | rarity[(words % np.uint64(_SLOTS)).astype(np.int64)] << np.uint64(32) | words)
                 place = np.arange(len(order)) - np.repeat(starts, n)
                 wanted = place < np.repeat(n - -(-p * n // q) + 1, n)
+                at = ((order & np.uint64(0xFFFFFFFF)) % np.uint64(_FILTER_BITS)).astype(np.int64)
+                wanted &= (filled[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
                 of = np.repeat(np.arange(len(part)), n)[wanted]
                 yield pd.DataFrame({"word": (order[wanted] & np.uint64(0xFFFFFFFF)).astype(np.int64), "place": place[wanted],
                                     "doc": part["doc"].to_numpy()[of], "line": part["line"].to_numpy()[of],
@@ -132,66 +175,60 @@ def first_words(lines: DataFrame, frequencies: np.ndarray, similarity: Fraction)
         cut, f"word long, place int, {_ID}, n int, bitmap long")
 
 
-def _pairs_of_run(run: pd.DataFrame, similarity: Fraction, most: int | None) -> list[pd.DataFrame]:
-    """Earlier candidates of each line of a run (ordered by doc and line) that
-    the filters let pass: the nearest ``most`` by bitmap, or all.
-
-    Lines are compared in blocks, so memory stays bounded by the run."""
-    n, place, bits = run["n"].to_numpy(np.int64), run["place"].to_numpy(np.int64), run["bitmap"].to_numpy().view(np.uint64)
-    asks = np.flatnonzero(run["asks"].to_numpy()) if "asks" in run else np.arange(len(run))
+def _pairs(rows: pd.DataFrame, similarity: Fraction, most: int | None) -> Iterator[pd.DataFrame]:
+    """Earlier candidates of each row among those of the same word (rows are
+    ordered by word, doc and line) that the filters let pass: the nearest
+    ``most`` by bitmap, or all. About ``_BLOCK`` pairs are held at a time."""
+    word, doc, line = (rows[c].to_numpy() for c in ("word", "doc", "line"))
+    n, place, bits = rows["n"].to_numpy(np.int32), rows["place"].to_numpy(np.int32), rows["bitmap"].to_numpy().view(np.uint64)
     p, q = similarity.numerator, similarity.denominator
-    step, out = max(1, 2_000_000 // len(run)), []
-    for at in range(0, len(asks), step):
-        x = asks[at:at + step, None]
-        y = np.arange(x[-1, 0])[None, :]
-        if not y.size:
-            continue
+    starts = np.append(True, word[1:] != word[:-1])
+    earlier = np.arange(len(rows)) - np.maximum.accumulate(np.where(starts, np.arange(len(rows)), 0))
+    if "asks" in rows:
+        earlier[~rows["asks"].to_numpy()] = 0
+    upto = np.cumsum(earlier)
+    at = 0
+    while at < len(rows):
+        end = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + _BLOCK, "right")))
+        counts = earlier[at:end]
+        x = np.repeat(np.arange(at, end), counts)
+        y = x - 1 - (np.arange(len(x)) - np.repeat(np.cumsum(counts) - counts, counts))
+        at = end
+        near = q * np.minimum(n[x], n[y]) >= p * np.maximum(n[x], n[y])
+        x, y = x[near], y[near]
         need = least_overlap(n[x], n[y], similarity)
-        apart = np.bitwise_count(bits[x] ^ bits[y]).astype(np.int64)
-        fits = ((y < x) & (q * np.minimum(n[x], n[y]) >= p * np.maximum(n[x], n[y]))
-                & (1 + np.minimum(n[x] - place[x], n[y] - place[y]) - 1 >= need) & (apart <= n[x] + n[y] - 2 * need))
-        a, b = np.nonzero(fits)
-        if not len(a):
-            continue
-        more = np.zeros(len(a), bool)
+        apart = np.bitwise_count(bits[x] ^ bits[y]).astype(np.int32)
+        fits = (np.minimum(n[x] - place[x], n[y] - place[y]) >= need) & (apart <= n[x] + n[y] - 2 * need)
+        x, y, apart = x[fits], y[fits], apart[fits]
+        more = np.zeros(len(x), bool)
         if most is not None:
-            order = np.lexsort((b, apart[a, b], a))
-            a, b = a[order], b[order]
-            rank = np.arange(len(a)) - np.searchsorted(a, a)
-            more = (fits.sum(1) > most)[a]
-            a, b, more = a[rank < most], b[rank < most], more[rank < most]
-        out.append(pd.DataFrame({"doc": run["doc"].to_numpy()[x[a, 0]], "line": run["line"].to_numpy()[x[a, 0]],
-                                 "doc2": run["doc"].to_numpy()[b], "line2": run["line"].to_numpy()[b], "more": more}))
-    return out
+            order = np.lexsort((y, apart, x))
+            x, y = x[order], y[order]
+            first, last = np.searchsorted(x, x), np.searchsorted(x, x, "right")
+            taken = np.arange(len(x)) - first < most
+            x, y, more = x[taken], y[taken], (last - first > most)[taken]
+        yield pd.DataFrame({"doc": doc[x], "line": line[x], "doc2": doc[y], "line2": line[y], "more": more})
 
 
 def candidate_pairs(firsts: DataFrame, similarity: Fraction, most: int | None) -> DataFrame:
     """Pairs of a line and an earlier one that may match; ``more`` says that
     the line has further candidates."""
     schema = f"{_ID}, doc2 long, line2 int, more boolean"
-    columns = ["doc", "line", "doc2", "line2", "more"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
 
-        def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-            words = rows["word"].to_numpy()
-            starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-            ends = np.append(starts[1:], len(words))
-            out = [pair for a, b in zip(starts, ends) if b - a > 1 for pair in _pairs_of_run(rows.iloc[a:b], similarity, most)]
-            return pd.concat(out).drop_duplicates() if out else pd.DataFrame(columns=columns)
-
         for batch in batches:
             if not len(batch):
                 continue
             last = batch["word"].iloc[-1]
             rest = batch["word"] == last
             if not rest.all() or held and held[0]["word"].iloc[0] != last:
-                yield pairs(pd.concat([*held, batch[~rest]]))
+                yield from _pairs(pd.concat([*held, batch[~rest]]), similarity, most)
                 held = []
             held.append(batch[rest])
         if held:
-            yield pairs(pd.concat(held))
+            yield from _pairs(pd.concat(held), similarity, most)
 
     return (firsts.repartition("word").sortWithinPartitions("word", "doc", "line").mapInPandas(compare, schema)
             .groupBy("doc", "line", "doc2", "line2").agg(F.max("more").alias("more")))
@@ -199,7 +236,17 @@ def candidate_pairs(firsts: DataFrame, similarity: Fraction, most: int | None) -
 
 def matching(pairs: DataFrame, lines: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs, with ``matches``: whether their sets reach the similarity."""
-    words = lines.select("doc", "line", "words")
+    # a bitmap of the lines in pairs, of a fixed size, keeps others from the joins
+    place = lambda doc, line: F.pmod(F.xxhash64(doc, line), F.lit(_FILTER_BITS))
+    both = pairs.select(F.explode(F.array(place("doc", "line"), place("doc2", "line2"))).alias("place"))
+    wanted = (both.groupBy(F.bitmap_bucket_number("place").alias("part"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    there = F.bitmap_bit_position("place")
+    words = (lines.select("doc", "line", "words", place("doc", "line").alias("place"))
+             .join(F.broadcast(wanted), F.bitmap_bucket_number("place") == F.col("part"))
+             .where(F.getbit(F.conv(F.hex(F.substring("bits", (there / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int"),
+                              (there % 8).cast("int")) == 1)
+             .select("doc", "line", "words"))
     other = words.withColumnsRenamed({"doc": "doc2", "line": "line2", "words": "words2"})
     p, q = similarity.numerator, similarity.denominator
 
@@ -224,15 +271,17 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     copied = (lines.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1).select("content", "first"))
     copies = lines.select("doc", "line", "content").join(copied, "content").where(place != F.col("first")).select("doc", "line")
-    firsts = first_words(lines, word_frequencies(lines), similarity)
-    tried = stored(matching(candidate_pairs(firsts, similarity, _AT_ONCE), lines, similarity)
+    firsts = first_words(lines, word_frequencies(lines), shared_words(lines), similarity)
+    pairs = stored(candidate_pairs(firsts, similarity, _AT_ONCE), "line-pairs")
+    tried = stored(matching(pairs, lines, similarity)
                    .groupBy("doc", "line").agg(F.max("matches").alias("matches"), F.max("more").alias("more")), "line-matches")
     near = tried.where("matches").select("doc", "line")
     open_lines = tried.where(~F.col("matches") & F.col("more")).select("doc", "line", F.lit(True).alias("asks"))
     if not open_lines.isEmpty():
         asked = firsts.join(open_lines, ["doc", "line"], "left").withColumn("asks", F.coalesce("asks", F.lit(False)))
         busy = asked.where("asks").select("word").distinct()
-        rest = matching(candidate_pairs(asked.join(busy, "word", "left_semi"), similarity, None), lines, similarity)
+        pairs = stored(candidate_pairs(asked.join(busy, "word", "left_semi"), similarity, None), "line-pairs")
+        rest = matching(pairs, lines, similarity)
         near = near.unionByName(rest.where("matches").select("doc", "line"))
     return lines, copies.unionByName(near).distinct()
 
