@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -42,17 +43,13 @@ class LongTable:
 
     def __init__(self, keys: np.ndarray):
         self.bits = max(4, int(2 * len(keys)).bit_length())
-        self.keys = np.zeros(1 << self.bits, np.uint64)
-        self.at = np.full(1 << self.bits, -1, np.int32)
-        left, slot = np.arange(len(keys), dtype=np.int32), self._slots(keys)
-        while len(left):
-            free = np.flatnonzero(self.at[slot] < 0)
-            _, first = np.unique(slot[free], return_index=True)
-            placed = free[first]
-            self.at[slot[placed]], self.keys[slot[placed]] = left[placed], keys[left[placed]]
-            rest = np.ones(len(left), bool)
-            rest[placed] = False
-            left, slot = left[rest], (slot[rest] + 1) & (len(self.at) - 1)
+        slot = self._slots(keys)
+        order = np.argsort(slot, kind="stable")
+        # each key takes its own slot or the next free one after it
+        place = np.arange(len(keys)) + np.maximum.accumulate(slot[order] - np.arange(len(keys))) if len(keys) else slot
+        size = max(1 << self.bits, int(place[-1]) + 1 if len(keys) else 0) + 1
+        self.keys, self.at = np.zeros(size, np.uint64), np.full(size, -1, np.int32)
+        self.keys[place], self.at[place] = keys[order], order
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
@@ -64,7 +61,7 @@ class LongTable:
         wrong = np.flatnonzero((self.keys[slot] != keys) & (at >= 0))
         slot = slot[wrong]
         while len(wrong):
-            slot = (slot + 1) & (len(self.at) - 1)
+            slot = slot + 1
             found = self.at[slot]
             at[wrong] = found
             again = (self.keys[slot] != keys[wrong]) & (found >= 0)
@@ -126,39 +123,59 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 class PpmModel:
     """Escape and symbol probabilities of all orders, from the counts of the
-    longest runs of bytes."""
+    longest runs of bytes (ascending keys).
+
+    Only the counts travel; a worker builds the tables when it first needs
+    them and keeps them.
+    """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int):
-        self.order, self.orders = order, []
-        order_keys, order_counts = _summed(keys, counts)
-        for length in range(order, -1, -1):
-            if length < order:
-                order_keys, order_counts = _summed(order_keys & np.uint64((1 << 8 * (length + 1)) - 1), order_counts)
-            contexts, of = np.unique(order_keys >> np.uint64(8), return_inverse=True)
-            self.orders.append({
-                "grams": LongTable(order_keys), "count": order_counts, "contexts": LongTable(contexts),
-                "total": np.bincount(of, order_counts, len(contexts)), "kinds": np.bincount(of, minlength=len(contexts)),
-                "keys": order_keys, "of": of})
-        # what a context's bytes count for in the next shorter context
-        for place, (longer, shorter) in enumerate(zip(self.orders, self.orders[1:])):
-            mask = np.uint64((1 << 8 * (order - place)) - 1)
-            same = shorter["count"][shorter["grams"].find(longer["keys"] & mask)]
-            longer["left_out"] = np.bincount(longer["of"], same, len(longer["total"]))
+        self.keys, self.counts, self.order = keys, counts.astype(np.int32), order
+
+    @cached_property
+    def orders(self) -> list[dict]:
+        """For each order, the longest first: tables of runs and contexts,
+        the runs' counts, and of each context how many bytes (``total``) of how
+        many kinds followed it, and what they count for one order below."""
+        levels, keys, counts = [], self.keys, self.counts
+        for length in range(self.order, -1, -1):
+            context = keys >> np.uint64(8)
+            starts = np.flatnonzero(np.append(True, context[1:] != context[:-1])) if len(keys) else np.empty(0, int)
+            level = {"grams": LongTable(keys), "contexts": LongTable(context[starts]), "count": counts,
+                     "total": np.add.reduceat(counts, starts, dtype=np.int64) if len(keys) else counts,
+                     "kinds": np.diff(np.append(starts, len(keys)))}
+            levels.append(level)
+            if length and len(keys):
+                shorter = keys & np.uint64((1 << 8 * length) - 1)
+                order = np.argsort(shorter, kind="stable")
+                new = np.append(True, shorter[order[1:]] != shorter[order[:-1]])
+                sums = np.add.reduceat(counts[order], np.flatnonzero(new), dtype=np.int64)
+                below = np.empty(len(keys), np.int64)
+                below[order] = sums[np.cumsum(new) - 1]
+                level["left_out"] = np.add.reduceat(below, starts)
+                keys, counts = shorter[order[new]], sums
+        return levels
+
+    @cached_property
+    def direct(self) -> np.ndarray:
+        """log10 probabilities of the longest runs."""
         top = self.orders[0]
-        self.direct = np.log10((top["count"] - 0.5) / top["total"][top["of"]]) if len(keys) else np.empty(0)
-        self.direct = self.direct.astype(np.float32)
-        # most bytes follow one of a few runs; their small table stays in the processor's cache
-        self.frequent = np.argsort(-top["count"], kind="stable")[:1 << 16]
-        self.first_look = LongTable(top["keys"][self.frequent])
-        for level in self.orders:
-            del level["keys"], level["of"]
+        return np.log10((top["count"] - 0.5) / np.repeat(top["total"], top["kinds"])).astype(np.float32)
+
+    @cached_property
+    def frequent(self) -> tuple[np.ndarray, LongTable]:
+        """Most bytes end one of a few runs; their table stays in the
+        processor's cache."""
+        most = np.argsort(-self.counts, kind="stable")[:1 << 16]
+        return most, LongTable(self.keys[most])
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each run after the others."""
-        at = self.first_look.find(keys)
+        most, first_look = self.frequent
+        at = first_look.find(keys)
         rare = np.flatnonzero(at < 0)
-        if len(self.frequent):
-            at = self.frequent[at]
+        if len(most):
+            at = most[at]
         at[rare] = self.orders[0]["grams"].find(keys[rare])
         known = at >= 0
         out = np.zeros(len(keys))
@@ -259,8 +276,9 @@ def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text
     words are looked up by a join. Null texts score as empty ones.
     """
     spark = docs.sparkSession
-    numbers = corpus.grams.toPandas()  # at most max_grams rows
+    numbers = corpus.grams.sort("key").toPandas()  # at most max_grams rows; keys are below 2 ** 63
     model = PpmModel(numbers["key"].to_numpy(np.int64).view(np.uint64), numbers["count"].to_numpy(np.int64), corpus.order)
+    del numbers
     least = -(-corpus.n_tokens // common)
     heavy = corpus.words.where(F.col("count") >= max(1, least)).toPandas()
     shared = spark.sparkContext.broadcast((model, LongTable(heavy["key"].to_numpy(np.int64).view(np.uint64)),
