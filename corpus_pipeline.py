@@ -29,7 +29,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without lines that nearly repeat an earlier one."""
-    return _measured(line_dedup.without_repeated_lines(docs).select(*docs.columns))
+    return _measured(line_dedup.without_repeated_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

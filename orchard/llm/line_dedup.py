@@ -141,7 +141,9 @@ def least_overlap(a: np.ndarray, b: np.ndarray, similarity: Fraction) -> np.ndar
 
 def first_words(lines: DataFrame, frequencies: np.ndarray, filled: np.ndarray, similarity: Fraction) -> DataFrame:
     """The rarest words of each line, as many as a match has to share one of:
-    ``word``, ``place`` in the order, the line's id, size ``n`` and ``bitmap``.
+    ``word``, ``place`` in the order, the line's id, size ``n`` and a bitmap of
+    128 bits (``low``, ``high``) in which every word flips one: two sets differ
+    in no fewer words than bits.
 
     Words that no other line has are left out. Equal sets within a batch
     appear once, by their first line."""
@@ -159,7 +161,9 @@ def first_words(lines: DataFrame, frequencies: np.ndarray, filled: np.ndarray, s
                 words = np.frombuffer(b"".join(part["words"]), "<u4").astype(np.uint64)
                 row = np.repeat(np.arange(len(part), dtype=np.uint64), n)
                 starts = np.cumsum(n) - n
-                bitmap = np.bitwise_or.reduceat(np.uint64(1) << (words * np.uint64(0x9E3779B1) >> np.uint64(20)) % np.uint64(64), starts)
+                bit = words * np.uint64(0x9E3779B1) >> np.uint64(20) & np.uint64(127)
+                low, high = (np.bitwise_xor.reduceat(np.where(half, np.uint64(1) << (bit & np.uint64(63)), np.uint64(0)), starts)
+                             .view(np.int64) for half in (bit < 64, bit >= 64))
                 order = np.sort(row << np.uint64(40) | rarity[(words % np.uint64(_SLOTS)).astype(np.int64)] << np.uint64(32) | words)
                 place = np.arange(len(order)) - np.repeat(starts, n)
                 wanted = place < np.repeat(n - -(-p * n // q) + 1, n)
@@ -168,11 +172,11 @@ def first_words(lines: DataFrame, frequencies: np.ndarray, filled: np.ndarray, s
                 of = np.repeat(np.arange(len(part)), n)[wanted]
                 yield pd.DataFrame({"word": (order[wanted] & np.uint64(0xFFFFFFFF)).astype(np.int64), "place": place[wanted],
                                     "doc": part["doc"].to_numpy()[of], "line": part["line"].to_numpy()[of],
-                                    "n": n[of], "bitmap": bitmap[of].view(np.int64)})
+                                    "n": n[of], "low": low[of], "high": high[of]})
 
     # sets of fewer words than q / (q - p) match only equal sets
     return lines.where(F.length("words") >= 4 * -(-p // (q - p))).select("doc", "line", "content", "words").mapInPandas(
-        cut, f"word long, place int, {_ID}, n int, bitmap long")
+        cut, f"word long, place int, {_ID}, n int, low long, high long")
 
 
 def _pairs(rows: pd.DataFrame, similarity: Fraction, most: int | None) -> Iterator[pd.DataFrame]:
@@ -180,7 +184,7 @@ def _pairs(rows: pd.DataFrame, similarity: Fraction, most: int | None) -> Iterat
     ordered by word, doc and line) that the filters let pass: the nearest
     ``most`` by bitmap, or all. About ``_BLOCK`` pairs are held at a time."""
     word, doc, line = (rows[c].to_numpy() for c in ("word", "doc", "line"))
-    n, place, bits = rows["n"].to_numpy(np.int32), rows["place"].to_numpy(np.int32), rows["bitmap"].to_numpy().view(np.uint64)
+    n, place, low, high = (rows[c].to_numpy() for c in ("n", "place", "low", "high"))
     p, q = similarity.numerator, similarity.denominator
     starts = np.append(True, word[1:] != word[:-1])
     earlier = np.arange(len(rows)) - np.maximum.accumulate(np.where(starts, np.arange(len(rows)), 0))
@@ -197,7 +201,7 @@ def _pairs(rows: pd.DataFrame, similarity: Fraction, most: int | None) -> Iterat
         near = q * np.minimum(n[x], n[y]) >= p * np.maximum(n[x], n[y])
         x, y = x[near], y[near]
         need = least_overlap(n[x], n[y], similarity)
-        apart = np.bitwise_count(bits[x] ^ bits[y]).astype(np.int32)
+        apart = sum(np.bitwise_count((half[x] ^ half[y]).view(np.uint64)).astype(np.int32) for half in (low, high))
         fits = (np.minimum(n[x] - place[x], n[y] - place[y]) >= need) & (apart <= n[x] + n[y] - 2 * need)
         x, y, apart = x[fits], y[fits], apart[fits]
         more = np.zeros(len(x), bool)
@@ -234,19 +238,22 @@ def candidate_pairs(firsts: DataFrame, similarity: Fraction, most: int | None) -
             .groupBy("doc", "line", "doc2", "line2").agg(F.max("more").alias("more")))
 
 
+def in_pairs(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The lines in pairs and, by chance, a few others, so that only those
+    travel: a bitmap of fixed size tells them apart where they are read."""
+    place = lambda doc, line: F.pmod(F.xxhash64(doc, line), F.lit(_FILTER_BITS))
+    part, bit = F.bitmap_bucket_number("place"), F.bitmap_bit_position("place")
+    wanted = (pairs.select(F.explode(F.array(place("doc", "line"), place("doc2", "line2"))).alias("place"))
+              .groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (lines.select("doc", "line", "words", place("doc", "line").alias("place"))
+            .join(F.broadcast(wanted), part == F.col("part"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select("doc", "line", "words"))
+
+
 def matching(pairs: DataFrame, lines: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs, with ``matches``: whether their sets reach the similarity."""
-    # a bitmap of the lines in pairs, of a fixed size, keeps others from the joins
-    place = lambda doc, line: F.pmod(F.xxhash64(doc, line), F.lit(_FILTER_BITS))
-    both = pairs.select(F.explode(F.array(place("doc", "line"), place("doc2", "line2"))).alias("place"))
-    wanted = (both.groupBy(F.bitmap_bucket_number("place").alias("part"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
-    there = F.bitmap_bit_position("place")
-    words = (lines.select("doc", "line", "words", place("doc", "line").alias("place"))
-             .join(F.broadcast(wanted), F.bitmap_bucket_number("place") == F.col("part"))
-             .where(F.getbit(F.conv(F.hex(F.substring("bits", (there / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int"),
-                              (there % 8).cast("int")) == 1)
-             .select("doc", "line", "words"))
+    words = in_pairs(lines, pairs)
     other = words.withColumnsRenamed({"doc": "doc2", "line": "line2", "words": "words2"})
     p, q = similarity.numerator, similarity.denominator
 
@@ -286,11 +293,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return lines, copies.unionByName(near).distinct()
 
 
-def removed_by_document(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document with a removed line: ``doc`` and the ascending
-    ``lines`` to remove."""
+def lines_to_cut(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document with a repeated line: ``doc`` and ``cut``, the
+    ascending numbers (from 0) of the lines that match an earlier one."""
     _, removed = repeated_lines(docs, key, text)
-    return removed.groupBy("doc").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    return removed.groupBy("doc").agg(F.sort_array(F.collect_list("line")).alias("cut"))
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -298,10 +305,11 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     Lines without a word stay, and so does every document, be it empty. A null
     text stays null. Rows that share a key are taken for one document, so the
-    same lines go from each of them. ``removed_lines`` counts the cut lines.
+    same lines go from each of them.
     """
-    removed = removed_by_document(docs, key, text).withColumnRenamed("doc", "removed_from")
-    kept = F.array_join(F.filter(F.split(F.col(text), "\n", -1), lambda line, at: ~F.array_contains("lines", at)), "\n")
-    joined = docs.join(removed, docs[key] == F.col("removed_from"), "left")
-    return joined.select(*[F.when(F.col("lines").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else docs[c]
-                           for c in docs.columns], F.coalesce(F.size("lines"), F.lit(0)).alias("removed_lines"))
+    numbered = lines_to_cut(docs, key, text).withColumnsRenamed({"doc": "cut from", "cut": "cut lines"})
+    kept = F.array_join(F.filter(F.split(F.col(text), "\n", -1),
+                                 lambda line, at: ~F.array_contains("cut lines", at)), "\n")
+    joined = docs.join(numbered, docs[key] == F.col("cut from"), "left")
+    return joined.select(*[F.when(F.col("cut lines").isNull(), docs[c]).otherwise(kept).alias(c) if c == text else docs[c]
+                           for c in docs.columns])
