@@ -90,7 +90,7 @@ def word_frequencies(lines: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"slot": slots, "n": total[slots]})
 
     rows = (lines.select("words").mapInPandas(counted, "slot int, n long")
-            .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())  # at most _SLOTS rows
+            .groupBy("slot").agg(F.sum("n").alias("n")).toArrow().to_pandas())  # at most _SLOTS rows
     counts = np.zeros(_SLOTS, np.int64)
     counts[rows["slot"]] = rows["n"]
     return counts
@@ -126,7 +126,7 @@ def shared_words(lines: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"part": list(found), "twice": [twice.tobytes() for _, twice in found.values()]})
 
     rows = (lines.select("content", "words").mapInPandas(marked, "part int, once binary, twice binary")
-            .repartition("part").mapInPandas(merged, "part int, twice binary").toPandas())  # _FILTER_BITS bits
+            .repartition("part").mapInPandas(merged, "part int, twice binary").toArrow().to_pandas())  # _FILTER_BITS bits
     bits = np.zeros((_FILTER_BITS // part_bits, part_bits // 8), np.uint8)
     for part, twice in zip(rows["part"], rows["twice"]):
         bits[part] = np.frombuffer(twice, np.uint8)

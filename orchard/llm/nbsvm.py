@@ -179,7 +179,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, key:
             yield pd.DataFrame({"key": batch["key"], "y": batch["y"], "features": [
                 hasher.features(t).astype(np.uint32).tobytes() for t in batch["text"]]})
 
-    rows = sample.mapInPandas(hashed, "key long, y int, features binary").toPandas()
+    rows = sample.mapInPandas(hashed, "key long, y int, features binary").toArrow().to_pandas()
     rows = rows.sort_values(["key", "y"], kind="stable")
     return fit([np.frombuffer(f, np.uint32).astype(np.int64) for f in rows["features"]],
                rows["y"].to_numpy(np.int64), totals, bits)

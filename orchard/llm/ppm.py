@@ -276,11 +276,11 @@ def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text
     words are looked up by a join. Null texts score as empty ones.
     """
     spark = docs.sparkSession
-    numbers = corpus.grams.sort("key").toPandas()  # at most max_grams rows; keys are below 2 ** 63
+    numbers = corpus.grams.sort("key").toArrow().to_pandas()  # at most max_grams rows; keys are below 2 ** 63
     model = PpmModel(numbers["key"].to_numpy(np.int64).view(np.uint64), numbers["count"].to_numpy(np.int64), corpus.order)
     del numbers
     least = -(-corpus.n_tokens // common)
-    heavy = corpus.words.where(F.col("count") >= max(1, least)).toPandas()
+    heavy = corpus.words.where(F.col("count") >= max(1, least)).toArrow().to_pandas()
     shared = spark.sparkContext.broadcast((model, LongTable(heavy["key"].to_numpy(np.int64).view(np.uint64)),
                                            heavy["count"].to_numpy(np.int64)))
     kind = docs.schema[key].dataType.simpleString()

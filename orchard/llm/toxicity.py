@@ -186,7 +186,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, key:
                                 "words": [" ".join(w) for w in words],
                                 "times": [np.fromiter(w.values(), np.uint32, len(w)).tobytes() for w in words]})
 
-    rows = sample.mapInPandas(counted, "key long, y int, words string, times binary").toPandas()
+    rows = sample.mapInPandas(counted, "key long, y int, words string, times binary").toArrow().to_pandas()
     rows = rows.sort_values(["key", "y"], kind="stable")
     documents = [Counter(dict(zip(w.split(" "), np.frombuffer(t, np.uint32).tolist()))) if w else Counter()
                  for w, t in zip(rows["words"], rows["times"])]
