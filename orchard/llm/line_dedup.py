@@ -133,6 +133,17 @@ def shared_words(lines: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
+def bits_of_words(firsts: DataFrame) -> np.ndarray:
+    """The same table with a 1 for every ``word`` of the rows."""
+    place = F.col("word") % _FILTER_BITS + 1
+    rows = (firsts.groupBy(F.bitmap_bucket_number(place).alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow().to_pandas())
+    bits = np.zeros((_FILTER_BITS // 32768, 4096), np.uint8)
+    for part, own in zip(rows["part"], rows["bits"]):
+        bits[part - 1] = np.frombuffer(own, np.uint8)
+    return np.packbits(np.unpackbits(bits.ravel(), bitorder="little"))
+
+
 def least_overlap(a: np.ndarray, b: np.ndarray, similarity: Fraction) -> np.ndarray:
     """Common words that sets of these sizes need for the similarity."""
     p, q = similarity.numerator, similarity.denominator + similarity.numerator
@@ -238,22 +249,24 @@ def candidate_pairs(firsts: DataFrame, similarity: Fraction, most: int | None) -
             .groupBy("doc", "line", "doc2", "line2").agg(F.max("more").alias("more")))
 
 
-def in_pairs(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The lines in pairs and, by chance, a few others, so that only those
-    travel: a bitmap of fixed size tells them apart where they are read."""
+def only_some(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines whose ids are in ``wanted`` and, by chance, a few others, so
+    that only those travel: a bitmap of fixed size tells them apart where they
+    are read."""
     place = lambda doc, line: F.pmod(F.xxhash64(doc, line), F.lit(_FILTER_BITS))
     part, bit = F.bitmap_bucket_number("place"), F.bitmap_bit_position("place")
-    wanted = (pairs.select(F.explode(F.array(place("doc", "line"), place("doc2", "line2"))).alias("place"))
+    wanted = (wanted.select(place("doc", "line").alias("place"))
               .groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits")))
     byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (lines.select("doc", "line", "words", place("doc", "line").alias("place"))
+    return (lines.withColumn("place", place("doc", "line"))
             .join(F.broadcast(wanted), part == F.col("part"))
-            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select("doc", "line", "words"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*lines.columns))
 
 
 def matching(pairs: DataFrame, lines: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs, with ``matches``: whether their sets reach the similarity."""
-    words = in_pairs(lines, pairs)
+    second = pairs.select(F.col("doc2").alias("doc"), F.col("line2").alias("line"))
+    words = only_some(lines.select("doc", "line", "words"), pairs.select("doc", "line").unionAll(second))
     other = words.withColumnsRenamed({"doc": "doc2", "line": "line2", "words": "words2"})
     p, q = similarity.numerator, similarity.denominator
 
@@ -278,18 +291,21 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     copied = (lines.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1).select("content", "first"))
     copies = lines.select("doc", "line", "content").join(copied, "content").where(place != F.col("first")).select("doc", "line")
-    firsts = first_words(lines, word_frequencies(lines), shared_words(lines), similarity)
-    pairs = stored(candidate_pairs(firsts, similarity, _AT_ONCE), "line-pairs")
+    frequencies, filled = word_frequencies(lines), shared_words(lines)
+    pairs = stored(candidate_pairs(first_words(lines, frequencies, filled, similarity), similarity, _AT_ONCE), "line-pairs")
     tried = stored(matching(pairs, lines, similarity)
                    .groupBy("doc", "line").agg(F.max("matches").alias("matches"), F.max("more").alias("more")), "line-matches")
     near = tried.where("matches").select("doc", "line")
-    open_lines = tried.where(~F.col("matches") & F.col("more")).select("doc", "line", F.lit(True).alias("asks"))
+    open_lines = tried.where(~F.col("matches") & F.col("more")).select("doc", "line")
     if not open_lines.isEmpty():
-        asked = firsts.join(open_lines, ["doc", "line"], "left").withColumn("asks", F.coalesce("asks", F.lit(False)))
-        busy = asked.where("asks").select("word").distinct()
-        pairs = stored(candidate_pairs(asked.join(busy, "word", "left_semi"), similarity, None), "line-pairs")
-        rest = matching(pairs, lines, similarity)
-        near = near.unionByName(rest.where("matches").select("doc", "line"))
+        # only runs of the open lines' words are gone through again
+        firsts = first_words(only_some(lines, open_lines), frequencies, filled, similarity)
+        busy = filled & bits_of_words(firsts.join(open_lines, ["doc", "line"], "left_semi"))
+        asked = (first_words(lines, frequencies, busy, similarity)
+                 .join(open_lines.withColumn("asks", F.lit(True)), ["doc", "line"], "left")
+                 .withColumn("asks", F.coalesce("asks", F.lit(False))))
+        pairs = stored(candidate_pairs(asked, similarity, None), "line-pairs")
+        near = near.unionByName(matching(pairs, lines, similarity).where("matches").select("doc", "line"))
     return lines, copies.unionByName(near).distinct()
 
 
