@@ -42,7 +42,7 @@ class LongTable:
     """Positions of distinct 64-bit keys, found for whole arrays at once."""
 
     def __init__(self, keys: np.ndarray):
-        self.bits = max(4, int(2 * len(keys)).bit_length())
+        self.bits = max(4, (4 * len(keys) // 3).bit_length())
         slot = self._slots(keys)
         order = np.argsort(slot, kind="stable")
         # each key takes its own slot or the next free one after it
@@ -116,6 +116,14 @@ def grams(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield windows()
 
 
+def small_batches(batches: Iterator[pd.DataFrame], size: int = 1 << 22) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of about ``size`` bytes of text, A to Z in lower case."""
+    for batch in batches:
+        group = batch["text"].map(len).cumsum() // size
+        for _, part in batch.groupby(group, sort=False):
+            yield part.assign(text=part["text"].map(bytes.lower))
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     unique, at = np.unique(keys, return_inverse=True)
     return unique, np.bincount(at, counts, len(unique)).astype(np.int64)
@@ -143,7 +151,7 @@ class PpmModel:
             starts = np.flatnonzero(np.append(True, context[1:] != context[:-1])) if len(keys) else np.empty(0, int)
             level = {"grams": LongTable(keys), "contexts": LongTable(context[starts]), "count": counts,
                      "total": np.add.reduceat(counts, starts, dtype=np.int64) if len(keys) else counts,
-                     "kinds": np.diff(np.append(starts, len(keys)))}
+                     "kinds": np.diff(np.append(starts, len(keys))).astype(np.int32)}
             levels.append(level)
             if length and len(keys):
                 shorter = keys & np.uint64((1 << 8 * length) - 1)
@@ -235,8 +243,8 @@ def count_corpus(docs: DataFrame, text: str = "text", order: int = 5, max_grams:
             held[kind] = [(keys, counts)]
             return pd.DataFrame({"is_word": kind, "key": keys.view(np.int64), "count": counts})
 
-        for batch in batches:
-            texts = [t.lower() for t in batch["text"]]
+        for batch in small_batches(batches):
+            texts = batch["text"].tolist()
             for keys, _ in grams(texts, order):
                 held[False].append(np.unique(keys, return_counts=True))
             for t in texts:
@@ -289,8 +297,8 @@ def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text
         model, table, counts = shared.value
         logs, codes = np.log10(counts + 0.1), _WordCodes()
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            texts = [t.lower() for t in batch["text"]]
+        for batch in small_batches(batches):
+            texts = batch["text"].tolist()
             total = np.zeros(len(texts))
             for keys, owner in grams(texts, model.order):
                 total += np.bincount(owner, model.log10(keys), len(texts))
@@ -300,7 +308,7 @@ def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text
             at = table.find(words.view(np.uint64))
             known = at >= 0
             yield pd.DataFrame({
-                "row": row + np.arange(len(texts)), "key": batch["key"], "n_tokens": sizes,
+                "row": row + np.arange(len(texts)), "key": batch["key"].array, "n_tokens": sizes,
                 "n_known": np.bincount(owner, known, len(texts)).astype(np.int64),
                 "logs": np.bincount(owner[known], logs[at[known]], len(texts)), "score": total, "word": None})
             yield pd.DataFrame({"row": row + owner[~known], "key": None, "n_tokens": 0, "n_known": 0, "logs": 0.0,
