@@ -143,7 +143,9 @@ class WarcReader(DataSourceReader):
                      if re.search(r"\.warc(\.gz)?$", f.base_name)]
         return [_File(f"{self.path}/{name}") for name in sorted(names)]
 
-    def read(self, partition: _File) -> Iterator[tuple]:
+    def read(self, partition: _File | None) -> Iterator[tuple]:
+        if partition is None:  # an archive without files
+            return
         store, place = _opened(partition.path)
         with store.open_input_file(place) as source:
             for entry in records(source, _Member if place.endswith(".gz") else _Plain):
