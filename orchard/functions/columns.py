@@ -17,9 +17,9 @@ WHITESPACE_CLASS = (
 _EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # A review time written exactly as yyyy-MM-dd HH:mm:ss with ASCII digits.
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 # A grocery day written as M/D/YYYY with one or two digit month and day.
-US_DATE_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+US_DATE_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 _col = F.col
 
@@ -112,7 +112,7 @@ def scaled_support(support, n_chunk, n_total) -> Column:
     of the baskets: the least c with c * n_total >= support * n_chunk."""
     support, n_chunk, n_total = (F.lit(x) if isinstance(x, int) else as_col(x)
                                  for x in (support, n_chunk, n_total))
-    return ((support * n_chunk + n_total - 1) / n_total).cast("long")
+    return F.call_function("div", support * n_chunk + n_total - 1, n_total)
 
 
 def render_itemset(c, quote: bool) -> Column:

@@ -65,7 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select("node", F.coalesce("root", "node").alias("component")))
 
 
-def edge_betweenness(edges: DataFrame, max_depth: int = 1000) -> DataFrame:
+def edge_betweenness(edges: DataFrame) -> DataFrame:
     """Shortest-path betweenness of every undirected edge (Brandes 2001),
     run from all sources at once: rows are keyed by (source, node), so the
     work spreads over sources and never sits in one task.
@@ -81,8 +81,11 @@ def edge_betweenness(edges: DataFrame, max_depth: int = 1000) -> DataFrame:
     frontier = nodes.select(F.col("node").alias("s"), F.col("node").alias("v"),
                             F.lit(1.0).alias("sigma"))
     levels = [_checkpoint(frontier)]
-    visited = levels[0].select("s", "v")
-    for _ in range(max_depth):
+    while True:
+        # a node next to the last level lies in it, in the one before, or is new
+        visited = levels[-1].select("s", "v")
+        if len(levels) > 1:
+            visited = visited.unionByName(levels[-2].select("s", "v"))
         step = (levels[-1].join(arcs.withColumnRenamed("src", "v"), "v")
                 .select("s", F.col("dst").alias("v"), "sigma")
                 .join(visited, ["s", "v"], "left_anti")
@@ -91,7 +94,6 @@ def edge_betweenness(edges: DataFrame, max_depth: int = 1000) -> DataFrame:
         if step.limit(1).count() == 0:
             break
         levels.append(step)
-        visited = _checkpoint(visited.unionByName(step.select("s", "v")))
     credits = []
     delta_next = None
     for d in range(len(levels) - 2, -1, -1):
@@ -135,57 +137,3 @@ def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
         labels = _checkpoint(votes.withColumn("_r", F.row_number().over(best))
                              .where("_r = 1").select("node", "label"))
     return labels
-
-
-def modularity(edges: DataFrame, membership: DataFrame) -> float:
-    """Newman's modularity of a node partition ``(node, community)`` of the
-    graph ``edges``: sum over communities of L_c/m - (d_c / 2m)^2."""
-    m = edges.count()
-    if m == 0:
-        return 0.0
-    mem = membership.select("node", "community")
-    arcs = both_directions(edges)
-    deg = arcs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
-    d_c = deg.join(mem, "node").groupBy("community").agg(F.sum("deg").alias("d"))
-    inside = (edges.join(mem.withColumnRenamed("node", "src").withColumnRenamed("community", "ca"),
-                         "src")
-              .join(mem.withColumnRenamed("node", "dst").withColumnRenamed("community", "cb"),
-                    "dst")
-              .where(F.col("ca") == F.col("cb"))
-              .groupBy(F.col("ca").alias("community")).agg(F.count(F.lit(1)).alias("l")))
-    q = (d_c.join(inside, "community", "left")
-         .select((F.coalesce("l", F.lit(0)) / F.lit(float(m))
-                  - F.pow(F.col("d") / F.lit(2.0 * m), 2)).alias("q"))
-         .agg(F.sum("q")).collect()[0][0])
-    return float(q or 0.0)
-
-
-def girvan_newman(edges: DataFrame, rounds: int = 5, share: float = 0.02):
-    """Communities by removing the highest-betweenness edges round by round
-    (the top ``share`` of remaining edges, at least one, per round) and
-    keeping the split of best modularity measured on the original graph.
-    Returns (membership (node, community), best modularity)."""
-    current = _checkpoint(edges.select("src", "dst"))
-    nodes = both_directions(edges).select(F.col("src").alias("node")).distinct()
-
-    def split(e):
-        comp = connected_components(e)
-        # nodes left without edges form singleton communities
-        return (nodes.join(comp, "node", "left")
-                .select("node", F.coalesce("component", "node").alias("community")))
-
-    best = split(current)
-    best_q = modularity(edges, best)
-    for _ in range(rounds):
-        n_edges = current.count()
-        if n_edges == 0:
-            break
-        bt = edge_betweenness(current)
-        k = max(1, int(n_edges * share))
-        cut = bt.orderBy(F.col("betweenness").desc(), "src", "dst").limit(k).select("src", "dst")
-        current = _checkpoint(current.join(cut, ["src", "dst"], "left_anti"))
-        membership = _checkpoint(split(current))
-        q = modularity(edges, membership)
-        if q > best_q:
-            best, best_q = membership, q
-    return best, best_q

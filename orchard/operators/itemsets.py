@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orchard.functions.columns import scaled_support
 from orchard.session import checkpoint_root
 
 # Broadcast a lookup table only when its row count is known and below this;
@@ -212,8 +213,8 @@ def chunk_thresholds(baskets: DataFrame, support: int, chunk_col: str = "chunk")
     sizes = baskets.groupBy(chunk_col).agg(F.count(F.lit(1)).alias("n_c"))
     # one row per chunk, so a whole-table window here is a handful of rows
     n_all = F.sum("n_c").over(Window.partitionBy())
-    return sizes.select(chunk_col, F.floor((F.lit(support) * F.col("n_c") + n_all - 1)
-                                           / n_all).cast("long").alias("min_count"))
+    return (sizes.withColumn("n_all", n_all)
+            .select(chunk_col, scaled_support(support, "n_c", "n_all").alias("min_count")))
 
 
 def son_candidates(edges: DataFrame, support: int, chunk: Column) -> DataFrame:

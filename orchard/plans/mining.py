@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orchard.functions.columns import crc32_bucket
+from orchard.functions.columns import crc32_bucket, scaled_support
 from orchard.operators import baskets as B
 from orchard.operators import itemsets as I
 from orchard.session import scratch_path
@@ -272,8 +272,8 @@ def association_rules(spark: SparkSession, base_dir: str, threshold: int = GROCE
 
 
 def _grouped_frequent(edges: DataFrame, group: str, fraction: float, max_k=None,
-                      floor: int = 1):
-    """Mine each group with its own threshold max(floor, ceil(fraction * N_group)).
+                      ) -> DataFrame:
+    """Mine each group with its own threshold ceil(fraction * N_group).
 
     Integer arithmetic on the fraction's numerator and denominator keeps the
     ceiling exact."""
@@ -284,9 +284,7 @@ def _grouped_frequent(edges: DataFrame, group: str, fraction: float, max_k=None,
              .groupBy(group).agg(F.count(F.lit(1)).alias("n_g")))
     num, den = frac.numerator, frac.denominator
     thresholds = sizes.select(
-        group, F.greatest(F.lit(floor).cast("long"),
-                          F.floor((F.col("n_g") * num + den - 1) / den).cast("long"))
-        .alias("min_count"))
+        group, scaled_support(num, "n_g", den).alias("min_count"))
     return I.apriori(edges, thresholds, (group,), max_k=max_k)
 
 
@@ -304,15 +302,15 @@ def frequent_pairs_by_month(spark: SparkSession, base_dir: str,
 
 def frequent_sets_by_age_group(spark: SparkSession, base_dir: str,
                                threshold: int = GROCERY_THRESHOLD,
-                               fraction: float = 0.1, floor: int = 2) -> DataFrame:
-    """Frequent product sets mined separately within each age group.
+                               fraction: float = 0.51) -> DataFrame:
+    """Frequent product sets mined separately within each age group: those in
+    at least ceil(fraction * N) of the group's N kept baskets.
 
-    ``floor`` keeps a group's threshold at 2 or more: in a group with fewer
-    than 1/fraction baskets a threshold of 1 would make every subset of each
-    of its baskets frequent (2^n sets for an n-product basket)."""
+    A threshold of 1 makes every subset of a basket frequent (2^n sets for n
+    products); above one half, only a group with a single basket has it."""
     lines = tables.grocery(spark, base_dir)
     edges = (B.kept_edges(lines, threshold).distinct()
              .join(B.basket_attributes(lines), "basket_id")
              .select("age_group", "basket_id", "item"))
-    return _grouped_frequent(I._checkpoint(edges), "age_group", fraction, floor=floor)\
+    return _grouped_frequent(I._checkpoint(edges), "age_group", fraction)\
         .select("age_group", "itemset", "k", "support")

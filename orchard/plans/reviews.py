@@ -118,7 +118,7 @@ def distinct_review_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = _current(spark, base_dir, ["user_id", "business_id"])
 
     def n_distinct(c):
-        return F.count_distinct(c) + F.max(F.col(c).isNull().cast("long"))
+        return F.count_distinct(c) + F.coalesce(F.max(F.col(c).isNull().cast("long")), F.lit(0))
 
     return cur.agg(n_distinct("user_id").alias("n_user"),
                    n_distinct("business_id").alias("n_business"))

@@ -116,15 +116,28 @@ def test_edge_betweenness_matches_brandes(spark, scale):
 
 def test_communities_partition_the_graph(spark):
     base = f"{data_root()}/sf0.001"
-    adj = _graph(spark, base)
-    for rows in (SIM.visitor_communities(spark, base).collect(),
-                 SIM.label_propagation_communities(spark, base).collect()):
-        got = {r.user_id: r.community for r in rows}
-        assert set(got) == set(adj)
-        sizes = defaultdict(int)
-        for c in got.values():
-            sizes[c] += 1
-        assert all(r.size == sizes[r.community] for r in rows)
+    rows = SIM.label_propagation_communities(spark, base).collect()
+    got = {r.user_id: r.community for r in rows}
+    assert set(got) == set(_graph(spark, base))
+    sizes = defaultdict(int)
+    for c in got.values():
+        sizes[c] += 1
+    assert all(r.size == sizes[r.community] for r in rows)
+
+
+def test_components_of_long_paths(spark):
+    """A path of 300 nodes, a star and a pair are three components."""
+    from orchard.operators.graph import connected_components
+    path = [(i, i + 1) for i in range(1, 300)]
+    edges = spark.createDataFrame(path + [(1000, 1000 + i) for i in range(1, 50)] + [(2001, 2000)], "src long, dst long")
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    assert found == {n: 1 for n in range(1, 301)} | {n: 1000 for n in range(1000, 1050)} | {2000: 2000, 2001: 2000}
+
+
+def test_betweenness_of_a_path(spark):
+    from orchard.operators.graph import edge_betweenness
+    edges = spark.createDataFrame([(i, i + 1) for i in range(12)], "src long, dst long")
+    assert {r.src: r.betweenness for r in edge_betweenness(edges).collect()} == {i: (i + 1) * (12 - i) for i in range(12)}
 
 
 def test_oversized_buckets_fall_back_to_exact_join(spark):
