@@ -8,8 +8,9 @@ gives half a count to the escape (method D). A text's score is the log10 probabi
 of all of its bytes and its end.
 
 Tasks count the runs of n + 1 bytes of all training texts; the shorter
-contexts follow from them. A model holds at most ``max_grams`` runs: if the
-corpus has more, the order drops by one until they fit.
+contexts follow from them. The counts stay in a table that grows with the
+corpus. Tasks that score texts hold the most frequent runs; the others are
+looked up by joins, each distinct one once, which gives the same scores.
 
 For comparison each text also gets a smoothed unigram score over words.
 """
@@ -18,13 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.llm.text import utf8
@@ -129,109 +130,99 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return unique, np.bincount(at, counts, len(unique)).astype(np.int64)
 
 
-class PpmModel:
-    """Escape and symbol probabilities of all orders, from the counts of the
-    longest runs of bytes (ascending keys).
+class HeldRuns:
+    """log10 probabilities of frequent runs. Only keys and numbers travel; a
+    worker builds the tables when it first needs them and keeps them."""
 
-    Only the counts travel; a worker builds the tables when it first needs
-    them and keeps them.
-    """
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int):
-        self.keys, self.counts, self.order = keys, counts.astype(np.int32), order
+    def __init__(self, keys: np.ndarray, logs: np.ndarray, counts: np.ndarray):
+        # most bytes end one of a few runs; their table stays in the processor's cache
+        self.keys, self.logs, self.most = keys, logs, np.argsort(-counts, kind="stable")[:1 << 16]
 
     @cached_property
-    def orders(self) -> list[dict]:
-        """For each order, the longest first: tables of runs and contexts,
-        the runs' counts, and of each context how many bytes (``total``) of how
-        many kinds followed it, and what they count for one order below."""
-        levels, keys, counts = [], self.keys, self.counts
-        for length in range(self.order, -1, -1):
-            context = keys >> np.uint64(8)
-            starts = np.flatnonzero(np.append(True, context[1:] != context[:-1])) if len(keys) else np.empty(0, int)
-            level = {"grams": LongTable(keys), "contexts": LongTable(context[starts]), "count": counts,
-                     "total": np.add.reduceat(counts, starts, dtype=np.int64) if len(keys) else counts,
-                     "kinds": np.diff(np.append(starts, len(keys))).astype(np.int32)}
-            levels.append(level)
-            if length and len(keys):
-                shorter = keys & np.uint64((1 << 8 * length) - 1)
-                order = np.argsort(shorter, kind="stable")
-                new = np.append(True, shorter[order[1:]] != shorter[order[:-1]])
-                sums = np.add.reduceat(counts[order], np.flatnonzero(new), dtype=np.int64)
-                below = np.empty(len(keys), np.int64)
-                below[order] = sums[np.cumsum(new) - 1]
-                level["left_out"] = np.add.reduceat(below, starts)
-                keys, counts = shorter[order[new]], sums
-        return levels
+    def tables(self) -> tuple[LongTable, LongTable]:
+        return LongTable(self.keys[self.most]), LongTable(self.keys)
 
-    @cached_property
-    def direct(self) -> np.ndarray:
-        """log10 probabilities of the longest runs."""
-        top = self.orders[0]
-        return np.log10((top["count"] - 0.5) / np.repeat(top["total"], top["kinds"])).astype(np.float32)
-
-    @cached_property
-    def frequent(self) -> tuple[np.ndarray, LongTable]:
-        """Most bytes end one of a few runs; their table stays in the
-        processor's cache."""
-        most = np.argsort(-self.counts, kind="stable")[:1 << 16]
-        return most, LongTable(self.keys[most])
-
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each run after the others."""
-        most, first_look = self.frequent
+    def log10(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the runs are held, and the probability of the last byte of
+        each after the others (0 for those that aren't)."""
+        first_look, all_runs = self.tables
         at = first_look.find(keys)
         rare = np.flatnonzero(at < 0)
-        if len(most):
-            at = most[at]
-        at[rare] = self.orders[0]["grams"].find(keys[rare])
-        known = at >= 0
-        out = np.zeros(len(keys))
-        out[known] = self.direct[at[known]]
-        rest = np.flatnonzero(~known)
-        if len(rest):
-            out[rest] = self._escaped(keys[rest])
-        return out
-
-    def _escaped(self, keys: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(keys))
-        todo = np.arange(len(keys))
-        # of the context escaped from: its kinds of bytes and their count one order below
-        kinds_above, left_out = np.zeros(len(keys)), np.zeros(len(keys))
-        for place, level in enumerate(self.orders):
-            gram = keys[todo] & np.uint64((1 << 8 * (self.order - place + 1)) - 1)
-            context = level["contexts"].find(gram >> np.uint64(8))
-            here = np.flatnonzero(context >= 0)
-            now, context = todo[here], context[here]
-            symbol = level["grams"].find(gram[here])
-            total, kinds = level["total"][context] - left_out[now], level["kinds"][context] - kinds_above[now]
-            hit = symbol >= 0
-            out[now[hit]] += np.log10((level["count"][symbol[hit]] - 0.5) / total[hit])
-            miss = ~hit & (kinds > 0)  # nothing new to predict: the escape is certain
-            out[now[miss]] += np.log10(0.5 * kinds[miss] / total[miss])
-            kinds_above[now] = level["kinds"][context]
-            left_out[now] = level["left_out"][context] if "left_out" in level else 0
-            done = np.zeros(len(keys), bool)
-            done[now[hit]] = True
-            todo = todo[~done[todo]]
-        kinds = self.orders[-1]["kinds"][0] if len(self.orders[-1]["kinds"]) else 0
-        out[todo] -= np.log10(max(1, 256 - kinds))
-        return out
+        if len(self.most):
+            at = self.most[at]
+        at[rare] = all_runs.find(keys[rare])
+        known, out = at >= 0, np.zeros(len(keys))
+        out[known] = self.logs[at[known]]
+        return known, out
+
+
+def escaped(new: DataFrame, runs: DataFrame, order: int) -> DataFrame:
+    """``run`` and ``log10``, the probability of its last byte after the
+    others, for distinct runs that the corpus doesn't have."""
+    byte = lambda run: F.col(run).bitwiseAND(255)
+    context = lambda run, length: F.shiftright(run, 8).bitwiseAND((1 << 8 * length) - 1)
+    lengths = range(order, 1, -1)
+    tables = []
+    for length in lengths:
+        shorter = runs.select("key", "count") if length == order else (
+            runs.groupBy(F.col("key").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("key")).agg(F.sum("count").alias("count")))
+        tables.append(shorter.withColumn("context", context("key", length))
+                      .join(new.select(context("run", length).alias("context")).distinct(), "context", "left_semi")
+                      .groupBy("context").agg(F.collect_list(F.col("count") * 256 + byte("key")).alias("next"))  # 256 at most
+                      .withColumn("length", F.lit(length)))
+    if tables:
+        followers = stored(reduce(DataFrame.unionAll, tables), "followers")
+        for length in lengths:
+            own = followers.where(F.col("length") == length).select("context", F.col("next").alias(f"next{length}"))
+            new = new.withColumn("context", context("run", length)).join(own, "context", "left").drop("context")
+    # contexts of one byte and of none: at most 65,536 rows
+    rows = runs.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("count").alias("count")).toArrow().to_pandas()
+    pairs = np.zeros((256, 256), np.int64)
+    pairs.ravel()[rows["key"].to_numpy()] = rows["count"]
+
+    def priced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 4096):
+                part = batch.iloc[at:at + 4096]
+                run, each = part["run"].to_numpy(), np.arange(len(part))
+                out, free, todo = np.zeros(len(part)), np.ones((len(part), 256), bool), np.ones(len(part), bool)
+                for length in range(order, -1, -1):
+                    if length > 1:
+                        found = part[f"next{length}"]
+                        sizes = [0 if x is None else len(x) for x in found]
+                        seen = np.zeros((len(part), 256), np.int64)
+                        if any(sizes):
+                            values = np.concatenate([x for x in found if x is not None])
+                            seen[np.repeat(each, sizes), values & 255] = values >> 8
+                    else:
+                        seen = pairs[run >> 8 & 255] if length else np.broadcast_to(pairs.sum(0), free.shape)
+                    left = np.where(free, seen, 0)
+                    total, kinds, own = left.sum(1), (left > 0).sum(1), left[each, run & 255]
+                    hit, miss = todo & (own > 0), todo & (own == 0) & (kinds > 0)  # nothing new to predict: the escape is certain
+                    out[hit] += np.log10((own[hit] - 0.5) / total[hit])
+                    out[miss] += np.log10(0.5 * kinds[miss] / total[miss])
+                    todo &= ~hit
+                    free &= seen == 0
+                out[todo] -= np.log10(np.maximum(1, free[todo].sum(1)))
+                yield pd.DataFrame({"run": run, "log10": out})
+
+    return new.mapInPandas(priced, "run long, log10 double")
 
 
 @dataclass
 class CorpusCounts:
-    """What the training texts hold: ``grams`` and ``words`` are tables of
-    (key, count); ``n_tokens`` and ``n_words`` count tokens, ends included."""
+    """What the training texts hold: ``runs`` and ``words`` are tables of
+    (key, count), and runs have the ``log10`` probability of their last byte;
+    ``n_tokens`` and ``n_words`` count tokens, ends included."""
 
-    grams: DataFrame
+    runs: DataFrame
     words: DataFrame
     order: int
     n_tokens: int
     n_words: int
 
 
-def count_corpus(docs: DataFrame, text: str = "text", order: int = 5, max_grams: int = 8_000_000) -> CorpusCounts:
+def count_corpus(docs: DataFrame, text: str = "text", order: int = 5) -> CorpusCounts:
     """Count runs of bytes and words in all texts, A to Z in lower case."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -266,42 +257,48 @@ def count_corpus(docs: DataFrame, text: str = "text", order: int = 5, max_grams:
                     .groupBy("is_word", "key").agg(F.sum("count").alias("count")), "corpus-counts")
     runs, words = (counts.where(F.col("is_word") == kind).drop("is_word") for kind in (False, True))
     size = words.agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("v")).first()
-    while order > 1 and runs.count() > max_grams:  # order 1 has 65,536 runs at most
-        runs = (runs.groupBy(F.col("key").bitwiseAND((1 << 8 * order) - 1).alias("key"))
-                .agg(F.sum("count").alias("count")))
-        order -= 1
+    after = Window.partitionBy(F.shiftright("key", 8))  # 256 rows at most
+    runs = stored(runs.withColumn("log10", F.log10((F.col("count") - 0.5) / F.sum("count").over(after)).cast("float")), "runs")
     return CorpusCounts(runs, words, order, int(size["n"] or 0), int(size["v"]))
 
 
 def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text: str = "text",
-                common: int = 1 << 19) -> DataFrame:
+                common: int = 1 << 19, held: int = 1 << 22) -> DataFrame:
     """One row per input row: the key, ``n_tokens`` (words and the end),
     ``n_known`` (tokens that the corpus has), ``base_score`` and ``score``.
 
     The unigram probability of a token with count c is (c + 0.1) / (N + 0.1 *
     (V + 1)). The words that make up at least 1 / ``common`` of the corpus, of
     which there can't be more than ``common``, go to every task; only other
-    words are looked up by a join. Null texts score as empty ones.
+    words are looked up by a join. So are runs of bytes that aren't among the
+    ``held`` most frequent ones. Null texts score as empty ones.
     """
     spark = docs.sparkSession
-    numbers = corpus.grams.sort("key").toArrow().to_pandas()  # at most max_grams rows; keys are below 2 ** 63
-    model = PpmModel(numbers["key"].to_numpy(np.int64).view(np.uint64), numbers["count"].to_numpy(np.int64), corpus.order)
+    # how many runs occur how often; very frequent ones count as one kind
+    kinds = (corpus.runs.groupBy(F.least("count", F.lit(1 << 16)).alias("count")).agg(F.count(F.lit(1)).alias("n"))
+             .toArrow().to_pandas().sort_values("count", ascending=False))
+    fitting = kinds["count"][kinds["n"].cumsum() <= held]
+    numbers = corpus.runs.where(F.col("count") >= int(fitting.min() if len(fitting) else 1 << 62)).toArrow().to_pandas()  # at most held rows
+    model = HeldRuns(numbers["key"].to_numpy(np.int64).view(np.uint64), numbers["log10"].to_numpy(np.float32), numbers["count"].to_numpy(np.int64))
     del numbers
     least = -(-corpus.n_tokens // common)
     heavy = corpus.words.where(F.col("count") >= max(1, least)).toArrow().to_pandas()
     shared = spark.sparkContext.broadcast((model, LongTable(heavy["key"].to_numpy(np.int64).view(np.uint64)),
                                            heavy["count"].to_numpy(np.int64)))
-    kind = docs.schema[key].dataType.simpleString()
+    kind, order = docs.schema[key].dataType.simpleString(), corpus.order
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, table, counts = shared.value
         logs, codes = np.log10(counts + 0.1), _WordCodes()
+        nothing = {"key": None, "n_tokens": 0, "n_known": 0, "logs": 0.0, "score": 0.0}
         row = TaskContext.get().partitionId() << 33
         for batch in small_batches(batches):
             texts = batch["text"].tolist()
-            total = np.zeros(len(texts))
-            for keys, owner in grams(texts, model.order):
-                total += np.bincount(owner, model.log10(keys), len(texts))
+            total, others = np.zeros(len(texts)), []
+            for keys, owner in grams(texts, order):
+                known, logs_here = model.log10(keys)
+                total += np.bincount(owner, logs_here, len(texts))
+                others.append(pd.DataFrame({"row": row + owner[~known], **nothing, "word": None, "run": keys[~known].view(np.int64)}))
             tokens = [_tokens(t, codes) for t in texts]
             sizes = np.array([len(t) for t in tokens])
             words, owner = np.concatenate(tokens), np.repeat(np.arange(len(texts)), sizes)
@@ -310,22 +307,28 @@ def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text
             yield pd.DataFrame({
                 "row": row + np.arange(len(texts)), "key": batch["key"].array, "n_tokens": sizes,
                 "n_known": np.bincount(owner, known, len(texts)).astype(np.int64),
-                "logs": np.bincount(owner[known], logs[at[known]], len(texts)), "score": total, "word": None})
-            yield pd.DataFrame({"row": row + owner[~known], "key": None, "n_tokens": 0, "n_known": 0, "logs": 0.0,
-                                "score": 0.0, "word": words[~known]})
+                "logs": np.bincount(owner[known], logs[at[known]], len(texts)), "score": total, "word": None, "run": None})
+            yield from others
+            yield pd.DataFrame({"row": row + owner[~known], **nothing, "word": words[~known], "run": None})
             row += len(texts)
             if len(codes) > _MEMO_LIMIT:
                 codes.clear()
 
     rows = stored(docs.select(F.col(key).alias("key"), utf8(text).alias("text")).mapInPandas(
-        scored, f"row long, key {kind}, n_tokens long, n_known long, logs double, score double, word long"), "scores")
+        scored, f"row long, key {kind}, n_tokens long, n_known long, logs double, score double, word long, run long"), "scores")
     rare = corpus.words.withColumnRenamed("key", "word").where(F.col("count") < max(1, least))
     looked_up = (rows.where(F.col("word").isNotNull()).select("row", "word").join(rare, "word", "left")
                  .groupBy("row").agg(F.count("count").alias("rare_known"),
                                      F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.1)).alias("rare_logs")))
+    asked = rows.where(F.col("run").isNotNull()).select("row", "run")
+    tried = stored(asked.select("run").distinct().join(corpus.runs.select(F.col("key").alias("run"), "log10"), "run", "left"), "asked-runs")
+    new = escaped(tried.where(F.col("log10").isNull()).select("run"), corpus.runs, order)
+    priced = (asked.join(tried.where(F.col("log10").isNotNull()).unionByName(new), "run")
+              .groupBy("row").agg(F.sum("log10").alias("rare_score")))
     scale = float(np.log10(corpus.n_tokens + 0.1 * (corpus.n_words + 1)))
-    return (rows.where(F.col("word").isNull()).join(looked_up, "row", "left")
+    return (rows.where(F.col("word").isNull() & F.col("run").isNull())
+            .join(looked_up, "row", "left").join(priced, "row", "left")
             .select(F.col("key").alias(key), "n_tokens",
                     (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
-                    "score"))
+                    (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score")))

@@ -135,14 +135,15 @@ def _plain_ppm(train, text, order):
     return total
 
 
-def test_ppm_equals_a_plain_version(spark, docs, empty):
+@pytest.mark.parametrize("held", [1 << 23, 6, 0])
+def test_ppm_equals_a_plain_version(spark, docs, empty, held):
     train = ["the cat sat on the mat", "a dog sat", "", None, "ÉÉ é", "the cat"]
     texts = ["The cat", "zzz", "", None, "é dog sat on", "the mat the mat"]
     table = lambda ts: spark.createDataFrame([(i, t) for i, t in enumerate(ts)], "doc_id long, text string")
     corpus = ppm.count_corpus(table(train), order=3)
     tokens = Counter(w for t in train for w in [*(t or "").encode().lower().split(), None])
     n, v = sum(tokens.values()), len(tokens)
-    for row in ppm.score_texts(table(texts), corpus, common=2).collect():
+    for row in ppm.score_texts(table(texts), corpus, common=2, held=held).collect():
         text = (texts[row.doc_id] or "").encode().lower()
         own = [*text.split(), None]
         assert row.n_tokens == len(own) and row.n_known == sum(tokens[w] > 0 for w in own)
