@@ -27,13 +27,14 @@ from orchard.llm.text import utf8
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs of white space from this length on overflow the fast encoder's stack.
-_LONG_BLANKS = re.compile(r"\s{5000}")
+_LONG_BLANKS = r"\s{5000}"
 
 
 @cache
 def _encoders(folder: str):
-    """A fast encoder and one for texts that it can't take; both hold the
-    same vocabulary and give the same ids."""
+    """A fast encoder, the vocabulary's own one, and a pattern for texts that
+    only the latter takes: very long blanks, and names of added tokens, which
+    have ids of their own. On other texts both give the same ids."""
     import tiktoken
     from tokenizers import Tokenizer
 
@@ -41,14 +42,14 @@ def _encoders(folder: str):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    full.encode_special_tokens = True  # their names in a text are ordinary text
-    return fast, full
+    names = [re.escape(token.content) for token in full.get_added_tokens_decoder().values()]
+    return fast, full, re.compile("|".join([_LONG_BLANKS, *names]))
 
 
 def token_ids(text: str, folder: str) -> np.ndarray:
     """The byte-level BPE ids of a text (32-bit unsigned)."""
-    fast, full = _encoders(folder)
-    if _LONG_BLANKS.search(text):
+    fast, full, not_fast = _encoders(folder)
+    if not_fast.search(text):
         return np.array(full.encode(text, add_special_tokens=False).ids, np.uint32)
     return fast.encode_to_numpy(text, disallowed_special=())
 

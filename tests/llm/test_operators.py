@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from orchard.llm import line_dedup, mixing, nbsvm, nearest, packing, ppm, rules, simhash, toxicity, warc
 
@@ -223,7 +224,7 @@ def test_packed_pieces_rebuild_every_text(docs, empty):
     for p in pieces:
         texts[p.doc_id].append((p.start, np.frombuffer(p.ids, "<u4")))
         windows[p.sequence_id].append((p.offset, p.length))
-    _, full = packing._encoders(folder)
+    full = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     for r in docs.select("doc_id", "text").distinct().collect():
         ids = np.concatenate([i for _, i in sorted(texts[r.doc_id], key=lambda x: x[0])])
         assert ids.tolist() == full.encode(r.text or "", add_special_tokens=False).ids + [0]
@@ -233,6 +234,17 @@ def test_packed_pieces_rebuild_every_text(docs, empty):
     assert packing.pack(empty, folder).count() == 0
 
 
+def test_names_of_added_tokens_get_their_own_ids():
+    folder = os.environ["TOKENIZER_DIR"]
+    full = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    names = [token.content for token in full.get_added_tokens_decoder().values()]
+    assert names
+    for name in names:
+        text = f"one {name} two{name}\n{name[:-1]}"
+        ids = packing.token_ids(text, folder).tolist()
+        assert ids == full.encode(text, add_special_tokens=False).ids and ids.count(full.token_to_id(name)) == 2
+
+
 def test_best_fit_takes_the_tightest_window():
     placed, opened = packing.best_fit([6, 5, 4, 3, 2], 10)
     assert opened == 2 and placed == [(0, 0), (1, 0), (0, 6), (1, 5), (1, 8)]
