@@ -82,11 +82,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"))
 
 
-def repeated_line_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The lines of every document that nearly repeat an earlier line of the
-    corpus: their number and their ascending places in the text."""
-    docs = _table(spark, base_dir, "documents")
-    cut = line_dedup.lines_to_cut(docs)
-    return (docs.select("doc_id").join(cut, F.col("doc_id") == F.col("doc"), "left")
-            .select("doc_id", F.coalesce(F.size("cut"), F.lit(0)).alias("n_removed"),
-                    F.coalesce("cut", F.array().cast("array<int>")).alias("removed_lines")))
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents' texts without the lines that nearly repeat an earlier
+    line of the corpus."""
+    return line_dedup.without_repeated_lines(_table(spark, base_dir, "documents").select("doc_id", "text"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from orchard.llm import line_dedup, mixing, nbsvm, nearest, packing, ppm, rules, simhash, toxicity, warc
+from orchard.llm import line_dedup, mixing, nbsvm, nearest, packing, ppm, queries, rules, simhash, toxicity, warc
 
 SCHEMA = "doc_id long, text string, source string, size long, kept boolean, doc long"
 
@@ -262,6 +262,13 @@ def test_later_similar_lines_go(docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_documents_come_without_their_repeated_lines(spark, tmp_out):
+    texts = ["a b c\nd e f", "g h\nc b a\ni", None, "d e f"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_out}/documents.parquet")
+    found = queries.documents_without_repeated_lines(spark, str(tmp_out))
+    assert {r.doc_id: r.text for r in found.collect()} == {0: "a b c\nd e f", 1: "g h\ni", 2: None, 3: ""}
+
+
 def test_lines_with_many_candidates_are_compared_with_all(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_AT_ONCE", 1)
     rng = random.Random(5)
