@@ -32,6 +32,8 @@ _MEMO_LIMIT = 400_000
 _BLOCK = 2_000_000
 #: Candidates of a line that are compared at once, nearest first.
 _AT_ONCE = 3
+#: Lines under one word that are compared in one piece; more are cut into blocks.
+_RUN = 20_000
 _ID = "doc long, line int"
 
 
@@ -199,6 +201,7 @@ def _pairs(rows: pd.DataFrame, similarity: Fraction, most: int | None) -> Iterat
     p, q = similarity.numerator, similarity.denominator
     starts = np.append(True, word[1:] != word[:-1])
     earlier = np.arange(len(rows)) - np.maximum.accumulate(np.where(starts, np.arange(len(rows)), 0))
+    side = rows["side"].to_numpy()
     if "asks" in rows:
         earlier[~rows["asks"].to_numpy()] = 0
     upto = np.cumsum(earlier)
@@ -209,7 +212,7 @@ def _pairs(rows: pd.DataFrame, similarity: Fraction, most: int | None) -> Iterat
         x = np.repeat(np.arange(at, end), counts)
         y = x - 1 - (np.arange(len(x)) - np.repeat(np.cumsum(counts) - counts, counts))
         at = end
-        near = q * np.minimum(n[x], n[y]) >= p * np.maximum(n[x], n[y])
+        near = (q * np.minimum(n[x], n[y]) >= p * np.maximum(n[x], n[y])) & (side[x] + side[y] == 0)
         x, y = x[near], y[near]
         need = least_overlap(n[x], n[y], similarity)
         apart = sum(np.bitwise_count((half[x] ^ half[y]).view(np.uint64)).astype(np.int32) for half in (low, high))
@@ -225,6 +228,22 @@ def _pairs(rows: pd.DataFrame, similarity: Fraction, most: int | None) -> Iterat
         yield pd.DataFrame({"doc": doc[x], "line": line[x], "doc2": doc[y], "line2": line[y], "more": more})
 
 
+def dealt_runs(firsts: DataFrame) -> DataFrame:
+    """The rows with a ``word`` of their own for each pair of blocks of a long
+    run, so that different tasks compare them. ``side`` tells the two blocks of
+    a pair apart (-1 and 1); it is 0 where a block meets itself."""
+    blocks = F.least(F.ceil(F.col("rows") / _RUN), F.lit((1 << 15) - 1)).cast("int")
+    long = (firsts.groupBy("word").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > _RUN)
+            .select("word", blocks.alias("blocks")))  # one row for _RUN rows at most
+    own, other = F.col("own"), F.col("other")
+    return (firsts.join(F.broadcast(long), "word", "left")
+            .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            .withColumn("own", F.pmod(F.xxhash64("doc", "line"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("word", F.shiftleft("word", 30) + F.least(own, other) * (1 << 15) + F.greatest(own, other))
+            .withColumn("side", F.signum(own - other).cast("byte")).drop("blocks", "own", "other"))
+
+
 def candidate_pairs(firsts: DataFrame, similarity: Fraction, most: int | None) -> DataFrame:
     """Pairs of a line and an earlier one that may match; ``more`` says that
     the line has further candidates."""
@@ -245,22 +264,34 @@ def candidate_pairs(firsts: DataFrame, similarity: Fraction, most: int | None) -
         if held:
             yield from _pairs(pd.concat(held), similarity, most)
 
-    return (firsts.repartition("word").sortWithinPartitions("word", "doc", "line").mapInPandas(compare, schema)
+    return (dealt_runs(firsts).repartition("word").sortWithinPartitions("word", "doc", "line").mapInPandas(compare, schema)
             .groupBy("doc", "line", "doc2", "line2").agg(F.max("more").alias("more")))
 
 
-def only_some(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The lines whose ids are in ``wanted`` and, by chance, a few others, so
-    that only those travel: a bitmap of fixed size tells them apart where they
-    are read."""
+def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines with ``marked``: true if their ids are in ``wanted`` and, by
+    chance, for a few others. A bitmap of fixed size tells them apart where
+    they are read."""
     place = lambda doc, line: F.pmod(F.xxhash64(doc, line), F.lit(_FILTER_BITS))
     part, bit = F.bitmap_bucket_number("place"), F.bitmap_bit_position("place")
     wanted = (wanted.select(place("doc", "line").alias("place"))
               .groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits")))
     byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     return (lines.withColumn("place", place("doc", "line"))
-            .join(F.broadcast(wanted), part == F.col("part"))
-            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*lines.columns))
+            .join(F.broadcast(wanted), part == F.col("part"), "left")
+            .select(*lines.columns, F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)).alias("marked")))
+
+
+def only_some(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines whose ids are in ``wanted`` and, by chance, a few others, so
+    that only those travel."""
+    return _marked(lines, wanted).where("marked").drop("marked")
+
+
+def without(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The lines whose ids aren't in ``unwanted``; most of them don't travel."""
+    rest = only_some(lines, unwanted).join(unwanted, ["doc", "line"], "left_anti").select(*lines.columns)
+    return _marked(lines, unwanted).where(~F.col("marked")).drop("marked").unionByName(rest)
 
 
 def matching(pairs: DataFrame, lines: DataFrame, similarity: Fraction) -> DataFrame:
@@ -290,9 +321,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     place = F.struct("doc", "line")
     copied = (lines.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1).select("content", "first"))
-    copies = lines.select("doc", "line", "content").join(copied, "content").where(place != F.col("first")).select("doc", "line")
+    copies = stored(lines.select("doc", "line", "content").join(copied, "content")
+                    .where(place != F.col("first")).select("doc", "line"), "copies")
+    # whatever matches a copy matches the first line of its kind too
+    kinds = without(lines, copies)
     frequencies, filled = word_frequencies(lines), shared_words(lines)
-    pairs = stored(candidate_pairs(first_words(lines, frequencies, filled, similarity), similarity, _AT_ONCE), "line-pairs")
+    pairs = stored(candidate_pairs(first_words(kinds, frequencies, filled, similarity), similarity, _AT_ONCE), "line-pairs")
     tried = stored(matching(pairs, lines, similarity)
                    .groupBy("doc", "line").agg(F.max("matches").alias("matches"), F.max("more").alias("more")), "line-matches")
     near = tried.where("matches").select("doc", "line")
@@ -301,7 +335,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         # only runs of the open lines' words are gone through again
         firsts = first_words(only_some(lines, open_lines), frequencies, filled, similarity)
         busy = filled & bits_of_words(firsts.join(open_lines, ["doc", "line"], "left_semi"))
-        asked = (first_words(lines, frequencies, busy, similarity)
+        asked = (first_words(kinds, frequencies, busy, similarity)
                  .join(open_lines.withColumn("asks", F.lit(True)), ["doc", "line"], "left")
                  .withColumn("asks", F.coalesce("asks", F.lit(False))))
         pairs = stored(candidate_pairs(asked, similarity, None), "line-pairs")

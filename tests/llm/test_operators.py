@@ -262,6 +262,17 @@ def test_later_similar_lines_go(docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_long_runs_of_lines_are_compared_in_blocks(spark, docs, empty, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_RUN", 5)
+    rows = spark.range(100).selectExpr("7L as word", "id as doc", "0 as line")
+    sizes = [r["count"] for r in line_dedup.dealt_runs(rows).groupBy("word").count().collect()]
+    assert len(sizes) == 20 * 21 // 2 and max(sizes) < 40
+    # templated lines made up for the test
+    texts = ["\n".join(f"order {i * k % 37} of the day was sent to shop {k} by road" for k in range(6)) for i in range(20)]
+    test_later_similar_lines_go(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                spark.createDataFrame([], "doc_id long, text string"))
+
+
 def test_documents_come_without_their_repeated_lines(spark, tmp_out):
     texts = ["a b c\nd e f", "g h\nc b a\ni", None, "d e f"]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_out}/documents.parquet")
