@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import (line_dedup, mixing, nbsvm, nearest, packing, ppm, rules, simhash, toxicity, warc)
+from orchard.llm import (jaccard, line_dedup, lloyd, mixing, nbsvm, nearest, packing, periodic, ppm, rules, simhash, toxicity,
+                         warc)
 from orchard.llm.text import id_remainder
 
 
@@ -86,3 +87,30 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
     """All documents' texts without the lines that nearly repeat an earlier
     line of the corpus."""
     return line_dedup.without_repeated_lines(_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of texts whose three-word shingles agree to nine
+    tenths."""
+    return jaccard.similar_groups(_table(spark, base_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings with 64 components."""
+    return lloyd.cluster_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def periodic_summary(docs: DataFrame) -> DataFrame:
+    """For every document, how many periodic runs it has, the one with most
+    periods (then the first one), and checksums of all runs and of the text
+    without its repeats."""
+    turns = lambda a, b: a["length"] * b["period"] - b["length"] * a["period"]
+    order = lambda a, b: (F.when(turns(a, b) != 0, -F.signum(turns(a, b))).when(a["start"] != b["start"], F.signum(a["start"] - b["start"]))
+                          .otherwise(F.signum(a["period"] - b["period"])).cast("int"))
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    top = F.get(F.array_sort("runs", order), 0)
+    return (periodic.periodic_runs(docs).withColumn("top", top)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+                    F.expr("top.length * 1000 div top.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
