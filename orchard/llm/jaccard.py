@@ -5,7 +5,8 @@ their union. The smaller part of a set that can't be missing from such an
 intersection is its prefix: under any fixed order of all shingles, two linked
 sets share a shingle among the first ones of each. A pair is compared only if
 this holds under three orders at once: rarest first, by rising hash and by
-falling hash.
+falling hash. Before that, each set's shingles are dealt to 512 bits that hold
+their parity: two sets differ in at least as many shingles as bits.
 
 The first order does most of the work. A shingle that no other text has comes
 first in it, so a text with a prefix of such shingles links with nothing. A
@@ -27,6 +28,7 @@ from orchard.session import stored
 
 #: Texts that a group's members are first compared with.
 _LEADERS = 3
+_WORDS = 8  # of 64 parity bits
 
 
 def shingles(text: bytes, size: int) -> np.ndarray:
@@ -40,19 +42,22 @@ def shingles(text: bytes, size: int) -> np.ndarray:
 
 
 def _sets(text: str, size: int, below: int) -> Column:
-    """``n_shingles``, ``node`` (a hash of the whole set) and ``tokens``: the
-    shingles whose hash has no bit set at or above ``below``."""
+    """``n_shingles``, ``node`` (a hash of the whole set), ``tokens`` (the
+    shingles whose hash has no bit set at or above ``below``) and their
+    ``parity`` bits."""
 
-    @F.pandas_udf("n_shingles long, node long, tokens array<long>")
+    @F.pandas_udf("n_shingles long, node long, tokens array<long>, parity array<long>")
     def hashed(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for each in texts:
             found = shingles(each, size)
             some = found if below == 64 else found[:np.searchsorted(found, np.uint64(1 << below))].copy()
-            rows.append((len(found), xxhash.xxh3_64_intdigest(found.tobytes()), some.view(np.int64)))
-        n, nodes, tokens = zip(*rows) if rows else ((), (), ())
+            odd = np.bincount((some % np.uint64(64 * _WORDS)).astype(np.int64), minlength=64 * _WORDS) & 1
+            rows.append((len(found), xxhash.xxh3_64_intdigest(found.tobytes()), some.view(np.int64),
+                         np.packbits(odd.astype(np.uint8)).view(np.int64)))
+        n, nodes, tokens, parity = zip(*rows) if rows else ((), (), (), ())
         return pd.DataFrame({"n_shingles": np.array(n, np.int64), "node": np.array(nodes, np.uint64).view(np.int64),
-                             "tokens": pd.Series(tokens, dtype=object)})
+                             "tokens": pd.Series(tokens, dtype=object), "parity": pd.Series(parity, dtype=object)})
 
     return hashed(utf8(text))
 
@@ -77,7 +82,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def set_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (src, dst) that connect whatever is linked among different sets
-    ``(node, tokens)``.
+    ``(node, tokens, parity)``.
 
     In a group of sets with a common prefix shingle, each is first compared
     with a few members only. Then pairs are formed between sets that are still
@@ -92,25 +97,27 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
     # shingles of one text come first, so the shared ones get what is left
     rare = F.slice("shared", 1, F.greatest(F.size("shared") - _needed(n, percent) + 1, F.lit(0)))
     ranked = stored(sets.join(shared, "node")
-                    .select("node", "tokens", F.slice("tokens", 1, length).alias("low"),
+                    .select("node", "tokens", "parity", F.slice("tokens", 1, length).alias("low"),
                             F.slice("tokens", n - length + 1, length).alias("high"),
-                            F.transform(rare, lambda s: s["token"]).alias("rare"))
+                            (n - F.size("shared")).alias("own"), F.transform(rare, lambda s: s["token"]).alias("rare"))
                     .where(F.size("rare") > 0), "shingle-sets")
-    rows = ranked.select("node", F.size("tokens").alias("n"), F.explode("rare").alias("token"))
-
-    leaders = rows.groupBy("token").agg(*(F.min_by("node", F.xxhash64("node", F.lit(i))).alias(f"first{i}") for i in range(_LEADERS)))
-    pairs = (rows.join(leaders, "token")
-             .select("node", F.explode(F.array(*(f"first{i}" for i in range(_LEADERS)))).alias("first"))
-             .where("node <> first").select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct())
+    rows = ranked.select("node", F.size("tokens").alias("n"), "own", "parity", F.explode("rare").alias("token"))
+    # the one with the fewest shingles of its own, likely the source of the others, and random ones
+    picks = [F.struct("own", "node"), *(F.struct(F.xxhash64("node", F.lit(i))) for i in range(1, _LEADERS))]
+    leaders = rows.groupBy("token").agg(F.array(*(F.min_by("node", pick) for pick in picks)).alias("first"))
+    pairs = (rows.join(leaders, "token").select("node", F.explode("first").alias("first")).where("node <> first")
+             .select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct())
     links = stored(_verified(pairs, ranked, percent), "set-links")
 
     placed = (rows.join(smallest_reachable(links), "node", "left")
-              .select("node", "n", "token", F.coalesce("root", "node").alias("group")))
+              .select("node", "n", "parity", "token", F.coalesce("root", "node").alias("group")))
     apart = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
     placed = stored(placed.join(apart, "token", "left_semi"), "sets-apart")
-    one, two = (placed.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "group"))) for side in "ab")
+    one, two = (placed.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "parity", "group"))) for side in "ab")
+    odd = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(_WORDS))
     near = ((F.col("group_a") != F.col("group_b")) & (F.col("node_a") < F.col("node_b"))
-            & (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent))
+            & (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
+            & (odd * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
     rest = (one.join(two, "token").where(near)
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     return links.unionByName(_verified(rest, ranked, percent))
@@ -126,7 +133,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
     table gives an empty result.
     """
     named = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    every = stored(named.select("id", _sets("text", shingle, 62).alias("s")).select("id", "s.*"), "shingles")
+    every = stored(named.select("id", _sets("text", shingle, 62).alias("s")).select("id", "s.n_shingles", "s.node", "s.tokens"), "shingles")
     some = every.where("n_shingles > 0")
     own = (some.select("node", F.explode("tokens").alias("token")).groupBy("token")
            .agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
@@ -135,9 +142,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
     nodes = stored(some.groupBy("node", "n_shingles").agg(F.min("id").alias("id")).join(own, "node", "left")
                    .select("node", "id", (F.coalesce("own", F.lit(0)) < n - _needed(n, percent) + 1).alias("open")), "shingle-nodes")
 
-    asked = nodes.where("open").select(F.col("id").alias("asked")).distinct()
+    # written on its own, so that Spark knows its size when it picks a join
+    asked = stored(nodes.where("open").select(F.col("id").alias("asked")).distinct(), "open-keys")
     sets = (named.join(asked, F.col("id").eqNullSafe(F.col("asked")), "left_semi")
-            .select(_sets("text", shingle, 64).alias("s")).select("s.node", "s.tokens")
+            .select(_sets("text", shingle, 64).alias("s")).select("s.node", "s.tokens", "s.parity")
             .where(F.size("tokens") > 0).dropDuplicates(["node"]))
     groups = smallest_reachable(set_links(stored(sets, "open-sets"), percent))
     placed = nodes.join(groups, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
