@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.session import stored
+
 
 def count_by_key(df: DataFrame, key: str, name: str = "n") -> DataFrame:
     """Rows per key, null being a key of its own (partial aggregation runs
@@ -63,3 +65,19 @@ def top_entries(key: str, count: str, k: int) -> Column:
         F.col(key).alias("id"), F.col(count).alias("count"))))
     return F.slice(F.transform(ordered, lambda s: F.struct(
         s["id"].alias("id"), s["count"].alias("count"))), 1, k)
+
+
+def with_positions(frame: DataFrame, *order: str) -> DataFrame:
+    """Add ``position``: 1, 2, ... without gaps in the given order.
+
+    Rows are sorted within ranges, one for each task, and numbered from where
+    the range before ends, so no task holds all rows. Only the ranges' row
+    counts meet in one place.
+    """
+    rows = stored(frame.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .withColumn("_at", F.monotonically_increasing_id()), "sorted")
+    part, within = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    return (rows.withColumn("_part", part).join(F.broadcast(before), "_part")
+            .select((F.col("_before") + within + 1).alias("position"), *frame.columns))

@@ -3,6 +3,8 @@ latest delivery and counting its deliveries."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,17 +18,32 @@ REVIEW_TABLE_SCHEMA = T.StructType(
     list(tables.REVIEW_SCHEMA.fields) + [T.StructField("n_deliveries", T.LongType())])
 
 
+DELIVERY_SCHEMA = T.StructType([T.StructField("review_id", T.StringType()),
+                                T.StructField("loaded_at", T.TimestampType()),
+                                T.StructField("n_copies", T.LongType())])
+
+
 def review_table_state(spark: SparkSession, root: str) -> VersionedState:
-    return VersionedState(spark, root, {"reviews": REVIEW_TABLE_SCHEMA})
+    return VersionedState(spark, root, {"reviews": REVIEW_TABLE_SCHEMA, "deliveries": DELIVERY_SCHEMA})
 
 
 def upsert_load(state: VersionedState, load: DataFrame, load_id: str) -> bool:
     """Merge one load into the review table unless a load with this id was
-    applied before. Returns whether anything was written."""
+    applied before. Returns whether anything was written.
+
+    Deliveries are known by review and landing time, so a load that overlaps
+    earlier ones counts nothing twice. A load must hold all copies that landed
+    at the same time.
+    """
     if state.applied(load_id):
         return False
-    merged = merge_deliveries(state.table("reviews"), load.select(*tables.REVIEW_SCHEMA.fieldNames()))
-    state.commit(load_id, {"reviews": merged})
+    load = load.select(*tables.REVIEW_SCHEMA.fieldNames())
+    deliveries = (load.groupBy("review_id", "loaded_at").agg(F.count(F.lit(1)).alias("n_copies"))
+                  .unionByName(state.table("deliveries"))
+                  .groupBy("review_id", "loaded_at").agg(F.max("n_copies").alias("n_copies")))
+    counts = deliveries.groupBy("review_id").agg(F.sum("n_copies").alias("n_deliveries"))
+    merged = merge_deliveries(state.table("reviews"), load).drop("n_deliveries").join(counts, "review_id")
+    state.commit(load_id, {"reviews": merged, "deliveries": deliveries})
     return True
 
 
@@ -39,21 +56,23 @@ def load_cuts(feed: DataFrame, n_loads: int) -> list:
     return secs.approxQuantile("t", [i / n_loads for i in range(1, n_loads)], 0.001)
 
 
+def landing_loads(feed: DataFrame, n_loads: int) -> list[tuple[str, DataFrame]]:
+    """The feed in ``n_loads`` named loads by landing time."""
+    bounds = [None, *map(int, load_cuts(feed, n_loads)), None]
+    t, loads = F.unix_micros("loaded_at"), []
+    for low, high in zip(bounds, bounds[1:]):
+        inside = F.lit(True) if low is None else t > low
+        loads.append((f"landed-{low}-{high}-{uuid.uuid4().hex[:8]}", feed.where(inside if high is None else inside & (t <= high))))
+    return loads
+
+
 def review_feed_upsert(spark: SparkSession, base_dir: str, n_loads: int = 3,
                        table_root: str | None = None) -> DataFrame:
     """Deliver the feed in ``n_loads`` landing-time loads and merge each into a
-    persistent review table; returns the final table. Re-running any load is
-    a no-op, and any load order gives the same table."""
-    feed = tables.reviews(spark, base_dir)
+    persistent review table; returns the final table. Running it again on a
+    kept table adds only what has landed since, and any load order gives the
+    same table."""
     state = review_table_state(spark, table_root or scratch_path(spark, "review-table"))
-    bounds = [None] + load_cuts(feed, n_loads) + [None]
-    t = F.unix_micros("loaded_at")
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t > F.lit(int(lo)))
-        if hi is not None:
-            cond = cond & (t <= F.lit(int(hi)))
-        upsert_load(state, feed.where(cond), f"load-{i}-{lo}-{hi}")
+    for name, load in landing_loads(tables.reviews(spark, base_dir), n_loads):
+        upsert_load(state, load, name)
     return state.table("reviews")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.columns import render_itemset
+from orchard.sources.tables import CSV_FORMAT
 
 
 def write_json_record(record: DataFrame, path: str) -> None:
@@ -33,7 +34,7 @@ def write_pairs_csv(pairs: DataFrame, path: str) -> None:
     with null written as ``None``."""
     (pairs.select(F.col("basket_id").alias("DATE-CUSTOMER_ID"),
                   F.col("item").alias("PRODUCT_ID"))
-     .write.mode("overwrite").option("header", True).option("nullValue", "None")
+     .write.mode("overwrite").option("header", True).option("nullValue", "None").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
@@ -42,9 +43,7 @@ def read_pairs_export(spark, path: str) -> DataFrame:
     """Read an export written by :func:`write_pairs_csv` back as
     ``basket_id string, item bigint``."""
     return (spark.read.schema("`DATE-CUSTOMER_ID` string, PRODUCT_ID bigint")
-            .option("header", True).option("nullValue", "None")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
+            .csv(path, header=True, nullValue="None", **CSV_FORMAT)
             .select(F.col("`DATE-CUSTOMER_ID`").alias("basket_id"),
                     F.col("PRODUCT_ID").alias("item")))
 

@@ -6,7 +6,10 @@ Catalyst can prune columns and push filters into the Parquet reader.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REVIEW_SCHEMA = T.StructType([
@@ -91,24 +94,43 @@ def grocery(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- text formats -----------------------------------------------------------
 
+#: Quoted values may hold commas, line breaks and doubled quotes, so a file is
+#: read by one task; large deliveries should come as many files.
+CSV_FORMAT = {"quote": '"', "escape": '"', "multiLine": True,
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A missing key reads as null; a line that isn't a JSON object fails the
+    job."""
+    line = F.when(F.col("value").rlike(r"^\s*\{"), F.col("value")).otherwise(
+        F.raise_error(F.concat(F.lit("Not a JSON object: "), F.substring("value", 1, 100))))
+    return spark.read.text(path).select(F.from_json(line, schema, {"mode": "FAILFAST"}).alias("row")).select("row.*")
+
+
 def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
-    """JSON Lines reviews. A malformed line fails the job; a missing key reads
-    as null."""
-    return spark.read.schema(REVIEW_SCHEMA).json(path, mode="FAILFAST")
+    """JSON Lines reviews."""
+    return _json_lines(spark, path, REVIEW_SCHEMA)
 
 
 def read_businesses_json(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines business directory, including the nested attribute map."""
-    return spark.read.schema(BUSINESS_SCHEMA).json(path, mode="FAILFAST")
+    return _json_lines(spark, path, BUSINESS_SCHEMA)
 
 
 def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headed two-column CSV of (user_id, business_id) text values.
 
-    Quotes are honoured; stray header copies further down stay in the data and
-    are removed by :func:`orchard.operators.baskets.clean_visit_pairs`.
+    Stray header copies further down stay in the data and are removed by
+    :func:`orchard.operators.baskets.clean_visit_pairs`.
     """
-    return spark.read.schema(VISIT_SCHEMA).csv(path, header=True)
+    return spark.read.schema(VISIT_SCHEMA).csv(path, header=True, **CSV_FORMAT)
+
+
+def read_grocery_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files of grocery lines, columns taken by position and all as text.
+    The header lines stay in the data, also the first one of a file."""
+    return spark.read.schema(GROCERY_SCHEMA).csv(path, header=False, **CSV_FORMAT)
 
 
 def read_transactions_csv(spark: SparkSession, path: str,
@@ -116,8 +138,10 @@ def read_transactions_csv(spark: SparkSession, path: str,
                           names: tuple[str, str, str] = (
                               "transaction_dt", "customer_id", "product_id"),
                           ) -> DataFrame:
-    """A wide headed CSV of grocery lines; picks date, customer and product
-    by column position, all as text."""
-    raw = spark.read.csv(path, header=True, inferSchema=False)
+    """A wide CSV of grocery lines in any number of columns; picks date,
+    customer and product by column position, all as text, and drops every copy
+    of the header."""
+    raw = spark.read.csv(path, header=True, inferSchema=False, **CSV_FORMAT)
     cols = raw.columns
-    return raw.select(*[raw[cols[p]].alias(n) for p, n in zip(positions, names)])
+    headed = reduce(lambda a, b: a & b, [raw[c].eqNullSafe(F.lit(c)) for c in cols])
+    return raw.where(~headed).select(*[raw[cols[p]].alias(n) for p, n in zip(positions, names)])
