@@ -60,6 +60,15 @@ def purchase_pairs(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                     numeric_id("product_id").alias("item"), *keep))
 
 
+def dated_purchases(lines: DataFrame) -> DataFrame:
+    """Distinct ``(customer, day, item)`` of the lines with a readable day and a
+    valid product."""
+    return (drop_header_rows(lines, GROCERY_HEADER)
+            .select(F.col("customer_id").alias("customer"), parse_us_date("transaction_dt").alias("day"),
+                    numeric_id("product_id").alias("item"))
+            .where("day is not null and item is not null").distinct())
+
+
 def valid_pairs(lines: DataFrame, threshold: int = 0,
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Pairs with a valid item, limited to baskets with more than

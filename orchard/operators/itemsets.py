@@ -322,6 +322,27 @@ def closed(freq: DataFrame) -> DataFrame:
     return freq.join(same, ["itemset", "support"], "left_anti").select("itemset", "k", "support")
 
 
+def join_candidates(frequent: DataFrame) -> DataFrame:
+    """``(itemset, k)`` for every set of two or more items whose subsets one
+    item smaller are all in ``frequent`` ``(itemset, k)``.
+
+    Two sorted sets that agree in all but the last item make a candidate one
+    item larger; it stays if its other subsets are found too.
+    """
+    last = F.element_at("itemset", -1)
+    parts = frequent.select("k", F.slice("itemset", 1, F.col("k") - 1).alias("head"), last.alias("last"))
+    joined = (parts.join(parts.withColumnRenamed("last", "next"), ["k", "head"]).where("last < next")
+              .select(F.concat("head", F.array("last", "next")).alias("itemset"), (F.col("k") + 1).alias("k")))
+    # the subsets without one of the last two items are where the set came from
+    others = F.transform(F.sequence(F.lit(1), F.col("k") - 2), lambda i: F.concat(
+        F.slice("itemset", 1, i - 1), F.slice("itemset", i + 1, F.col("k"))))
+    larger = joined.where("k > 2").select("itemset", "k", F.explode(others).alias("part"))
+    known = frequent.select(F.col("itemset").alias("part"))
+    complete = (larger.join(known, "part", "left_semi").groupBy("itemset", "k").agg(F.count(F.lit(1)).alias("n"))
+                .where("n = k - 2").select("itemset", "k"))
+    return joined.where("k = 2").unionByName(complete)
+
+
 def triples_from_pairs(pairs: DataFrame, triples: DataFrame) -> DataFrame:
     """Size-3 candidates whose three sub-pairs are all in ``pairs``, flagged
     by membership in ``triples``. Joins run over frequent pairs only."""

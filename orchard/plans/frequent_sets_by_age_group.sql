@@ -13,7 +13,7 @@ kept AS (
 ages AS (SELECT basket_id, coalesce(nullif(min(regexp_replace(age_group, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), ''), 'unknown') AS age_group
          FROM pairs WHERE item IS NOT NULL GROUP BY basket_id),
 ge AS (SELECT a.age_group, k.basket_id, k.item FROM kept k JOIN ages a USING (basket_id)),
-th AS (SELECT age_group, CAST(ceil(count(DISTINCT basket_id) * 0.51) AS BIGINT) AS s
+th AS (SELECT age_group, CAST(ceil(count(DISTINCT basket_id) * 0.1) AS BIGINT) AS s
        FROM ge GROUP BY age_group),
 e AS (SELECT DISTINCT age_group, basket_id, item FROM ge),
 grown AS (

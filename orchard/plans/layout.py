@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orchard.functions.columns import crc32_bucket
 from orchard.operators.feed import current_reviews
 from orchard.operators.ranking import count_by_key, top_k
+from orchard.session import scratch_path
 from orchard.sources import sinks, tables
 
 DEFAULT_BUCKETS = 10
@@ -44,7 +45,8 @@ def business_partition_report(spark: SparkSession, base_dir: str, n: int = DEFAU
     """Businesses per partition of the per-business review counts, under the
     layout Spark picks by itself ('default') and under ``n`` CRC-32 buckets
     ('customized', placed with ``repartitionById`` so the bucket is the
-    physical partition)."""
+    physical partition). The report, with the ``k`` most-reviewed businesses of
+    each layout, is also written as JSON, to ``out_dir`` or a fresh folder."""
     if n < 1:
         raise ValueError("n must be >= 1")
     counts = _business_counts(spark, base_dir)
@@ -62,21 +64,20 @@ def business_partition_report(spark: SparkSession, base_dir: str, n: int = DEFAU
                       .select(F.lit(name).alias("layout"), "partition_id",
                               F.lit(n_parts).alias("n_partition"), "n_items"))
     report = frames[0].unionByName(frames[1])
-    if out_dir:
-        tops = []
-        for name, (df, _) in layouts.items():
-            tops.append(top_k(df, "n_review", "business_id", k)
-                        .select(F.lit(name).alias("layout"), "rank", "business_id", "n_review"))
-        summary = (report.groupBy("layout", "n_partition")
-                   .agg(F.sort_array(F.collect_list(F.struct("partition_id", "n_items")))
-                        .alias("parts"))
-                   .select("layout", "n_partition",
-                           F.transform("parts", lambda p: p["n_items"]).alias("n_items")))
-        top_lists = (tops[0].unionByName(tops[1]).groupBy("layout")
-                     .agg(F.transform(F.sort_array(F.collect_list(
-                         F.struct("rank", "business_id", "n_review"))),
-                         lambda s: F.struct(s["business_id"].alias("id"),
-                                            s["n_review"].alias("count"))).alias("top_businesses")))
-        sinks.write_json_record(summary.join(top_lists, "layout"),
-                                f"{out_dir}/business_partition_report")
+    tops = []
+    for name, (df, _) in layouts.items():
+        tops.append(top_k(df, "n_review", "business_id", k)
+                    .select(F.lit(name).alias("layout"), "rank", "business_id", "n_review"))
+    summary = (report.groupBy("layout", "n_partition")
+               .agg(F.sort_array(F.collect_list(F.struct("partition_id", "n_items")))
+                    .alias("parts"))
+               .select("layout", "n_partition",
+                       F.transform("parts", lambda p: p["n_items"]).alias("n_items")))
+    top_lists = (tops[0].unionByName(tops[1]).groupBy("layout")
+                 .agg(F.transform(F.sort_array(F.collect_list(
+                     F.struct("rank", "business_id", "n_review"))),
+                     lambda s: F.struct(s["business_id"].alias("id"),
+                                        s["n_review"].alias("count"))).alias("top_businesses")))
+    sinks.write_json_record(summary.join(top_lists, "layout"),
+                            f"{out_dir or scratch_path(spark, 'report')}/business_partition_report")
     return report

@@ -16,13 +16,23 @@ from pyspark.sql import functions as F
 from orchard.functions.columns import crc32_bucket, scaled_support
 from orchard.operators import baskets as B
 from orchard.operators import itemsets as I
+from orchard.operators.ranking import with_positions
+from orchard.operators.sequences import frequent_sequences
 from orchard.session import scratch_path
 from orchard.sources import sinks, tables
 
 VISIT_SHARE = 0.02
 GROCERY_SHARE = 0.01
 GROCERY_THRESHOLD = 4
-SON_MAX_CHUNKS = 8
+#: The two-pass method mines this many chunks of baskets by default. In a chunk
+#: with a threshold of 1, every subset of every basket is a candidate (2**n for
+#: n items), so its jobs ask for a support of at least SON_LEAST_SUPPORT.
+SON_CHUNKS = 2
+SON_LEAST_SUPPORT = 6
+#: Most products of a basket whose subsets may all be listed.
+SUBSETS_OF = 20
+#: A sequence is frequent if this share of the customers follow it.
+SEQUENCE_SHARE = 0.05
 
 
 def share_support(n_baskets: int, share: float, floor: int = 2) -> int:
@@ -30,12 +40,12 @@ def share_support(n_baskets: int, share: float, floor: int = 2) -> int:
     return max(floor, math.ceil(Fraction(str(share)) * n_baskets))
 
 
-def _resolve_support(edges: DataFrame, support: int | None, share: float) -> int:
+def _resolve_support(edges: DataFrame, support: int | None, share: float, floor: int = 2) -> int:
     if support is not None:
         if support < 1:
             raise ValueError("support must be >= 1")
         return support
-    return share_support(B.basket_count(edges), share)
+    return share_support(B.basket_count(edges), share, floor)
 
 
 # --- visits -----------------------------------------------------------------
@@ -59,63 +69,75 @@ def _visit_itemsets(spark, base_dir, case, support, share, out_dir, report_name,
     edges = _visit_edges(spark, base_dir, case)
     s = _resolve_support(edges, support, share)
     frequent = I.frequent_itemsets(edges, s)
-    if out_dir:
-        cands = son_candidate_sets(edges, s, chunks)
-        sinks.write_itemset_report(cands, frequent, f"{out_dir}/{report_name}", quote=True)
+    _write_report(spark, edges, s, chunks, frequent, out_dir, report_name, quote=True)
     return frequent
 
 
-def default_chunks(support: int) -> int:
-    """A chunk count that keeps each chunk's scaled threshold near 3 or more.
+def _write_report(spark, edges, support, chunks, frequent, out_dir, name, quote) -> None:
+    """The two-section report, by default in a fresh folder. With one chunk the
+    candidates are the frequent sets themselves."""
+    candidates = frequent if chunks == 1 else son_candidate_sets(edges, support, chunks)
+    sinks.write_itemset_report(candidates, frequent, f"{out_dir or scratch_path(spark, 'report')}/{name}", quote)
 
-    A chunk threshold of 1 makes every subset of every basket in the chunk a
-    candidate (2^n for an n-item basket), so chunks are only added while the
-    support leaves room for them."""
-    return max(1, min(SON_MAX_CHUNKS, support // 3))
 
-
-def son_candidate_sets(edges: DataFrame, support: int, chunks: int | None) -> DataFrame:
+def son_candidate_sets(edges: DataFrame, support: int, chunks: int) -> DataFrame:
     """SON candidates with chunks assigned by CRC-32 of the basket key."""
-    n = chunks or default_chunks(support)
-    return I.son_candidates(edges, support, crc32_bucket("basket_id", n))
+    return I.son_candidates(edges, support, crc32_bucket("basket_id", chunks))
 
 
 def frequent_business_sets(spark: SparkSession, base_dir: str, support: int | None = None,
                            share: float = VISIT_SHARE, out_dir: str | None = None,
-                           chunks: int | None = None) -> DataFrame:
+                           chunks: int = 1) -> DataFrame:
     """Sets of venues that at least ``support`` visitors all visited, every
-    size; with ``out_dir`` also the two-section text report."""
+    size. The two-section text report goes to ``out_dir`` or a fresh folder;
+    its candidates come from ``chunks`` chunks of the baskets."""
     return _visit_itemsets(spark, base_dir, 1, support, share, out_dir,
                            "frequent_business_sets", chunks)
 
 
 def frequent_user_sets(spark: SparkSession, base_dir: str, support: int | None = None,
                        share: float = VISIT_SHARE, out_dir: str | None = None,
-                       chunks: int | None = None) -> DataFrame:
+                       chunks: int = 1) -> DataFrame:
     """Sets of visitors sharing at least ``support`` venues, every size."""
     return _visit_itemsets(spark, base_dir, 2, support, share, out_dir,
                            "frequent_user_sets", chunks)
 
 
+def _son_edges(spark, base_dir, support, share):
+    edges = _visit_edges(spark, base_dir, 1)
+    return edges, _resolve_support(edges, support, share, SON_LEAST_SUPPORT)
+
+
 def son_candidates(spark: SparkSession, base_dir: str, support: int | None = None,
-                   share: float = VISIT_SHARE, chunks: int | None = None) -> DataFrame:
+                   share: float = VISIT_SHARE, chunks: int = SON_CHUNKS) -> DataFrame:
     """Itemsets of user baskets frequent within at least one CRC-32 chunk
     under the chunk's scaled threshold."""
-    edges = _visit_edges(spark, base_dir, 1)
-    s = _resolve_support(edges, support, share)
+    edges, s = _son_edges(spark, base_dir, support, share)
     return son_candidate_sets(edges, s, chunks)
 
 
 def son_frequent_itemsets(spark: SparkSession, base_dir: str, support: int | None = None,
-                          share: float = VISIT_SHARE, chunks: int | None = None) -> DataFrame:
+                          share: float = VISIT_SHARE, chunks: int = SON_CHUNKS) -> DataFrame:
     """Frequent venue sets by the two-pass method (candidates per chunk, then
-    one exact count over all baskets); equals frequent_business_sets."""
-    edges = _visit_edges(spark, base_dir, 1)
-    s = _resolve_support(edges, support, share)
-    _, frequent = I.son(edges, s, crc32_bucket("basket_id", chunks or default_chunks(s)))
+    one exact count over all baskets); equals frequent_business_sets at the
+    same support."""
+    edges, s = _son_edges(spark, base_dir, support, share)
+    _, frequent = I.son(edges, s, crc32_bucket("basket_id", chunks))
     return frequent
 
 
+def son_candidate_audit(spark: SparkSession, base_dir: str, support: int | None = None,
+                        share: float = VISIT_SHARE, chunks: int = SON_CHUNKS) -> DataFrame:
+    """All candidates of the two-pass method, smaller sets first and then item
+    by item, with the number of baskets that hold them and whether they proved
+    frequent."""
+    edges, s = _son_edges(spark, base_dir, support, share)
+    candidates = I._checkpoint(son_candidate_sets(edges, s, chunks))
+    counted = I.count_contained(edges, candidates)
+    audit = counted.select("itemset", "k", F.col("support").alias("n_baskets"), (F.col("support") >= s).alias("is_frequent"))
+    return with_positions(audit, "k", "itemset")
+
+
 def prune_infrequent_items(spark: SparkSession, base_dir: str, support: int | None = None,
                            share: float = VISIT_SHARE) -> DataFrame:
     """User baskets keeping only venues held by at least ``support`` baskets."""
@@ -222,10 +244,10 @@ def _kept_edges(spark, base_dir, threshold):
 def frequent_product_sets(spark: SparkSession, base_dir: str,
                           threshold: int = GROCERY_THRESHOLD, support: int | None = None,
                           share: float = GROCERY_SHARE, out_dir: str | None = None,
-                          chunks: int | None = None) -> DataFrame:
+                          chunks: int = 1) -> DataFrame:
     """Frequent product sets among daily baskets with more than ``threshold``
     valid lines. The pairs are exported first and mining reads the export
-    back; with ``out_dir`` the two-section report is written too."""
+    back; the two-section report goes to ``out_dir`` or a fresh folder."""
     pairs = daily_purchase_pairs(spark, base_dir, out_dir).where(F.col("item").isNotNull())
     sizes = pairs.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n_lines"))
     keep = sizes.where(F.col("n_lines") > threshold).select("basket_id")
@@ -233,10 +255,7 @@ def frequent_product_sets(spark: SparkSession, base_dir: str,
                           .select("basket_id", "item").distinct())
     s = _resolve_support(edges, support, share)
     frequent = I.frequent_itemsets(edges, s)
-    if out_dir:
-        cands = son_candidate_sets(edges, s, chunks)
-        sinks.write_itemset_report(cands, frequent, f"{out_dir}/frequent_product_sets",
-                                   quote=False)
+    _write_report(spark, edges, s, chunks, frequent, out_dir, "frequent_product_sets", quote=False)
     return frequent
 
 
@@ -259,6 +278,31 @@ def candidate_triples(spark: SparkSession, base_dir: str, threshold: int = GROCE
     return I.triples_from_pairs(levels.where("k = 2"), levels.where("k = 3"))
 
 
+def frequent_set_candidates(spark: SparkSession, base_dir: str, threshold: int = GROCERY_THRESHOLD,
+                            support: int | None = None, share: float = GROCERY_SHARE) -> DataFrame:
+    """Product sets of two or more whose smaller parts are all frequent, with
+    the kept baskets that hold them and whether they are frequent too."""
+    edges = _kept_edges(spark, base_dir, threshold)
+    frequent = I.frequent_itemsets(edges, _resolve_support(edges, support, share))
+    candidates = I._checkpoint(I.join_candidates(frequent))
+    known = frequent.select("itemset", "support", F.lit(True).alias("is_frequent"))
+    rest = candidates.join(known, "itemset", "left_anti")
+    counts = known.unionByName(I.support_of_patterns(edges, rest).select("itemset", "support", F.lit(False).alias("is_frequent")))
+    return (candidates.join(counts, "itemset", "left")
+            .select("itemset", "k", F.coalesce("support", F.lit(0)).alias("n_baskets"),
+                    F.coalesce("is_frequent", F.lit(False)).alias("is_frequent")))
+
+
+def frequent_purchase_sequences(spark: SparkSession, base_dir: str, support: int | None = None,
+                                share: float = SEQUENCE_SHARE) -> DataFrame:
+    """Products that at least ``support`` customers bought in the same order on
+    different days, other purchases between them or not."""
+    bought = I._checkpoint(B.dated_purchases(tables.grocery(spark, base_dir)))
+    if support is None:
+        support = share_support(bought.select("customer").distinct().count(), share)
+    return frequent_sequences(bought, support)
+
+
 def association_rules(spark: SparkSession, base_dir: str, threshold: int = GROCERY_THRESHOLD,
                       support: int | None = None, share: float = GROCERY_SHARE,
                       min_confidence: float = 0.5) -> DataFrame:
@@ -302,15 +346,23 @@ def frequent_pairs_by_month(spark: SparkSession, base_dir: str,
 
 def frequent_sets_by_age_group(spark: SparkSession, base_dir: str,
                                threshold: int = GROCERY_THRESHOLD,
-                               fraction: float = 0.51) -> DataFrame:
+                               fraction: float = 0.1) -> DataFrame:
     """Frequent product sets mined separately within each age group: those in
     at least ceil(fraction * N) of the group's N kept baskets.
 
-    A threshold of 1 makes every subset of a basket frequent (2^n sets for n
-    products); above one half, only a group with a single basket has it."""
+    In a group of at most 1 / fraction baskets the threshold is 1, and every
+    subset of a basket is frequent: 2**n sets for n products. If n is over
+    ``SUBSETS_OF`` there, the job fails instead of running without end."""
     lines = tables.grocery(spark, base_dir)
     edges = (B.kept_edges(lines, threshold).distinct()
              .join(B.basket_attributes(lines), "basket_id")
              .select("age_group", "basket_id", "item"))
-    return _grouped_frequent(I._checkpoint(edges), "age_group", fraction)\
+    edges = I._checkpoint(edges)
+    sizes = edges.groupBy("age_group", "basket_id").agg(F.count(F.lit(1)).alias("n"))
+    groups = sizes.groupBy("age_group").agg(F.count(F.lit(1)).alias("baskets"), F.max("n").alias("n"))
+    tiny = groups.where((F.col("baskets") * fraction <= 1) & (F.col("n") > SUBSETS_OF)).first()
+    if tiny:
+        raise ValueError(f"age group {tiny['age_group']!r} has {tiny['baskets']} baskets, so all 2**{tiny['n']} subsets "
+                         "of one would be frequent; ask for a larger fraction")
+    return _grouped_frequent(edges, "age_group", fraction)\
         .select("age_group", "itemset", "k", "support")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orchard.operators.feed import current_reviews
 from orchard.operators.ranking import count_by_key, rank_all, top_entries, top_k
 from orchard.operators.ratings import cleaned_directory, rating_totals, weighted_group_mean
-from orchard.session import checkpoint_root
+from orchard.session import checkpoint_root, scratch_path
 from orchard.sources import sinks, tables
 
 
@@ -58,11 +58,11 @@ def review_summary_of(cur: DataFrame, year: int = 2018, k: int = 10) -> DataFram
 def review_summary(spark: SparkSession, base_dir: str, year: int = 2018, k: int = 10,
                    out_dir: str | None = None) -> DataFrame:
     """Totals, reviews in ``year``, distinct users and businesses, and the
-    ``k`` most active of each, over current reviews."""
+    ``k`` most active of each, over current reviews. The record is also written
+    as JSON, to ``out_dir`` or a fresh folder."""
     cur = current_reviews(tables.reviews(spark, base_dir), ["user_id", "business_id", "date"])
     out = review_summary_of(cur, year, k)
-    if out_dir:
-        sinks.write_json_record(out, f"{out_dir}/review_summary")
+    sinks.write_json_record(out, f"{out_dir or scratch_path(spark, 'report')}/review_summary")
     return out
 
 
@@ -137,16 +137,17 @@ def city_means(spark: SparkSession, base_dir: str) -> DataFrame:
 def city_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                  k: int = 10) -> DataFrame:
     """Every city ranked by review-weighted mean stars, best first, then city
-    by code point."""
-    ranked = rank_all(city_means(spark, base_dir), "stars", "city")\
-        .select("rank", "city", "stars")
-    if out_dir:
-        sinks.write_ranked_csv(ranked, f"{out_dir}/city_ratings_csv", ["city", "stars"])
-        best = ranked.where(F.col("rank") <= k).agg(
-            F.transform(F.sort_array(F.collect_list(F.struct("rank", "city", "stars"))),
-                        lambda s: F.struct(s["city"].alias("city"), s["stars"].alias("stars")))
-            .alias("top_cities"))
-        sinks.write_json_record(best, f"{out_dir}/city_ratings_top")
+    by code point. The ranking is also written as CSV and its first ``k``
+    cities as JSON, to ``out_dir`` or a fresh folder."""
+    ranked = _checkpoint(rank_all(city_means(spark, base_dir), "stars", "city")
+                         .select("rank", "city", "stars"))
+    out = out_dir or scratch_path(spark, "report")
+    sinks.write_ranked_csv(ranked, f"{out}/city_ratings_csv", ["city", "stars"])
+    best = ranked.where(F.col("rank") <= k).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("rank", "city", "stars"))),
+                    lambda s: F.struct(s["city"].alias("city"), s["stars"].alias("stars")))
+        .alias("top_cities"))
+    sinks.write_json_record(best, f"{out}/city_ratings_top")
     return ranked
 
 

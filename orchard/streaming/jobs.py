@@ -50,8 +50,19 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True)
 
 
 def _folders(spark, state_root, checkpoint, name):
-    return (state_root or scratch_path(spark, f"{name}-state"),
-            checkpoint or scratch_path(spark, f"{name}-checkpoint"))
+    """The state's folder, and the stream's progress below it unless told
+    otherwise, so that both are kept or lost together."""
+    state_root = state_root or scratch_path(spark, f"{name}-state")
+    return state_root, checkpoint or f"{state_root.rstrip('/')}/_progress"
+
+
+def _batch_key(batch: DataFrame, state: VersionedState, batch_id: int) -> str:
+    """A name for the batch that no other stream uses. A state holds what one
+    stream has delivered; progress that starts anew would deliver it again."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if any(not known.startswith(f"{stream}-") for known in state.batches()):
+        raise RuntimeError(f"{state.root} was filled by a stream with other progress; give its checkpoint or a new folder")
+    return f"{stream}-{batch_id}"
 
 
 # --- review table -------------------------------------------------------------
@@ -65,7 +76,7 @@ def review_feed_stream_ingest(spark: SparkSession, base_dir: str, state_root: st
     state = VersionedState(spark, state_root, {"reviews": REVIEW_TABLE_SCHEMA})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch-{batch_id}"
+        key = _batch_key(batch, state, batch_id)
         if state.applied(key):
             return
         state.commit(key, {"reviews": merge_deliveries(state.table("reviews"), batch)})
@@ -143,7 +154,7 @@ def stream_daily_business_counts(spark: SparkSession, base_dir: str, lateness_da
                & (F.unix_micros("loaded_at") < day_end + lateness_days * DAY_MICROS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch-{batch_id}"
+        key = _batch_key(batch, state, batch_id)
         if state.applied(key):
             return
         first, delta = _first_arrival_deltas(batch, state.table("first"), F.col("business_id"),
@@ -177,7 +188,7 @@ def stream_trending_businesses(spark: SparkSession, base_dir: str, k: int = 5,
     state = VersionedState(spark, state_root, {"first": FIRST_SCHEMA, "counts": LOAD_DAY_SCHEMA})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch-{batch_id}"
+        key = _batch_key(batch, state, batch_id)
         if state.applied(key):
             return
         first, delta = _first_arrival_deltas(batch, state.table("first"), F.col("business_id"),
@@ -200,11 +211,11 @@ def stream_late_review_counts(spark: SparkSession, base_dir: str,
     those landing more than 24 hours after it (every row, repeats included).
 
     A native streaming aggregation: its state lives in the checkpoint's state
-    store and the complete result is rewritten to a memory-free table folder
-    after each batch.
+    store, and the complete result is rewritten after each batch to a folder
+    beside the checkpoint, where later runs without new rows find it.
     """
     checkpoint = checkpoint or scratch_path(spark, "late-checkpoint")
-    out = scratch_path(spark, "late-output")
+    out = f"{checkpoint.rstrip('/')}-counts"
     written = parse_review_time("date")
     stream = (feed_stream(spark, base_dir, max_files=max_files)
               .where(written.isNotNull())
@@ -282,7 +293,7 @@ def stream_city_ratings(spark: SparkSession, base_dir: str, state_root: str | No
                 .agg((F.sum("stars") * sign).alias("total"), (F.count(F.lit(1)) * sign).alias("n")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch-{batch_id}"
+        key = _batch_key(batch, state, batch_id)
         if state.applied(key):
             return
         batch = batch.select(*[c for c in slim.fieldNames() if c != "n_deliveries"])
@@ -292,9 +303,8 @@ def stream_city_ratings(spark: SparkSession, base_dir: str, state_root: str | No
                   .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
                   .where(F.col("n") != 0))
         state.commit(key, {"reviews": merged, "totals": totals})
-        if out_dir:
-            sinks.write_ranked_csv(ranking(state.table("totals")), f"{out_dir}/city_ratings_live",
-                                   ["city", "stars"])
+        sinks.write_ranked_csv(ranking(state.table("totals")), f"{out_dir or state_root}/city_ratings_live",
+                               ["city", "stars"])
 
     _run(feed_stream(spark, base_dir, max_files=max_files), handle, checkpoint)
     return ranking(state.table("totals"))
@@ -310,14 +320,13 @@ def stream_review_summary(spark: SparkSession, base_dir: str, year: int = 2018,
     state = VersionedState(spark, state_root, {"reviews": slim})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch-{batch_id}"
+        key = _batch_key(batch, state, batch_id)
         if state.applied(key):
             return
         batch = batch.select(*[c for c in slim.fieldNames() if c != "n_deliveries"])
         state.commit(key, {"reviews": merge_deliveries(state.table("reviews"), batch)})
-        if out_dir:
-            sinks.write_json_record(review_summary_of(state.table("reviews"), year, k),
-                                    f"{out_dir}/review_summary_live")
+        sinks.write_json_record(review_summary_of(state.table("reviews"), year, k),
+                                f"{out_dir or state_root}/review_summary_live")
 
     _run(feed_stream(spark, base_dir, max_files=max_files), handle, checkpoint)
     return review_summary_of(state.table("reviews"), year, k)
@@ -344,7 +353,7 @@ def stream_grocery_baskets(spark: SparkSession, base_dir: str, state_root: str |
     state = VersionedState(spark, state_root, {"baskets": BASKET_SCHEMA})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch-{batch_id}"
+        key = _batch_key(batch, state, batch_id)
         if state.applied(key):
             return
         pairs = purchase_pairs(batch).where(F.col("item").isNotNull())

@@ -34,6 +34,9 @@ class VersionedState:
     def version(self) -> int:
         return max((r.version for r in self._log()), default=0)
 
+    def batches(self) -> list[str]:
+        return [r.batch_id for r in self._log()]
+
     def applied(self, batch_id: str) -> bool:
         return any(r.batch_id == batch_id for r in self._log())
 

@@ -69,8 +69,8 @@ def test_son_candidates_match_per_chunk_brute_force(spark):
     for u, b in rows:
         baskets[u].add(b)
     n = len(baskets)
-    support = M.share_support(n, M.VISIT_SHARE)
-    chunks = M.default_chunks(support)
+    support = M.share_support(n, M.VISIT_SHARE, M.SON_LEAST_SUPPORT)
+    chunks = M.SON_CHUNKS
     by_chunk = defaultdict(dict)
     for u, items in baskets.items():
         by_chunk[zlib.crc32(u.encode()) % chunks][u] = items

@@ -90,3 +90,16 @@ def test_itemset_report_files(spark, tmp_out):
     products = mining.frequent_product_sets(spark, _base(), out_dir=tmp_out)
     assert glob.glob(f"{tmp_out}/daily_purchase_pairs/part-*.csv")
     assert products.count() == mining.frequent_product_sets(spark, _base()).count()
+
+
+def test_reports_are_written_without_a_folder(spark):
+    """Each of these jobs writes its report to a fresh folder by default."""
+    root, base = spark.conf.get("spark.checkpoint.dir"), f"{data_root()}/sf0.001"
+    for job, name in ((reviews.review_summary, "review_summary"), (reviews.city_ratings, "city_ratings_top"),
+                      (layout.business_partition_report, "business_partition_report"),
+                      (mining.frequent_business_sets, "frequent_business_sets"), (mining.frequent_user_sets, "frequent_user_sets"),
+                      (mining.frequent_product_sets, "frequent_product_sets"), (quality.review_validation, "reviews_quarantine"),
+                      (quality.grocery_validation, "grocery_clean"), (quality.business_directory_load, "business_directory")):
+        before = set(glob.glob(f"{root}/orchard-report-*/{name}/_SUCCESS"))
+        job(spark, base)
+        assert len(set(glob.glob(f"{root}/orchard-report-*/{name}/_SUCCESS")) - before) == 1, name

@@ -115,3 +115,19 @@ def test_upsert_loads_in_any_order_and_twice(spark):
         results.append(normalized(state.table("reviews").collect()))
     assert results[0] == results[1]
     assert_same(state.table("reviews"), base, reference_sql("review_feed_upsert"))
+
+
+def test_kept_state_knows_its_stream(spark):
+    """A state keeps its own progress, and refuses a stream that starts anew."""
+    feed = f"{data_root()}/sf0.001"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/s"
+    first = normalized(J.review_feed_stream_ingest(spark, feed, state_root=root).collect())
+    assert normalized(J.review_feed_stream_ingest(spark, feed, state_root=root).collect()) == first
+    with pytest.raises(Exception, match="other progress"):
+        J.review_feed_stream_ingest(spark, feed, state_root=root, checkpoint=root + "-new")
+
+
+def test_late_counts_stay_when_nothing_is_new(spark):
+    feed, progress = f"{data_root()}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/c"
+    first = normalized(J.stream_late_review_counts(spark, feed, checkpoint=progress).collect())
+    assert first and normalized(J.stream_late_review_counts(spark, feed, checkpoint=progress).collect()) == first
