@@ -28,6 +28,8 @@ from orchard.llm.text import utf8
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs of white space from this length on overflow the fast encoder's stack.
 _LONG_BLANKS = r"\s{5000}"
+#: Full windows that a task hands on together.
+_AT_ONCE = 1024
 
 
 @cache
@@ -112,15 +114,15 @@ _SCHEMA = "{key} {kind}, start long, length long, doc_tokens long, sequence_id l
 
 
 def pack(docs: DataFrame, tokenizers: str, key: str = "doc_id", text: str = "text", window: int = 1024,
-         end_id: int = 0, batch_tokens: int = 8_000_000) -> DataFrame:
+         end_id: int = 0, batch_tokens: int = 2_000_000) -> DataFrame:
     """One row per piece: the document's key, ``start`` of the piece in it,
     ``length``, ``doc_tokens``, ``sequence_id`` and ``offset`` of the piece in
     its window, and ``ids`` as little-endian unsigned 32-bit numbers.
 
     Each document ends with ``end_id``; a null or empty text is that id alone.
     Repeated rows are packed as often as they occur, each in a run of pieces
-    of its own. A task packs rests of documents once they hold
-    ``batch_tokens`` ids and at its end. Sequence ids hold the partition's
+    of its own. Full windows leave a task at once; it packs the rests of
+    documents after every ``batch_tokens`` ids and at its end. Sequence ids hold the partition's
     number in their upper bits. ``tokenizers`` is the vocabularies' folder.
     """
     kind = docs.schema[key].dataType.simpleString()
@@ -132,13 +134,13 @@ def pack(docs: DataFrame, tokenizers: str, key: str = "doc_id", text: str = "tex
         full, rests, held = [], [], 0
 
         def close() -> pd.DataFrame:
-            nonlocal full, rests, held, sequence
+            nonlocal rests, held, sequence
             rests.sort(key=lambda r: (-len(r[3]), r[0] is None, r[0] or 0, r[1]))
             placed, opened = best_fit([len(r[3]) for r in rests], window)
-            rows = full + [(k, start, len(ids), n, sequence + number, offset, ids.tobytes())
-                           for (k, start, n, ids), (number, offset) in zip(rests, placed)]
+            rows = [(k, start, len(ids), n, sequence + number, offset, ids.tobytes())
+                    for (k, start, n, ids), (number, offset) in zip(rests, placed)]
             sequence += opened
-            full, rests, held = [], [], 0
+            rests, held = [], 0
             return pd.DataFrame(rows, columns=columns)
 
         for batch in batches:
@@ -148,11 +150,15 @@ def pack(docs: DataFrame, tokenizers: str, key: str = "doc_id", text: str = "tex
                 for start in range(0, n - window + 1, window):
                     full.append((k, start, window, n, sequence, 0, ids[start:start + window].tobytes()))
                     sequence += 1
+                    if len(full) == _AT_ONCE:
+                        yield pd.DataFrame(full, columns=columns)
+                        full = []
                 if n % window:
                     rests.append((k, n - n % window, n, ids[n - n % window:].copy()))
                 held += n
                 if held >= batch_tokens:
                     yield close()
+        yield pd.DataFrame(full, columns=columns)
         yield close()
 
     return docs.select(F.col(key).alias("key"), utf8(text).alias("text")).mapInPandas(packed, schema)
