@@ -263,7 +263,7 @@ def count_corpus(docs: DataFrame, text: str = "text", order: int = 5) -> CorpusC
 
 
 def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text: str = "text",
-                common: int = 1 << 19, held: int = 1 << 22) -> DataFrame:
+                common: int = 1 << 19, held: int = 1 << 21) -> DataFrame:
     """One row per input row: the key, ``n_tokens`` (words and the end),
     ``n_known`` (tokens that the corpus has), ``base_score`` and ``score``.
 
@@ -316,6 +316,7 @@ def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text
 
     rows = stored(docs.select(F.col(key).alias("key"), utf8(text).alias("text")).mapInPandas(
         scored, f"row long, key {kind}, n_tokens long, n_known long, logs double, score double, word long, run long"), "scores")
+    shared.unpersist()  # the written rows don't need it any more
     rare = corpus.words.withColumnRenamed("key", "word").where(F.col("count") < max(1, least))
     looked_up = (rows.where(F.col("word").isNotNull()).select("row", "word").join(rare, "word", "left")
                  .groupBy("row").agg(F.count("count").alias("rare_known"),
