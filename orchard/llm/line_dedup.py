@@ -38,40 +38,42 @@ _ID = "doc long, line int"
 
 
 class _Codes(dict):
-    """A 32-bit hash of each word, remembered for a while."""
+    """A 64-bit hash of each word, remembered for a while."""
 
     def __missing__(self, word: bytes) -> int:
-        code = self[word] = xxhash.xxh32_intdigest(word)
+        code = self[word] = xxhash.xxh64_intdigest(word)
         return code
 
 
 def line_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per line with a word: ``doc``, ``line`` (from 0), ``content`` (a
-    hash of the set) and ``words``: the distinct word codes, ascending, as
-    unsigned 32-bit numbers."""
+    """One row per line with a word: ``doc``, ``line`` (from 0), ``content`` (the
+    sum of the distinct words' 64-bit hashes, which tells sets apart) and
+    ``words``: the lower halves of the hashes, ascending, as unsigned 32-bit
+    numbers."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = _Codes()
         for batch in batches:
             doc, line, sizes, found = [], [], [], []
             for k, text in zip(batch["key"], batch["text"]):
-                for number, words in enumerate(map(bytes.split, text.lower().split(b"\n"))):
-                    if words:
+                for number, line_words in enumerate(map(bytes.split, text.lower().split(b"\n"))):
+                    if line_words:
+                        words = set(line_words)
                         doc.append(k)
                         line.append(number)
                         sizes.append(len(words))
                         found.extend(map(codes.__getitem__, words))
             if not doc:
                 continue
-            # sorted by line, then code; repeats within a line go
+            hashes = np.array(found, np.uint64)
+            content = np.add.reduceat(hashes, np.cumsum([0, *sizes[:-1]]))
+            # sorted by line, then code
             rows = np.sort(np.repeat(np.arange(len(doc), dtype=np.uint64), sizes) << np.uint64(32)
-                           | np.array(found, np.uint64))
-            rows = rows[np.append(True, rows[1:] != rows[:-1])]
+                           | hashes & np.uint64(0xFFFFFFFF))
             ends = np.searchsorted(rows, np.arange(1, len(doc) + 1, dtype=np.uint64) << np.uint64(32)) * 4
             data = rows.astype("<u4").tobytes()
             words = [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-            yield pd.DataFrame({"doc": doc, "line": line, "words": words,
-                                "content": np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)})
+            yield pd.DataFrame({"doc": doc, "line": line, "words": words, "content": content.view(np.int64)})
             if len(codes) > _MEMO_LIMIT:
                 codes.clear()
 

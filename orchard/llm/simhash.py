@@ -209,6 +209,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def keep_first_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
     """The input's rows without those that are near-duplicates of a row with a
     smaller key; all columns stay."""
-    firsts = (near_duplicates(docs, key, text, shingle).where(F.col(key) != F.col("component_id"))
-              .select(F.col(key).alias("later")).distinct())
-    return docs.join(firsts, docs[key] == F.col("later"), "left_anti")
+    later = (near_duplicates(docs.select(key, text), key, text, shingle).where(F.col(key) != F.col("component_id"))
+             .select(key).distinct())
+    return docs.join(later, key, "left_anti").select(*docs.columns)

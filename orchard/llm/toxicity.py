@@ -4,7 +4,8 @@ A text is the set of its informative terms, weighted by TF-IDF. Terms are
 words and runs of letters at the start of words, so that endings don't matter;
 those are kept whose presence differs between the classes far more than chance
 allows. The nearest examples by exact cosine vote with their similarity, and a
-curve fitted on texts left out of the index turns votes into scores.
+curve turns votes into scores; it is fitted on a fifth of the examples, which
+join the index afterwards.
 
 The examples sit in an inverted index whose postings fall into blocks of
 neighbouring examples. Each term knows its largest weight in every block. A
@@ -148,6 +149,9 @@ class NeighbourVotes:
         if len(held):
             votes = np.array([self.vote(*vectors[i])[0] for i in held])
             self.slope, self.shift = fit_logistic(votes, y[held], shares[y[held]] / shares[y[held]].mean())
+            # the curve is fitted, so its texts can serve as examples too
+            every = np.flatnonzero(~bare)
+            self.index = ExampleIndex(keys[every], y[every], [vectors[i] for i in every], len(names))
 
     def vector(self, words: Counter, numbers: _TermNumbers) -> tuple[np.ndarray, np.ndarray]:
         """Ascending terms and their TF-IDF weights, of length 1."""

@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -280,6 +281,24 @@ def test_documents_come_without_their_repeated_lines(spark, tmp_out):
     assert {r.doc_id: r.text for r in found.collect()} == {0: "a b c\nd e f", 1: "g h\ni", 2: None, 3: ""}
 
 
+def test_different_words_with_equal_codes_stay(spark):
+    seen, pair = {}, None
+    for i in range(1_000_000):
+        word = f"id{i}"
+        other = seen.setdefault(xxhash.xxh64_intdigest(word) & 0xFFFFFFFF, word)
+        if other != word:
+            pair = other, word
+            break
+    texts = [pair[0], pair[1], " ".join([pair[0]] * 3)]
+    cut = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: pair[0], 1: pair[1], 2: ""}
+
+
+def test_later_column_of_the_input_stays(spark):
+    table = spark.createDataFrame([(1, "a b c d", 5), (2, "a b c d", 6)], "doc_id long, text string, later int")
+    assert [tuple(r) for r in simhash.keep_first_of_each(table).collect()] == [(1, "a b c d", 5)]
+
+
 def test_lines_with_many_candidates_are_compared_with_all(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_AT_ONCE", 1)
     rng = random.Random(5)
