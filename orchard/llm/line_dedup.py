@@ -23,13 +23,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.text import utf8
+from orchard.llm.text import give_back_memory, utf8
 from orchard.session import stored
 
 _SLOTS = 1 << 17
 _FILTER_BITS = 1 << 24
-_MEMO_LIMIT = 400_000
-_BLOCK = 2_000_000
+_MEMO_LIMIT = 200_000
+_BLOCK = 500_000
+#: Words of lines that a task holds at once.
+_WORDS = 500_000
 #: Candidates of a line that are compared at once, nearest first.
 _AT_ONCE = 3
 #: Lines under one word that are compared in one piece; more are cut into blocks.
@@ -53,8 +55,23 @@ def line_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = _Codes()
+        doc, line, sizes, found = [], [], [], []
+
+        def rows_held() -> pd.DataFrame:
+            hashes = np.array(found, np.uint64)
+            content = np.add.reduceat(hashes, np.cumsum([0, *sizes[:-1]])) if sizes else hashes
+            # sorted by line, then code
+            rows = np.sort(np.repeat(np.arange(len(doc), dtype=np.uint64), sizes) << np.uint64(32)
+                           | hashes & np.uint64(0xFFFFFFFF))
+            ends = np.searchsorted(rows, np.arange(1, len(doc) + 1, dtype=np.uint64) << np.uint64(32)) * 4
+            data = rows.astype("<u4").tobytes()
+            words = [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+            frame = pd.DataFrame({"doc": doc, "line": line, "words": words, "content": content.view(np.int64)})
+            for values in (doc, line, sizes, found):
+                values.clear()
+            return frame
+
         for batch in batches:
-            doc, line, sizes, found = [], [], [], []
             for k, text in zip(batch["key"], batch["text"]):
                 for number, line_words in enumerate(map(bytes.split, text.lower().split(b"\n"))):
                     if line_words:
@@ -63,19 +80,13 @@ def line_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                         line.append(number)
                         sizes.append(len(words))
                         found.extend(map(codes.__getitem__, words))
-            if not doc:
-                continue
-            hashes = np.array(found, np.uint64)
-            content = np.add.reduceat(hashes, np.cumsum([0, *sizes[:-1]]))
-            # sorted by line, then code
-            rows = np.sort(np.repeat(np.arange(len(doc), dtype=np.uint64), sizes) << np.uint64(32)
-                           | hashes & np.uint64(0xFFFFFFFF))
-            ends = np.searchsorted(rows, np.arange(1, len(doc) + 1, dtype=np.uint64) << np.uint64(32)) * 4
-            data = rows.astype("<u4").tobytes()
-            words = [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-            yield pd.DataFrame({"doc": doc, "line": line, "words": words, "content": content.view(np.int64)})
+                if len(found) > _WORDS:
+                    yield rows_held()
             if len(codes) > _MEMO_LIMIT:
                 codes.clear()
+        yield rows_held()
+        codes.clear()
+        give_back_memory()
 
     return docs.select(F.col(key).cast("long").alias("key"), utf8(text).alias("text")).mapInPandas(
         cut, f"{_ID}, content long, words binary")
@@ -265,6 +276,8 @@ def candidate_pairs(firsts: DataFrame, similarity: Fraction, most: int | None) -
             held.append(batch[rest])
         if held:
             yield from _pairs(pd.concat(held), similarity, most)
+        held = []
+        give_back_memory()
 
     return (dealt_runs(firsts).repartition("word").sortWithinPartitions("word", "doc", "line").mapInPandas(compare, schema)
             .groupBy("doc", "line", "doc2", "line2").agg(F.max("more").alias("more")))

@@ -10,6 +10,7 @@ a bounded number of tokens at a time, so nothing is gathered anywhere.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.text import utf8
+from orchard.llm.text import give_back_memory, utf8
 
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,26 +34,34 @@ _AT_ONCE = 1024
 
 
 @cache
-def _encoders(folder: str):
-    """A fast encoder, the vocabulary's own one, and a pattern for texts that
-    only the latter takes: very long blanks, and names of added tokens, which
-    have ids of their own. On other texts both give the same ids."""
+def _fast_encoder(folder: str):
+    """A fast encoder, and a pattern for texts that only the vocabulary's own
+    one takes: very long blanks, and names of added tokens, which have ids of
+    their own. On other texts both give the same ids."""
     import tiktoken
-    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    names = [re.escape(token.content) for token in full.get_added_tokens_decoder().values()]
-    return fast, full, re.compile("|".join([_LONG_BLANKS, *names]))
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        content = file.read()
+    added, _ = json.JSONDecoder().raw_decode(content, content.index("[", content.index('"added_tokens"')))
+    names = [re.escape(token["content"]) for token in added]
+    return (tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}),
+            re.compile("|".join([_LONG_BLANKS, *names])))
+
+
+@cache
+def _full_encoder(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
 
 def token_ids(text: str, folder: str) -> np.ndarray:
     """The byte-level BPE ids of a text (32-bit unsigned)."""
-    fast, full, not_fast = _encoders(folder)
+    fast, not_fast = _fast_encoder(folder)
     if not_fast.search(text):
-        return np.array(full.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(_full_encoder(folder).encode(text, add_special_tokens=False).ids, np.uint32)
     return fast.encode_to_numpy(text, disallowed_special=())
 
 
@@ -130,6 +139,7 @@ def pack(docs: DataFrame, tokenizers: str, key: str = "doc_id", text: str = "tex
     columns = [key, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        give_back_memory()
         sequence = TaskContext.get().partitionId() << 33
         full, rests, held = [], [], 0
 

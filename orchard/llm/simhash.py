@@ -54,15 +54,28 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
+@cache
+def _remainder_parts() -> tuple[np.ndarray, np.ndarray]:
+    """Remainders of the words made of the lower 12 and of the upper 11 bits."""
+    parts = np.arange(1 << 12, dtype=np.uint32), np.arange(1 << 11, dtype=np.uint32) << np.uint32(12)
+    for words in parts:
+        for bit in range(22, 10, -1):
+            words ^= ((words >> np.uint32(bit)) & np.uint32(1)) * np.uint32(_GENERATOR << (bit - 11))
+    return parts
+
+
+def rem(words: np.ndarray) -> np.ndarray:
+    """What is left of 23-bit words by the generator: it names the errors
+    that lead to a codeword. The code is linear, so parts add up."""
+    low, high = _remainder_parts()
+    return low[words & np.uint32(4095)] ^ high[words >> np.uint32(12)]
+
+
 @cache
 def codewords_near() -> np.ndarray:
-    """For each 23-bit word, the codewords (12-bit messages) within distance
-    4 of it: six columns, filled up with the nearest one."""
-    remainders = np.arange(1 << 23, dtype=np.uint32)
-    for bit in range(22, 10, -1):
-        remainders ^= ((remainders >> np.uint32(bit)) & np.uint32(1)) * np.uint32(_GENERATOR << (bit - 11))
+    """For each remainder, the errors of a word with it against the codewords
+    within distance 4: six columns, filled up with the lightest one."""
     singles = 1 << np.arange(23, dtype=np.uint32)
-    rem = lambda errors: remainders[errors]
     leaders = np.zeros(2048, np.uint32)  # the lightest error of each remainder
     three = [int(a | b | c) for i, a in enumerate(singles) for j, b in enumerate(singles[:i]) for c in singles[:j]]
     two = [int(a | b) for i, a in enumerate(singles) for b in singles[:i]]
@@ -77,18 +90,18 @@ def codewords_near() -> np.ndarray:
     for r in np.flatnonzero(weight3):
         errors = four[np.searchsorted(of, r):np.searchsorted(of, r, "right")]
         near[r, 1:1 + len(errors)] = errors
-    return near, remainders
+    return near
 
 
 def fuzzy_keys(prints: np.ndarray) -> np.ndarray:
     """The keys of each fingerprint (unsigned 64-bit): 18 columns, with
     repeats where a segment has fewer codewords near."""
-    near, remainders = codewords_near()
+    near = codewords_near()
     parts = [((prints >> np.uint64(at)) & np.uint64((1 << size) - 1)) for at, size in _SEGMENTS]
     columns = []
     for which in range(3):
         word = parts[(which + 1) % 3].astype(np.uint32)
-        codes = (word[:, None] ^ near[remainders[word]]) >> np.uint32(11)
+        codes = (word[:, None] ^ near[rem(word)]) >> np.uint32(11)
         exact = (np.uint64(which) << np.uint64(62)) | (parts[which] << np.uint64(12))
         columns.append(exact[:, None] | codes.astype(np.uint64))
     return np.concatenate(columns, axis=1)

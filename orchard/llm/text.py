@@ -7,6 +7,10 @@ to carriage return; ``bytes.split()`` cuts at exactly those six, and
 
 from __future__ import annotations
 
+import ctypes
+import sys
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +24,16 @@ def utf8(text: str | Column) -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
+def give_back_memory() -> None:
+    """Return what this Python worker has freed to the system. Workers serve
+    many tasks and would keep it otherwise, beside the JVM's own memory."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+        if trim:
+            trim(0)
+
+
 def id_remainder(key: str | Column, divisor: int) -> Column:
     """CRC-32 of a key's text form modulo ``divisor``: a split of the rows
     that is the same on every run."""
