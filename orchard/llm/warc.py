@@ -104,11 +104,18 @@ class WarcWriter(DataSourceWriter):
         return _Written(name)
 
     def commit(self, messages: list[_Written | None]) -> None:
-        store, place = _opened(f"{self.path}/_files")
+        store, place = _opened(f"{self.path}/_files-{uuid.uuid4().hex}")  # each write has a list of its own
         store.create_dir(place.rpartition("/")[0], recursive=True)
         with store.open_output_stream(place, compression=None) as sink:
             sink.write("\n".join(sorted(m.path.rpartition("/")[2] for m in messages if m and m.path)).encode())
 
+    def abort(self, messages: list[_Written | None]) -> None:
+        """Remove what this write's tasks have written."""
+        for message in messages:
+            if message and message.path:
+                store, place = _opened(message.path)
+                store.delete_file(place)
+
 
 @dataclass
 class _File(InputPartition):
@@ -134,13 +141,12 @@ class WarcReader(DataSourceReader):
         store, place = _opened(self.path)
         if store.get_file_info(place).type == fs.FileType.File:
             return [_File(self.path)]
-        listed = store.get_file_info(f"{place}/_files")
-        if listed.type == fs.FileType.File:
-            with store.open_input_stream(listed.path, compression=None) as source:
-                names = source.read().decode().split()
-        else:
-            names = [f.base_name for f in store.get_file_info(fs.FileSelector(place))
-                     if re.search(r"\.warc(\.gz)?$", f.base_name)]
+        found = store.get_file_info(fs.FileSelector(place))
+        lists = [f.path for f in found if f.base_name.startswith("_files-")]
+        names = [] if lists else [f.base_name for f in found if re.search(r"\.warc(\.gz)?$", f.base_name)]
+        for listed in lists:
+            with store.open_input_stream(listed, compression=None) as source:
+                names += source.read().decode().split()
         return [_File(f"{self.path}/{name}") for name in sorted(names)]
 
     def read(self, partition: _File | None) -> Iterator[tuple]:

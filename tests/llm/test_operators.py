@@ -1,5 +1,6 @@
 """Small tables with odd rows: nulls, empty and very long texts, ties, repeated
 rows and columns named like the operators' own."""
+import hashlib
 import math
 import os
 import random
@@ -218,6 +219,15 @@ def test_archive_round_trip(spark, tmp_out):
     assert warc.archived_pages(pages.limit(0), f"{tmp_out}/b").count() == 0
 
 
+def test_a_second_write_adds_to_an_archive(spark, tmp_out):
+    table = lambda ids: spark.createDataFrame([(i, "u", f"page {i}") for i in ids], "page_id long, url string, html string")
+    warc.archive_pages(table([1, 2]), f"{tmp_out}/a")
+    warc.archive_pages(table([3]), f"{tmp_out}/a")
+    found = warc.read_archive(spark, f"{tmp_out}/a").collect()
+    assert {bytes(r.payload) for r in found} == {b"page 1", b"page 2", b"page 3"}
+    assert {r.payload_digest for r in found} == {hashlib.sha1(bytes(r.payload)).hexdigest() for r in found}
+
+
 def test_packed_pieces_rebuild_every_text(docs, empty):
     folder = os.environ["TOKENIZER_DIR"]
     pieces = packing.pack(docs.dropDuplicates(["doc_id"]), folder).collect()
