@@ -69,6 +69,13 @@ def dated_purchases(lines: DataFrame) -> DataFrame:
             .where("day is not null and item is not null").distinct())
 
 
+def customer_products(lines: DataFrame) -> DataFrame:
+    """Distinct ``(customer_id, item)`` of the lines with a valid product."""
+    return (drop_header_rows(lines, GROCERY_HEADER)
+            .select("customer_id", numeric_id("product_id").alias("item"))
+            .where(F.col("item").isNotNull()).distinct())
+
+
 def valid_pairs(lines: DataFrame, threshold: int = 0,
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Pairs with a valid item, limited to baskets with more than

@@ -315,6 +315,22 @@ def association_rules(spark: SparkSession, base_dir: str, threshold: int = GROCE
     return I.rules(freq, n, min_confidence)
 
 
+def cross_sell_suggestions(spark: SparkSession, base_dir: str, threshold: int = GROCERY_THRESHOLD,
+                           support: int | None = None, share: float = GROCERY_SHARE,
+                           min_confidence: float = 0.5) -> DataFrame:
+    """For every customer, the products that rules suggest: they have bought a
+    rule's whole antecedent, on whatever days, but never its consequent."""
+    rules = I._checkpoint(association_rules(spark, base_dir, threshold, support, share, min_confidence)
+                          .select("antecedent", F.col("consequent").alias("item"), "confidence"))
+    owned = I._checkpoint(B.customer_products(tables.grocery(spark, base_dir)))
+    parts = rules.select("antecedent").distinct().select("antecedent", F.explode("antecedent").alias("item"))
+    whole = (owned.join(parts, "item").groupBy("customer_id", "antecedent").agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") == F.size("antecedent")).select("customer_id", "antecedent"))
+    return (whole.join(rules, "antecedent").groupBy("customer_id", "item")
+            .agg(F.count(F.lit(1)).alias("n_rules"), F.max("confidence").alias("confidence"))
+            .join(owned, ["customer_id", "item"], "left_anti"))
+
+
 def _grouped_frequent(edges: DataFrame, group: str, fraction: float, max_k=None,
                       ) -> DataFrame:
     """Mine each group with its own threshold ceil(fraction * N_group).

@@ -3,7 +3,7 @@ city, state and category, and how late rows land."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.columns import clean_label, parse_review_time, utc_date, year_month
@@ -174,3 +174,35 @@ def orphan_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = count_by_key(_current(spark, base_dir, ["business_id"]), "business_id", "n_reviews")
     known = tables.businesses(spark, base_dir).select("business_id")
     return counts.join(known, "business_id", "left_anti")
+
+
+def business_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean stars of each business per month, beside the mean of all its
+    ratings in that month and the eleven calendar months before it."""
+    rated = (current_reviews(tables.reviews(spark, base_dir), ["business_id", "stars", "date"])
+             .where(valid_stars() & F.col("business_id").isNotNull() & parse_review_time("date").isNotNull()))
+    months = (rated.groupBy("business_id", F.substring("date", 1, 7).alias("month"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total")))
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    # by calendar month, so that months without ratings count as passed
+    year = Window.partitionBy("business_id").orderBy(number).rangeBetween(-11, 0)
+    return months.select("business_id", "month", "n", (F.col("total") / F.col("n")).alias("mean_stars"),
+                         F.sum("n").over(year).alias("n_year"),
+                         (F.sum("total").over(year) / F.sum("n").over(year)).alias("mean_year"))
+
+
+_CJK = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsBopomofo}"
+#: What a text holds at least one character of; letters that scripts share count for none.
+_KINDS = {"latin": r"[\p{L}&&\p{IsLatin}]", "cjk": rf"[\p{{L}}&&[{_CJK}]]",
+          "other": rf"[\p{{L}}&&[^\p{{IsLatin}}{_CJK}\p{{IsCommon}}\p{{IsInherited}}]]",
+          "emoji": r"[\x{1F000}-\x{1FAFF}\x{2600}-\x{27BF}]"}
+
+
+def review_text_language_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per review year, the shares of current reviews whose text has Latin,
+    CJK or other letters, and emoji. A mixed text counts for each kind."""
+    texts = (current_reviews(tables.reviews(spark, base_dir), ["text", "date"])
+             .where(F.col("text").isNotNull() & parse_review_time("date").isNotNull()))
+    return (texts.groupBy(F.substring("date", 1, 4).cast("int").alias("year"))
+            .agg(F.count(F.lit(1)).alias("n_review"),
+                 *(F.avg(F.col("text").rlike(kind).cast("int")).alias(f"{name}_share") for name, kind in _KINDS.items())))
