@@ -16,13 +16,16 @@ are looked at whole.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.text import utf8
+from orchard.llm.ppm import small_batches
+from orchard.llm.text import give_back_memory, utf8
 from orchard.operators.graph import smallest_reachable
 from orchard.session import stored
 
@@ -41,25 +44,43 @@ def shingles(text: bytes, size: int) -> np.ndarray:
     return np.unique(np.fromiter((xxhash.xxh64_intdigest(b" ".join(run)) for run in runs), np.uint64, len(words) - size + 1))
 
 
-def _sets(text: str, size: int, below: int) -> Column:
+def _hashed(texts: pd.Series, size: int, below: int) -> pd.DataFrame:
     """``n_shingles``, ``node`` (a hash of the whole set), ``tokens`` (the
     shingles whose hash has no bit set at or above ``below``) and their
-    ``parity`` bits."""
+    ``parity`` bits, for each text."""
+    rows = []
+    for each in texts:
+        found = shingles(each, size)
+        some = found if below == 64 else found[:np.searchsorted(found, np.uint64(1 << below))].copy()
+        odd = np.bincount((some % np.uint64(64 * _WORDS)).astype(np.int64), minlength=64 * _WORDS) & 1
+        rows.append((len(found), xxhash.xxh3_64_intdigest(found.tobytes()), some.view(np.int64),
+                     np.packbits(odd.astype(np.uint8)).view(np.int64)))
+    n, nodes, tokens, parity = zip(*rows) if rows else ((), (), (), ())
+    return pd.DataFrame({"n_shingles": np.array(n, np.int64), "node": np.array(nodes, np.uint64).view(np.int64),
+                         "tokens": pd.Series(tokens, dtype=object), "parity": pd.Series(parity, dtype=object)})
+
+
+def _some_shingles(text: str, size: int) -> Column:
+    """A text's ``n_shingles``, ``node`` and a quarter of its ``tokens``."""
+
+    @F.pandas_udf("n_shingles long, node long, tokens array<long>")
+    def some(texts: pd.Series) -> pd.DataFrame:
+        return _hashed(texts, size, 62).drop(columns="parity")
+
+    return some(utf8(text))
+
+
+def _whole_sets(texts: DataFrame, text: str, size: int) -> DataFrame:
+    """``node``, ``tokens`` and ``parity`` of every text, a few megabytes of
+    text at a time."""
 
-    @F.pandas_udf("n_shingles long, node long, tokens array<long>, parity array<long>")
-    def hashed(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for each in texts:
-            found = shingles(each, size)
-            some = found if below == 64 else found[:np.searchsorted(found, np.uint64(1 << below))].copy()
-            odd = np.bincount((some % np.uint64(64 * _WORDS)).astype(np.int64), minlength=64 * _WORDS) & 1
-            rows.append((len(found), xxhash.xxh3_64_intdigest(found.tobytes()), some.view(np.int64),
-                         np.packbits(odd.astype(np.uint8)).view(np.int64)))
-        n, nodes, tokens, parity = zip(*rows) if rows else ((), (), (), ())
-        return pd.DataFrame({"n_shingles": np.array(n, np.int64), "node": np.array(nodes, np.uint64).view(np.int64),
-                             "tokens": pd.Series(tokens, dtype=object), "parity": pd.Series(parity, dtype=object)})
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        give_back_memory()
+        for part in small_batches(batches, 1 << 21):
+            yield _hashed(part["text"], size, 64).drop(columns="n_shingles")
+        give_back_memory()
 
-    return hashed(utf8(text))
+    return texts.select(utf8(text).alias("text")).mapInPandas(whole, "node long, tokens array<long>, parity array<long>")
 
 
 def _needed(n: Column, percent: int) -> Column:
@@ -133,7 +154,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
     table gives an empty result.
     """
     named = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    every = stored(named.select("id", _sets("text", shingle, 62).alias("s")).select("id", "s.n_shingles", "s.node", "s.tokens"), "shingles")
+    every = stored(named.select("id", _some_shingles("text", shingle).alias("s")).select("id", "s.*"), "shingles")
     some = every.where("n_shingles > 0")
     own = (some.select("node", F.explode("tokens").alias("token")).groupBy("token")
            .agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
@@ -144,10 +165,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
 
     # written on its own, so that Spark knows its size when it picks a join
     asked = stored(nodes.where("open").select(F.col("id").alias("asked")).distinct(), "open-keys")
-    sets = (named.join(asked, F.col("id").eqNullSafe(F.col("asked")), "left_semi")
-            .select(_sets("text", shingle, 64).alias("s")).select("s.node", "s.tokens", "s.parity")
-            .where(F.size("tokens") > 0).dropDuplicates(["node"]))
-    groups = smallest_reachable(set_links(stored(sets, "open-sets"), percent))
+    open_texts = named.join(asked, F.col("id").eqNullSafe(F.col("asked")), "left_semi")
+    # written before repeats go, so that no task holds tokens beside a shuffle's memory
+    sets = stored(_whole_sets(open_texts, "text", shingle).where(F.size("tokens") > 0), "open-sets")
+    groups = smallest_reachable(set_links(stored(sets.dropDuplicates(["node"]), "open-sets"), percent))
     placed = nodes.join(groups, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     firsts = placed.groupBy("root").agg(F.min("id").alias("component_id"))
     named_groups = placed.join(firsts, "root").select("node", "component_id")
