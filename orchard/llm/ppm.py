@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orchard.llm.text import utf8
+from orchard.llm.text import give_back_memory, utf8
 from orchard.session import stored
 
 #: Bytes that UTF-8 never has: what stands before a text, and its end.
@@ -226,6 +226,7 @@ def count_corpus(docs: DataFrame, text: str = "text", order: int = 5) -> CorpusC
     """Count runs of bytes and words in all texts, A to Z in lower case."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        give_back_memory()
         held: dict[bool, list] = {True: [], False: []}
         codes = _WordCodes()
 
@@ -263,7 +264,7 @@ def count_corpus(docs: DataFrame, text: str = "text", order: int = 5) -> CorpusC
 
 
 def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text: str = "text",
-                common: int = 1 << 19, held: int = 1 << 21) -> DataFrame:
+                common: int = 1 << 19, held: int = 1 << 20) -> DataFrame:
     """One row per input row: the key, ``n_tokens`` (words and the end),
     ``n_known`` (tokens that the corpus has), ``base_score`` and ``score``.
 
@@ -288,6 +289,7 @@ def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text
     kind, order = docs.schema[key].dataType.simpleString(), corpus.order
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        give_back_memory()
         model, table, counts = shared.value
         logs, codes = np.log10(counts + 0.1), _WordCodes()
         nothing = {"key": None, "n_tokens": 0, "n_known": 0, "logs": 0.0, "score": 0.0}
