@@ -34,7 +34,7 @@ from orchard.session import stored
 #: Bytes that UTF-8 never has: what stands before a text, and its end.
 BEFORE, END = 0xFE, 0xFF
 _PIECE = 1 << 20
-_MEMO_LIMIT = 400_000
+_MEMO_LIMIT = 100_000
 #: Counted apart from words: a line break is in no word.
 _END_TOKEN = b"\n"
 
@@ -117,7 +117,7 @@ def grams(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield windows()
 
 
-def small_batches(batches: Iterator[pd.DataFrame], size: int = 1 << 22) -> Iterator[pd.DataFrame]:
+def small_batches(batches: Iterator[pd.DataFrame], size: int = 1 << 20) -> Iterator[pd.DataFrame]:
     """The same rows in frames of about ``size`` bytes of text, A to Z in lower case."""
     for batch in batches:
         group = batch["text"].map(len).cumsum() // size
@@ -252,6 +252,9 @@ def count_corpus(docs: DataFrame, text: str = "text", order: int = 5) -> CorpusC
         for kind in (True, False):
             if held[kind]:
                 yield table(kind)
+                held[kind] = []
+        codes.clear()
+        give_back_memory()
 
     counts = stored(docs.select(utf8(text).alias("text"))
                     .mapInPandas(counted, "is_word boolean, key long, count long")
@@ -315,6 +318,8 @@ def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text
             row += len(texts)
             if len(codes) > _MEMO_LIMIT:
                 codes.clear()
+        codes.clear()
+        give_back_memory()
 
     rows = stored(docs.select(F.col(key).alias("key"), utf8(text).alias("text")).mapInPandas(
         scored, f"row long, key {kind}, n_tokens long, n_known long, logs double, score double, word long, run long"), "scores")
