@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.columns import crc32_bucket
 from orchard.operators.feed import current_reviews
-from orchard.operators.ranking import count_by_key, top_k
+from orchard.operators.ranking import count_by_key, top_k, top_k_per_group
 from orchard.session import scratch_path
 from orchard.sources import sinks, tables
 
@@ -81,3 +81,17 @@ def business_partition_report(spark: SparkSession, base_dir: str, n: int = DEFAU
     sinks.write_json_record(summary.join(top_lists, "layout"),
                             f"{out_dir or scratch_path(spark, 'report')}/business_partition_report")
     return report
+
+
+def partition_top_businesses(spark: SparkSession, base_dir: str, n: int = DEFAULT_BUCKETS,
+                             k: int = 10) -> DataFrame:
+    """The ``k`` most-reviewed businesses within each of ``n`` CRC-32 buckets,
+    with their place among all businesses where that is at most ``k``."""
+    if n < 1:
+        raise ValueError("n must be >= 1")
+    counts = _business_counts(spark, base_dir).withColumn("partition_id", crc32_bucket("business_id", n))
+    local = top_k_per_group(counts, "partition_id", "n_review", "business_id", k)
+    overall = top_k(counts, "n_review", "business_id", k).select(
+        F.col("business_id").alias("top_id"), F.col("rank").alias("overall_rank"))
+    return (local.join(F.broadcast(overall), F.col("business_id").eqNullSafe(F.col("top_id")), "left")  # k rows
+            .select("partition_id", F.col("rank").alias("local_rank"), "business_id", "n_review", "overall_rank"))

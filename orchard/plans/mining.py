@@ -103,6 +103,31 @@ def frequent_user_sets(spark: SparkSession, base_dir: str, support: int | None =
                            "frequent_user_sets", chunks)
 
 
+def repeat_visitor_rate(spark: SparkSession, base_dir: str, support: int | None = None, m: int = 3, k: int = 1,
+                        share: float = VISIT_SHARE) -> DataFrame:
+    """Per venue, the most frequent set of ``m`` venues with it, and the share
+    of its visitors who went to at least ``k`` others of that set.
+
+    Sets need ``support`` visitors; ties go to the first set by its sorted
+    items. Venues in no such set have nulls."""
+    if not 1 <= k < m:
+        raise ValueError("k must be from 1 to m - 1")
+    edges = _visit_edges(spark, base_dir, 1)
+    sets = I.apriori(edges, _resolve_support(edges, support, share), max_k=m).where(F.size("itemset") == m)
+    best = (sets.select(F.explode("itemset").alias("item"), F.struct((-F.col("support")).alias("rare"), "itemset").alias("s"))
+            .groupBy("item").agg(F.min("s")["itemset"].alias("itemset")))
+    others = best.select("item", F.explode("itemset").alias("other")).where(F.col("item") != F.col("other"))
+    repeats = (others.join(edges.withColumnRenamed("item", "other"), "other")
+               .join(edges, ["basket_id", "item"], "left_semi")
+               .groupBy("item", "basket_id").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("item").agg(F.count_if(F.col("n") >= k).alias("n_repeat")))
+    return (edges.groupBy("item").agg(F.count(F.lit(1)).alias("n_visitors"))
+            .join(best, "item", "left").join(repeats, "item", "left")
+            .withColumn("n_repeat", F.when(F.col("itemset").isNotNull(), F.coalesce("n_repeat", F.lit(0))))
+            .select(F.col("item").alias("business_id"), "n_visitors", "itemset", "n_repeat",
+                    (F.col("n_repeat") / F.col("n_visitors")).alias("rate")))
+
+
 def _son_edges(spark, base_dir, support, share):
     edges = _visit_edges(spark, base_dir, 1)
     return edges, _resolve_support(edges, support, share, SON_LEAST_SUPPORT)
