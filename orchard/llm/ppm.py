@@ -34,9 +34,12 @@ from orchard.session import stored
 #: Bytes that UTF-8 never has: what stands before a text, and its end.
 BEFORE, END = 0xFE, 0xFF
 _PIECE = 1 << 20
-_MEMO_LIMIT = 100_000
-#: Counted apart from words: a line break is in no word.
-_END_TOKEN = b"\n"
+#: A word's code is the sum of its bytes' numbers, each times a power of _STEP.
+_BYTES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: The code of a text's end: a line break is in no word.
+_END_CODE = _BYTES[10]
 
 
 class LongTable:
@@ -70,19 +73,26 @@ class LongTable:
         return at
 
 
-class _WordCodes(dict):
-    """XXH64 of each word as a signed number, remembered for a while."""
-
-    def __missing__(self, word: bytes) -> int:
-        code = xxhash.xxh64_intdigest(word)
-        self[word] = code = code - (1 << 64) if code >> 63 else code
-        return code
-
-
-def _tokens(text: bytes, codes: _WordCodes) -> np.ndarray:
-    words = text.split()
-    words.append(_END_TOKEN)
-    return np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
+def token_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(codes, owner): a 64-bit code for each word and for the end of every
+    text, and the text that each belongs to."""
+    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    space = _IS_SPACE[data]
+    edges = np.flatnonzero(np.diff(space, prepend=True))  # a space follows every text
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    letters, first = data[~space], np.cumsum(lengths) - lengths
+    powers = np.cumprod(np.full(lengths.max(initial=0), _STEP))
+    codes = [np.empty(0, np.uint64)]
+    cuts = np.flatnonzero(np.diff(first // _PIECE, prepend=-1))  # words by the megabyte
+    for low, high in zip(cuts, [*cuts[1:], len(first)]):
+        size, begin = lengths[low:high], first[low:high] - first[low]
+        place = np.arange(size.sum()) - np.repeat(begin, size)
+        terms = _BYTES[letters[first[low]:first[low] + len(place)]] * powers[place]
+        codes.append(np.add.reduceat(terms, begin))
+    number = np.arange(len(texts))
+    before = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    return (np.concatenate([*codes, np.full(len(texts), _END_CODE)]),
+            np.concatenate([np.repeat(number, np.diff(before, prepend=0)), number]))
 
 
 def grams(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -228,7 +238,6 @@ def count_corpus(docs: DataFrame, text: str = "text", order: int = 5) -> CorpusC
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         give_back_memory()
         held: dict[bool, list] = {True: [], False: []}
-        codes = _WordCodes()
 
         def table(kind: bool) -> pd.DataFrame:
             keys, counts = _summed(*(np.concatenate(x) for x in zip(*held[kind])))
@@ -239,12 +248,7 @@ def count_corpus(docs: DataFrame, text: str = "text", order: int = 5) -> CorpusC
             texts = batch["text"].tolist()
             for keys, _ in grams(texts, order):
                 held[False].append(np.unique(keys, return_counts=True))
-            for t in texts:
-                held[True].append((_tokens(t, codes), None))
-            words = np.concatenate([w for w, c in held[True] if c is None])
-            held[True] = [x for x in held[True] if x[1] is not None] + [np.unique(words, return_counts=True)]
-            if len(codes) > _MEMO_LIMIT:
-                codes.clear()
+            held[True].append(np.unique(token_codes(texts)[0], return_counts=True))
             for kind in (True, False):
                 if sum(len(k) for k, _ in held[kind]) > 2_000_000:
                     yield table(kind)
@@ -253,7 +257,6 @@ def count_corpus(docs: DataFrame, text: str = "text", order: int = 5) -> CorpusC
             if held[kind]:
                 yield table(kind)
                 held[kind] = []
-        codes.clear()
         give_back_memory()
 
     counts = stored(docs.select(utf8(text).alias("text"))
@@ -294,7 +297,7 @@ def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         give_back_memory()
         model, table, counts = shared.value
-        logs, codes = np.log10(counts + 0.1), _WordCodes()
+        logs = np.log10(counts + 0.1)
         nothing = {"key": None, "n_tokens": 0, "n_known": 0, "logs": 0.0, "score": 0.0}
         row = TaskContext.get().partitionId() << 33
         for batch in small_batches(batches):
@@ -304,21 +307,16 @@ def score_texts(docs: DataFrame, corpus: CorpusCounts, key: str = "doc_id", text
                 known, logs_here = model.log10(keys)
                 total += np.bincount(owner, logs_here, len(texts))
                 others.append(pd.DataFrame({"row": row + owner[~known], **nothing, "word": None, "run": keys[~known].view(np.int64)}))
-            tokens = [_tokens(t, codes) for t in texts]
-            sizes = np.array([len(t) for t in tokens])
-            words, owner = np.concatenate(tokens), np.repeat(np.arange(len(texts)), sizes)
-            at = table.find(words.view(np.uint64))
+            words, owner = token_codes(texts)
+            at = table.find(words)
             known = at >= 0
             yield pd.DataFrame({
-                "row": row + np.arange(len(texts)), "key": batch["key"].array, "n_tokens": sizes,
+                "row": row + np.arange(len(texts)), "key": batch["key"].array, "n_tokens": np.bincount(owner, minlength=len(texts)),
                 "n_known": np.bincount(owner, known, len(texts)).astype(np.int64),
                 "logs": np.bincount(owner[known], logs[at[known]], len(texts)), "score": total, "word": None, "run": None})
             yield from others
-            yield pd.DataFrame({"row": row + owner[~known], **nothing, "word": words[~known], "run": None})
+            yield pd.DataFrame({"row": row + owner[~known], **nothing, "word": words[~known].view(np.int64), "run": None})
             row += len(texts)
-            if len(codes) > _MEMO_LIMIT:
-                codes.clear()
-        codes.clear()
         give_back_memory()
 
     rows = stored(docs.select(F.col(key).alias("key"), utf8(text).alias("text")).mapInPandas(

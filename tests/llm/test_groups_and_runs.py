@@ -4,9 +4,11 @@ import hashlib
 import math
 import random
 
+
+import numpy as np
 import pytest
 
-from orchard.llm import jaccard, lloyd, periodic
+from orchard.llm import jaccard, lloyd, periodic, ppm
 from orchard.llm.queries import periodic_summary
 
 SCHEMA = "doc_id long, text string, node long, tokens string, n long, size long"
@@ -145,3 +147,12 @@ def test_periodic_summary(spark):
     assert (rows[4].start, rows[4].length, rows[4].period) == (41, 40, 1)
     assert rows[4].runs_sha256 == sha("0,40,2\n41,40,1\n") and rows[4].collapsed_sha256 == sha("go on then x")
     assert periodic_summary(_table(spark, [])).count() == 0
+
+
+def test_word_codes_are_those_of_a_plain_split():
+    rng = np.random.default_rng(5)
+    texts = [b"", b" \t", b" a  a ", b"x" * 3_000_000 + b"\x0by x", *[bytes(rng.choice(list(b"ab\n c\xc3\xa9"), 40_000).tolist()) for _ in range(40)]]
+    codes, owner = ppm.token_codes(texts)
+    plain = [(w, number) for number, t in enumerate(texts) for w in t.split()] + [(None, number) for number in range(len(texts))]
+    assert owner.tolist() == [number for _, number in plain]
+    assert len(set(zip(codes.tolist(), (w for w, _ in plain)))) == len(set(codes.tolist())) == len({w for w, _ in plain})
