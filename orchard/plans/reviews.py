@@ -27,21 +27,22 @@ def _one_row_join(*frames: DataFrame) -> DataFrame:
     return out.drop("_one")
 
 
-def review_summary_of(cur: DataFrame, year: int = 2018, k: int = 10) -> DataFrame:
-    """One summary record of current reviews.
+def summary_counts(cur: DataFrame, year: int) -> DataFrame:
+    """Current reviews per user, per business and in all, as rows (user_id,
+    business_id, gid, n, n_year) from a single GROUPING SETS aggregation.
 
-    A single GROUPING SETS aggregation over one dedup shuffle yields the
-    per-user counts, the per-business counts and the grand totals together.
-    That aggregate (one row per user and per business) is checkpointed, so
-    the feed is scanned and shuffled once and every part of the record reads
-    the small table.
+    ``gid`` is 1 for a user's row, 2 for a business's and 3 for the totals.
     """
     sets = cur.groupingSets([["user_id"], ["business_id"], []], "user_id", "business_id")
-    parts_of = _checkpoint(sets.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("date").contains(str(year))).alias("n_year"),
-        F.grouping_id().alias("gid")))
-    # grouping_id bits: user_id is the high bit, business_id the low bit
+    return sets.agg(F.count(F.lit(1)).alias("n"),
+                    F.count_if(F.col("date").contains(str(year))).alias("n_year"),
+                    F.grouping_id().cast("int").alias("gid"))
+
+
+def summary_record(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The summary record of :func:`summary_counts`. The counts are
+    checkpointed, so every part of the record reads the small table."""
+    parts_of = _checkpoint(counts)
     totals = parts_of.where(F.col("gid") == 3).select(F.col("n").alias("n_review"),
                                                       F.col("n_year").alias("n_review_year"))
     parts = [totals]
@@ -55,6 +56,11 @@ def review_summary_of(cur: DataFrame, year: int = 2018, k: int = 10) -> DataFram
                       "n_business", "top_businesses")
 
 
+def review_summary_of(cur: DataFrame, year: int = 2018, k: int = 10) -> DataFrame:
+    """One summary record of current reviews; they are read and shuffled once."""
+    return summary_record(summary_counts(cur, year), k)
+
+
 def review_summary(spark: SparkSession, base_dir: str, year: int = 2018, k: int = 10,
                    out_dir: str | None = None) -> DataFrame:
     """Totals, reviews in ``year``, distinct users and businesses, and the

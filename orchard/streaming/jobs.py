@@ -15,12 +15,12 @@ from pyspark.sql import types as T
 
 from orchard.functions.columns import parse_review_time, utc_date
 from orchard.operators.baskets import purchase_pairs
-from orchard.operators.feed import merge_deliveries, valid_stars
+from orchard.operators.feed import latest_deliveries, one_delivery_each, valid_stars
 from orchard.operators.ranking import rank_all, top_k_per_group
 from orchard.operators.ratings import cleaned_directory
 from orchard.plans.feed_table import REVIEW_TABLE_SCHEMA
-from orchard.plans.reviews import review_summary_of
-from orchard.session import scratch_path
+from orchard.plans.reviews import review_summary_of, summary_counts, summary_record
+from orchard.session import scratch_path, stored
 from orchard.sources import sinks, tables
 from orchard.streaming.state import VersionedState
 
@@ -73,13 +73,13 @@ def review_feed_stream_ingest(spark: SparkSession, base_dir: str, state_root: st
     """Stream the feed into the deduplicated review table (latest delivery
     per review_id, deliveries counted) and return the table once drained."""
     state_root, checkpoint = _folders(spark, state_root, checkpoint, "ingest")
-    state = VersionedState(spark, state_root, {"reviews": REVIEW_TABLE_SCHEMA})
+    state = VersionedState(spark, state_root, {"reviews": REVIEW_TABLE_SCHEMA}, {"reviews": latest_deliveries})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = _batch_key(batch, state, batch_id)
         if state.applied(key):
             return
-        state.commit(key, {"reviews": merge_deliveries(state.table("reviews"), batch)})
+        state.commit(key, {"reviews": latest_deliveries(one_delivery_each(batch, tables.REVIEW_SCHEMA.fieldNames()))})
 
     _run(feed_stream(spark, base_dir, max_files=max_files), handle, checkpoint)
     return state.table("reviews")
@@ -94,9 +94,15 @@ FIRST_SCHEMA = T.StructType([T.StructField("review_id", T.StringType()),
                              T.StructField("counted", T.BooleanType())])
 
 
-def _first_arrival_deltas(batch: DataFrame, first: DataFrame, k1, k2, counted):
-    """Fold a batch into the table of first arrivals and return
-    (new first-arrival table, count deltas per (k1, k2)).
+def _earliest(rows: DataFrame) -> DataFrame:
+    """The first arrival of each review."""
+    return rows.groupBy("review_id").agg(
+        F.min_by(F.struct("loaded_at", "k1", "k2", "counted"), "loaded_at").alias("_f")).select("review_id", "_f.*")
+
+
+def _first_arrival_deltas(batch: DataFrame, state: VersionedState, k1, k2, counted):
+    """Compare a batch with the table of first arrivals and return
+    (its new first arrivals, count deltas per (k1, k2)).
 
     A review's first arrival is its earliest delivery by ``loaded_at``, so
     the result does not depend on the order batches are processed in: when a
@@ -105,29 +111,18 @@ def _first_arrival_deltas(batch: DataFrame, first: DataFrame, k1, k2, counted):
     """
     keyed = batch.select("review_id", "loaded_at", k1.alias("k1"), k2.alias("k2"),
                          F.coalesce(counted, F.lit(False)).alias("counted"))
-    # earliest delivery per review in the batch, as a partial aggregate
-    first_in_batch = keyed.groupBy("review_id").agg(
-        F.min_by(F.struct("loaded_at", "k1", "k2", "counted"), "loaded_at").alias("_f"))
-    cand = first_in_batch.select("review_id", "_f.*")
-    old = first.select("review_id", F.col("loaded_at").alias("old_at"),
-                       F.col("k1").alias("old_k1"), F.col("k2").alias("old_k2"),
-                       F.col("counted").alias("old_counted"))
-    joined = cand.join(old, "review_id", "left")
-    winners = joined.where(F.col("old_at").isNull() | (F.col("loaded_at") < F.col("old_at")))
+    # written once, so that its size is known and a small batch doesn't make the known arrivals travel
+    cand = stored(_earliest(keyed), "arrivals")
+    old = state.table("first", among=cand.select("review_id")).select(
+        "review_id", F.col("loaded_at").alias("old_at"), F.col("k1").alias("old_k1"),
+        F.col("k2").alias("old_k2"), F.col("counted").alias("old_counted"))
+    winners = stored(cand.join(old, "review_id", "left")
+                     .where(F.col("old_at").isNull() | (F.col("loaded_at") < F.col("old_at"))), "arrivals")
     plus = winners.where("counted").select("k1", "k2", F.lit(1).cast("long").alias("n_review"))
     minus = winners.where(F.col("old_counted") == True)\
         .select(F.col("old_k1").alias("k1"), F.col("old_k2").alias("k2"),
                 F.lit(-1).cast("long").alias("n_review"))
-    replaced = winners.select("review_id")
-    updated = (first.join(replaced, "review_id", "left_anti")
-               .unionByName(winners.select(*FIRST_SCHEMA.fieldNames())))
-    return updated, plus.unionByName(minus)
-
-
-def _add_counts(counts: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    return (counts.unionByName(delta).groupBy(*keys)
-            .agg(F.sum("n_review").alias("n_review"))
-            .where(F.col("n_review") != 0))
+    return winners.select(*FIRST_SCHEMA.fieldNames()), plus.unionByName(minus)
 
 
 DAILY_SCHEMA = T.StructType([T.StructField("business_id", T.StringType()),
@@ -137,6 +132,11 @@ DAILY_SCHEMA = T.StructType([T.StructField("business_id", T.StringType()),
 CLOCK_SCHEMA = T.StructType([T.StructField("max_loaded", T.TimestampType())])
 
 
+def _summed_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("business_id", "day").agg(F.sum("n_review").alias("n_review"),
+                                                  F.bool_or("closed").alias("closed"))
+
+
 def stream_daily_business_counts(spark: SparkSession, base_dir: str, lateness_days: int = 7,
                                  state_root: str | None = None, checkpoint: str | None = None,
                                  max_files: int | None = 1) -> DataFrame:
@@ -146,7 +146,8 @@ def stream_daily_business_counts(spark: SparkSession, base_dir: str, lateness_da
     time passes that limit; closed days are flagged in the table."""
     state_root, checkpoint = _folders(spark, state_root, checkpoint, "daily")
     state = VersionedState(spark, state_root, {"first": FIRST_SCHEMA, "counts": DAILY_SCHEMA,
-                                               "clock": CLOCK_SCHEMA})
+                                               "clock": CLOCK_SCHEMA},
+                           {"first": _earliest, "counts": _summed_days})
     written = parse_review_time("date")
     day_end = F.unix_micros(written) - F.pmod(F.unix_micros(written), F.lit(DAY_MICROS)) \
         + DAY_MICROS
@@ -157,21 +158,25 @@ def stream_daily_business_counts(spark: SparkSession, base_dir: str, lateness_da
         key = _batch_key(batch, state, batch_id)
         if state.applied(key):
             return
-        first, delta = _first_arrival_deltas(batch, state.table("first"), F.col("business_id"),
-                                             utc_date(written), counted)
-        delta = delta.select(F.col("k1").alias("business_id"), F.col("k2").alias("day"),
-                             "n_review")
-        clock = state.table("clock").unionByName(batch.agg(F.max("loaded_at").alias("max_loaded")))\
-            .agg(F.max("max_loaded").alias("max_loaded"))
-        counts = _add_counts(state.table("counts").drop("closed"), delta, ["business_id", "day"])
-        now = clock.collect()[0]["max_loaded"]
-        limit = F.unix_micros(F.lit(now)) if now is not None else F.lit(None)
-        closed = (F.unix_date("day").cast("long") + 1 + lateness_days) * DAY_MICROS <= limit
-        counts = counts.withColumn("closed", F.coalesce(closed, F.lit(False)))
-        state.commit(key, {"first": first, "counts": counts, "clock": clock})
+        first, delta = _first_arrival_deltas(batch, state, F.col("business_id"), utc_date(written), counted)
+        before = state.table("clock").agg(F.max(F.unix_micros("max_loaded"))).first()[0]
+        landed = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+        now = max((t for t in (before, landed) if t is not None), default=None)
+
+        def closed(at: int | None):
+            limit = F.lit(at).cast("long")
+            return F.coalesce((F.unix_date("day").cast("long") + 1 + lateness_days) * DAY_MICROS <= limit, F.lit(False))
+
+        counts = _summed_days(delta.select(F.col("k1").alias("business_id"), F.col("k2").alias("day"), "n_review")
+                              .withColumn("closed", closed(now)))
+        # each day is appended as closed once, when the clock passes its limit
+        ended = (state.table("counts").where(closed(now) & ~closed(before))
+                 .select("business_id", "day", F.lit(0).cast("long").alias("n_review"), F.lit(True).alias("closed")))
+        clock = spark.range(1).select(F.timestamp_micros(F.lit(now).cast("long")).alias("max_loaded"))
+        state.commit(key, {"first": first, "counts": counts.unionByName(ended), "clock": clock})
 
     _run(feed_stream(spark, base_dir, max_files=max_files), handle, checkpoint)
-    return state.table("counts").select("business_id", "day", "n_review")
+    return state.table("counts").where(F.col("n_review") != 0).select("business_id", "day", "n_review")
 
 
 LOAD_DAY_SCHEMA = T.StructType([T.StructField("load_day", T.DateType()),
@@ -179,62 +184,69 @@ LOAD_DAY_SCHEMA = T.StructType([T.StructField("load_day", T.DateType()),
                                 T.StructField("n_review", T.LongType())])
 
 
+def _summed_load_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("load_day", "business_id").agg(F.sum("n_review").alias("n_review")).where(F.col("n_review") != 0)
+
+
 def stream_trending_businesses(spark: SparkSession, base_dir: str, k: int = 5,
                                state_root: str | None = None, checkpoint: str | None = None,
                                max_files: int | None = 1) -> DataFrame:
     """Per UTC landing day, the ``k`` businesses receiving the most new
     reviews (first arrivals with a business id)."""
     state_root, checkpoint = _folders(spark, state_root, checkpoint, "trending")
-    state = VersionedState(spark, state_root, {"first": FIRST_SCHEMA, "counts": LOAD_DAY_SCHEMA})
+    state = VersionedState(spark, state_root, {"first": FIRST_SCHEMA, "counts": LOAD_DAY_SCHEMA},
+                           {"first": _earliest, "counts": _summed_load_days})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = _batch_key(batch, state, batch_id)
         if state.applied(key):
             return
-        first, delta = _first_arrival_deltas(batch, state.table("first"), F.col("business_id"),
+        first, delta = _first_arrival_deltas(batch, state, F.col("business_id"),
                                              utc_date("loaded_at"),
                                              F.col("business_id").isNotNull())
         delta = delta.select(F.col("k2").alias("load_day"), F.col("k1").alias("business_id"),
                              "n_review")
-        counts = _add_counts(state.table("counts"), delta, ["load_day", "business_id"])
-        state.commit(key, {"first": first, "counts": counts})
+        state.commit(key, {"first": first, "counts": _summed_load_days(delta)})
 
     _run(feed_stream(spark, base_dir, max_files=max_files), handle, checkpoint)
     return top_k_per_group(state.table("counts"), "load_day", "n_review", "business_id", k)\
         .select("load_day", "rank", "business_id", "n_review")
 
 
+LATE_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()),
+                            T.StructField("n_rows", T.LongType()),
+                            T.StructField("n_late", T.LongType())])
+
+
+def _summed_years(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("year").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late"))
+
+
 def stream_late_review_counts(spark: SparkSession, base_dir: str,
                               checkpoint: str | None = None,
                               max_files: int | None = 1) -> DataFrame:
     """Running count per review year of rows with a well-formed date, and of
     those landing more than 24 hours after it (every row, repeats included).
 
-    A native streaming aggregation: its state lives in the checkpoint's state
-    store, and the complete result is rewritten after each batch to a folder
-    beside the checkpoint, where later runs without new rows find it.
+    Each batch adds its counts per year to a small table beside the
+    checkpoint, where later runs without new rows find it.
     """
     checkpoint = checkpoint or scratch_path(spark, "late-checkpoint")
-    out = f"{checkpoint.rstrip('/')}-counts"
+    state = VersionedState(spark, f"{checkpoint.rstrip('/')}-counts", {"years": LATE_SCHEMA}, {"years": _summed_years})
     written = parse_review_time("date")
-    stream = (feed_stream(spark, base_dir, max_files=max_files)
-              .where(written.isNotNull())
-              .groupBy(F.substring("date", 1, 4).cast("int").alias("year"))
-              .agg(F.count(F.lit(1)).alias("n_rows"),
-                   F.count_if(F.unix_micros("loaded_at") - F.unix_micros(written) > DAY_MICROS)
-                   .alias("n_late")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        key = _batch_key(batch, state, batch_id)
+        if state.applied(key):
+            return
+        late = F.unix_micros("loaded_at") - F.unix_micros(written) > DAY_MICROS
+        rows = batch.where(written.isNotNull()).select(
+            F.substring("date", 1, 4).cast("int").alias("year"), F.lit(1).cast("long").alias("n_rows"),
+            F.coalesce(late, F.lit(False)).cast("long").alias("n_late"))
+        state.commit(key, {"years": _summed_years(rows)})
 
-    writer = (stream.writeStream.outputMode("complete").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    writer.start().awaitTermination()
-    schema = "year int, n_rows bigint, n_late bigint"
-    try:
-        return spark.read.schema(schema).parquet(out)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    _run(feed_stream(spark, base_dir, max_files=max_files), handle, checkpoint)
+    return state.table("years")
 
 
 # --- derived from the review table ----------------------------------------------
@@ -255,14 +267,18 @@ TOTALS_SCHEMA = T.StructType([T.StructField("business_id", T.StringType()),
                               T.StructField("n", T.LongType())])
 
 
-def _changed_versions(table: DataFrame, batch: DataFrame):
-    """Merge a batch into the review table and return (new table, old rows
-    of the touched ids, new rows of the touched ids)."""
-    merged = merge_deliveries(table, batch)
-    touched = batch.select("review_id").distinct()
-    old = table.join(touched, "review_id", "left_semi")
-    new = merged.join(touched, "review_id", "left_semi")
-    return merged, old, new
+def _changed_versions(state: VersionedState, batch: DataFrame):
+    """Compare a batch with the review table and return (its own rows for the
+    table, old rows of the touched ids, new rows of the touched ids)."""
+    columns = [c for c in state.schemas["reviews"].fieldNames() if c != "n_deliveries"]
+    # written once, so that its size is known and a small batch doesn't make the table travel
+    fresh = stored(latest_deliveries(one_delivery_each(batch, columns)), "deliveries")
+    old = stored(state.table("reviews", among=fresh.select("review_id")), "deliveries")
+    return fresh, old, latest_deliveries(old.unionByName(fresh))
+
+
+def _summed_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("business_id").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
 
 
 def stream_city_ratings(spark: SparkSession, base_dir: str, state_root: str | None = None,
@@ -279,11 +295,12 @@ def stream_city_ratings(spark: SparkSession, base_dir: str, state_root: str | No
     """
     state_root, checkpoint = _folders(spark, state_root, checkpoint, "city")
     slim = _slim_schema(CITY_COLUMNS)
-    state = VersionedState(spark, state_root, {"reviews": slim, "totals": TOTALS_SCHEMA})
+    state = VersionedState(spark, state_root, {"reviews": slim, "totals": TOTALS_SCHEMA},
+                           {"reviews": latest_deliveries, "totals": _summed_totals})
     cities = cleaned_directory(tables.businesses(spark, directory_dir or base_dir), "city")
 
     def ranking(totals: DataFrame) -> DataFrame:
-        means = (totals.join(cities, "business_id")
+        means = (totals.where(F.col("n") != 0).join(cities, "business_id")
                  .groupBy("city").agg((F.sum("total") / F.sum("n")).alias("stars")))
         return rank_all(means, "stars", "city").select("rank", "city", "stars")
 
@@ -296,13 +313,9 @@ def stream_city_ratings(spark: SparkSession, base_dir: str, state_root: str | No
         key = _batch_key(batch, state, batch_id)
         if state.applied(key):
             return
-        batch = batch.select(*[c for c in slim.fieldNames() if c != "n_deliveries"])
-        merged, old, new = _changed_versions(state.table("reviews"), batch)
+        fresh, old, new = _changed_versions(state, batch)
         delta = contribution(new, 1).unionByName(contribution(old, -1))
-        totals = (state.table("totals").unionByName(delta).groupBy("business_id")
-                  .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-                  .where(F.col("n") != 0))
-        state.commit(key, {"reviews": merged, "totals": totals})
+        state.commit(key, {"reviews": fresh, "totals": _summed_totals(delta)})
         sinks.write_ranked_csv(ranking(state.table("totals")), f"{out_dir or state_root}/city_ratings_live",
                                ["city", "stars"])
 
@@ -310,26 +323,51 @@ def stream_city_ratings(spark: SparkSession, base_dir: str, state_root: str | No
     return ranking(state.table("totals"))
 
 
+COUNTS_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
+                              T.StructField("business_id", T.StringType()),
+                              T.StructField("gid", T.IntegerType()),
+                              T.StructField("year", T.IntegerType()),
+                              T.StructField("n", T.LongType()),
+                              T.StructField("n_year", T.LongType())])
+
+
+def _summed_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "business_id", "gid", "year").agg(F.sum("n").alias("n"), F.sum("n_year").alias("n_year"))
+
+
 def stream_review_summary(spark: SparkSession, base_dir: str, year: int = 2018, k: int = 10,
                           state_root: str | None = None, checkpoint: str | None = None,
                           max_files: int | None = 1, out_dir: str | None = None) -> DataFrame:
-    """The review summary record kept current by the stream; with
-    ``out_dir`` the JSON report is rewritten after every batch."""
+    """The review summary record kept current by the stream; the JSON report
+    is rewritten after every batch.
+
+    The reviews that a batch touches change the counts per user and business,
+    and the report comes from these counts. If the kept counts are for another
+    ``year``, it comes from the whole review table.
+    """
     state_root, checkpoint = _folders(spark, state_root, checkpoint, "summary")
     slim = _slim_schema(SUMMARY_COLUMNS)
-    state = VersionedState(spark, state_root, {"reviews": slim})
+    state = VersionedState(spark, state_root, {"reviews": slim, "counts": COUNTS_SCHEMA},
+                           {"reviews": latest_deliveries, "counts": _summed_counts})
+    one_year = state.table("counts").where(F.col("year") != year).isEmpty()
+
+    def record() -> DataFrame:
+        if one_year:
+            return summary_record(state.table("counts").where(F.col("n") != 0), k)
+        return review_summary_of(state.table("reviews"), year, k)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = _batch_key(batch, state, batch_id)
         if state.applied(key):
             return
-        batch = batch.select(*[c for c in slim.fieldNames() if c != "n_deliveries"])
-        state.commit(key, {"reviews": merge_deliveries(state.table("reviews"), batch)})
-        sinks.write_json_record(review_summary_of(state.table("reviews"), year, k),
-                                f"{out_dir or state_root}/review_summary_live")
+        fresh, old, new = _changed_versions(state, batch)
+        gone = summary_counts(old, year).withColumns({"n": -F.col("n"), "n_year": -F.col("n_year")})
+        delta = summary_counts(new, year).unionByName(gone).withColumn("year", F.lit(year))
+        state.commit(key, {"reviews": fresh, "counts": _summed_counts(delta)})
+        sinks.write_json_record(record(), f"{out_dir or state_root}/review_summary_live")
 
     _run(feed_stream(spark, base_dir, max_files=max_files), handle, checkpoint)
-    return review_summary_of(state.table("reviews"), year, k)
+    return record()
 
 
 # --- grocery baskets -------------------------------------------------------------
@@ -340,6 +378,12 @@ BASKET_SCHEMA = T.StructType([T.StructField("basket_id", T.StringType()),
                               T.StructField("n_distinct", T.IntegerType())])
 
 
+def _joined_baskets(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("basket_id").agg(F.array_sort(F.flatten(F.collect_list("items"))).alias("items"))
+            .select("basket_id", "items", F.size("items").alias("n_lines"),
+                    F.size(F.array_distinct("items")).alias("n_distinct")))
+
+
 def stream_grocery_baskets(spark: SparkSession, base_dir: str, state_root: str | None = None,
                            checkpoint: str | None = None,
                            max_files: int | None = 1) -> DataFrame:
@@ -350,7 +394,7 @@ def stream_grocery_baskets(spark: SparkSession, base_dir: str, state_root: str |
     cut of the stream into batches gives the same baskets.
     """
     state_root, checkpoint = _folders(spark, state_root, checkpoint, "baskets")
-    state = VersionedState(spark, state_root, {"baskets": BASKET_SCHEMA})
+    state = VersionedState(spark, state_root, {"baskets": BASKET_SCHEMA}, {"baskets": _joined_baskets})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = _batch_key(batch, state, batch_id)
@@ -358,12 +402,7 @@ def stream_grocery_baskets(spark: SparkSession, base_dir: str, state_root: str |
             return
         pairs = purchase_pairs(batch).where(F.col("item").isNotNull())
         fresh = pairs.groupBy("basket_id").agg(F.collect_list("item").alias("items"))
-        merged = (state.table("baskets").select("basket_id", "items").unionByName(fresh)
-                  .groupBy("basket_id")
-                  .agg(F.array_sort(F.flatten(F.collect_list("items"))).alias("items"))
-                  .select("basket_id", "items", F.size("items").alias("n_lines"),
-                          F.size(F.array_distinct("items")).alias("n_distinct")))
-        state.commit(key, {"baskets": merged})
+        state.commit(key, {"baskets": _joined_baskets(fresh)})
 
     stream = feed_stream(spark, base_dir, name="grocery_lines", schema=tables.GROCERY_SCHEMA,
                          max_files=max_files)

@@ -131,3 +131,43 @@ def test_late_counts_stay_when_nothing_is_new(spark):
     feed, progress = f"{data_root()}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/c"
     first = normalized(J.stream_late_review_counts(spark, feed, checkpoint=progress).collect())
     assert first and normalized(J.stream_late_review_counts(spark, feed, checkpoint=progress).collect()) == first
+
+
+def test_parts_of_a_state_add_up(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from orchard.streaming import state as ST
+    monkeypatch.setattr(ST, "FAN", 2)
+    summed = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    schema = J.T.StructType([J.T.StructField("k", J.T.StringType()), J.T.StructField("n", J.T.LongType())])
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/s"
+    state = ST.VersionedState(spark, root, {"sums": schema}, {"sums": summed})
+    for i in range(7):
+        state.commit(f"b{i}", {"sums": spark.createDataFrame([("all", 1), (f"k{i}", 5)], schema)})
+    again = ST.VersionedState(spark, root, {"sums": schema}, {"sums": summed})
+    for version in (3, 4, 7):
+        want = {"all": version} | {f"k{i}": 5 for i in range(version)}
+        assert {r.k: r.n for r in again.table("sums", version).collect()} == want
+    one = again.table("sums", among=spark.createDataFrame([("all",)], "k string"))
+    assert [tuple(r) for r in one.collect()] == [("all", 7)]
+
+
+def _feed_of_new_reviews(spark, files=5, rows=20):
+    """Files of made-up reviews, no two alike."""
+    from orchard.sources.tables import REVIEW_SCHEMA
+    feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(files * rows, numPartitions=files).selectExpr(
+        "string(id) review_id", "'u' user_id", "string(id % 3) business_id", "4D stars", "0L useful", "0L funny", "0L cool",
+        "'fine' text", "'2020-01-01 10:00:00' date", "timestamp'2020-01-01 12:00:00' loaded_at",
+    ).select(*REVIEW_SCHEMA.fieldNames()).write.parquet(f"{feed}/review_records.parquet")
+    return feed, files * rows
+
+
+@pytest.mark.parametrize("job, table", [(J.review_feed_stream_ingest, "reviews")])
+def test_a_batch_writes_only_its_own_reviews(spark, job, table):
+    feed, n = _feed_of_new_reviews(spark)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/s"
+    kwargs = {"directory_dir": f"{data_root()}/sf0.001"} if "directory_dir" in job.__code__.co_varnames else {}
+    job(spark, feed, state_root=root, **kwargs).collect()
+    written = glob.glob(f"{root}/v*/{table}*")
+    assert len(written) == 5 and sum(spark.read.parquet(p).count() for p in written) == n
