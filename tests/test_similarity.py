@@ -160,3 +160,27 @@ def test_exact_join_same_under_both_verify_plans(spark):
     rows = {(r.id_a, r.id_b, r.n_common) for r in S.exact_jaccard_pairs(sets, 0.5, 0).collect()}
     arr = {(r.id_a, r.id_b, r.n_common) for r in S.exact_jaccard_pairs(sets, 0.5).collect()}
     assert rows == arr and rows
+
+
+def test_blocks_find_every_shared_pair(spark, monkeypatch):
+    """Pairs and groups don't depend on how sets are dealt into blocks."""
+    import random
+    from itertools import combinations
+
+    from orchard.operators import graph as G
+    from orchard.operators import similarity as S
+    draw = random.Random(5)
+    sets = {f"u{i}": {f"t{int(draw.paretovariate(0.6))}" for _ in range(draw.randint(1, 9))} for i in range(90)}
+    rows = spark.createDataFrame([(u, t) for u, ts in sets.items() for t in ts], "u string, t string")
+    want = {(a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2) if len(sets[a] & sets[b]) >= 3}
+    root = {u: u for u in sets}
+    for _ in sets:
+        for a, b, _n in want:
+            root[a] = root[b] = min(root[a], root[b])
+    linked = {u for a, b, _n in want for u in (a, b)}
+    for block in (1000, 20):
+        monkeypatch.setattr(S, "BLOCK", block)
+        tokens = S.token_sets(rows, "u", "t")
+        assert {tuple(r) for r in S.overlap_pairs(tokens, 3).collect()} == want
+        links = S.overlap_links(tokens, 3)
+        assert {tuple(r) for r in G.connected_components(links).collect()} == {(u, root[u]) for u in linked}
