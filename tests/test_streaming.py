@@ -163,7 +163,10 @@ def _feed_of_new_reviews(spark, files=5, rows=20):
     return feed, files * rows
 
 
-@pytest.mark.parametrize("job, table", [(J.review_feed_stream_ingest, "reviews")])
+@pytest.mark.parametrize("job, table", [
+    (J.review_feed_stream_ingest, "reviews"),
+    (J.stream_daily_business_counts, "first"),
+])
 def test_a_batch_writes_only_its_own_reviews(spark, job, table):
     feed, n = _feed_of_new_reviews(spark)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/s"
