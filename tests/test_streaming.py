@@ -166,6 +166,7 @@ def _feed_of_new_reviews(spark, files=5, rows=20):
 @pytest.mark.parametrize("job, table", [
     (J.review_feed_stream_ingest, "reviews"),
     (J.stream_daily_business_counts, "first"),
+    (J.stream_trending_businesses, "first"),
 ])
 def test_a_batch_writes_only_its_own_reviews(spark, job, table):
     feed, n = _feed_of_new_reviews(spark)
