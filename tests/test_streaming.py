@@ -167,6 +167,7 @@ def _feed_of_new_reviews(spark, files=5, rows=20):
     (J.review_feed_stream_ingest, "reviews"),
     (J.stream_daily_business_counts, "first"),
     (J.stream_trending_businesses, "first"),
+    (J.stream_review_summary, "reviews"),
 ])
 def test_a_batch_writes_only_its_own_reviews(spark, job, table):
     feed, n = _feed_of_new_reviews(spark)
