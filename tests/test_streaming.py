@@ -168,6 +168,7 @@ def _feed_of_new_reviews(spark, files=5, rows=20):
     (J.stream_daily_business_counts, "first"),
     (J.stream_trending_businesses, "first"),
     (J.stream_review_summary, "reviews"),
+    (J.stream_city_ratings, "reviews"),
 ])
 def test_a_batch_writes_only_its_own_reviews(spark, job, table):
     feed, n = _feed_of_new_reviews(spark)
