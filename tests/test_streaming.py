@@ -177,3 +177,10 @@ def test_a_batch_writes_only_its_own_reviews(spark, job, table):
     job(spark, feed, state_root=root, **kwargs).collect()
     written = glob.glob(f"{root}/v*/{table}*")
     assert len(written) == 5 and sum(spark.read.parquet(p).count() for p in written) == n
+
+
+def test_late_counts_add_a_row_for_each_batch(spark):
+    feed, n = _feed_of_new_reviews(spark)
+    progress = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/c"
+    assert [tuple(r) for r in J.stream_late_review_counts(spark, feed, checkpoint=progress).collect()] == [(2020, n, 0)]
+    assert [spark.read.parquet(p).count() for p in glob.glob(f"{progress}-counts/v*/years-0")] == [1] * 5
