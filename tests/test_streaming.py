@@ -184,3 +184,13 @@ def test_late_counts_add_a_row_for_each_batch(spark):
     progress = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/c"
     assert [tuple(r) for r in J.stream_late_review_counts(spark, feed, checkpoint=progress).collect()] == [(2020, n, 0)]
     assert [spark.read.parquet(p).count() for p in glob.glob(f"{progress}-counts/v*/years-0")] == [1] * 5
+
+
+def test_a_batch_writes_only_its_own_baskets(spark):
+    """Files of made-up grocery lines, each with customers of its own."""
+    feed, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    spark.range(60, numPartitions=5).selectExpr(
+        "'1/5/2021' transaction_dt", "lpad(id, 8, '0') customer_id", "'30-34' age_group", "'Z110' pin_code", "'100101' product_subclass",
+        "'4710000000017' product_id", "'1' amount", "'5' asset", "'6' sales_price").write.parquet(f"{feed}/grocery_lines.parquet")
+    assert J.stream_grocery_baskets(spark, feed, state_root=f"{root}/s").count() == 60
+    assert sum(spark.read.parquet(p).count() for p in glob.glob(f"{root}/s/v*/baskets*")) == 60
