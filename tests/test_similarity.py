@@ -184,3 +184,37 @@ def test_blocks_find_every_shared_pair(spark, monkeypatch):
         assert {tuple(r) for r in S.overlap_pairs(tokens, 3).collect()} == want
         links = S.overlap_links(tokens, 3)
         assert {tuple(r) for r in G.connected_components(links).collect()} == {(u, root[u]) for u in linked}
+
+
+def test_labels_spread_without_stored_edges(spark, monkeypatch):
+    """Labels follow the rule however sets are dealt into blocks, and no edges
+    are written: the 120 sets of the first group are all linked."""
+    import random
+    from collections import Counter
+    from itertools import combinations
+    from pathlib import Path
+
+    from orchard.operators import graph as G
+    from orchard.operators import similarity as S
+    from orchard.session import checkpoint_root
+    draw = random.Random(3)
+    sets = {f"a{i}": {"x", "y", f"own{i}"} for i in range(120)}
+    sets |= {f"b{i}": {f"t{int(draw.paretovariate(0.7))}" for _ in range(draw.randint(1, 8))} for i in range(80)}
+    rows = spark.createDataFrame([(u, v) for u, vs in sets.items() for v in vs], "u string, v string")
+    near = defaultdict(set)
+    for a, b in combinations(sets, 2):
+        if len(sets[a] & sets[b]) >= 2:
+            near[a].add(b)
+            near[b].add(a)
+    checkpoints = lambda: set(Path(checkpoint_root(spark).removeprefix("file:")).rglob("rdd-*"))
+    for rounds in (0, 1, 2, 5):
+        want = {u: u for u in near}
+        for _ in range(rounds):
+            votes = {u: Counter(want[v] for v in near[u]) for u in near}
+            want = {u: min(votes[u], key=lambda label: (-votes[u][label], label)) for u in near}
+        for block in ((1000, 20) if rounds == 2 else (1000,)):
+            monkeypatch.setattr(S, "BLOCK", block)
+            before = checkpoints()
+            found = G.label_propagation(S.token_sets(rows, "u", "v"), 2, rounds).collect()
+            assert {r.node: r.label for r in found} == want and len(found) == len(want)
+            assert checkpoints() == before
