@@ -1,7 +1,8 @@
 """Streaming jobs over the review feed and the grocery lines.
 
 Sources are Parquet folders read with ``readStream`` and a declared schema;
-``maxFilesPerTrigger`` sets the micro-batch size. Every job runs with an
+``max_files`` sets the micro-batch size, by default one that drains what is
+there in at most 16 batches. Every job runs with an
 ``availableNow`` trigger by default (drain what is there, then stop) and
 keeps its progress in a checkpoint folder, so running it again resumes where
 it stopped.
@@ -25,18 +26,21 @@ from orchard.sources import sinks, tables
 from orchard.streaming.state import VersionedState
 
 DAY_MICROS = 86_400_000_000
+#: Batches that drain a folder, at most. Each batch goes through the kept state
+#: once, so their number must not grow with the files.
+BACKLOG_BATCHES = 16
 
 
 def feed_stream(spark: SparkSession, source_dir: str, name: str = "review_records",
                 schema: T.StructType = tables.REVIEW_SCHEMA,
-                max_files: int | None = 1) -> DataFrame:
+                max_files: int | None = None) -> DataFrame:
     """The Parquet files named ``name`` (or ``name``/part files) under
-    ``source_dir`` as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    ``source_dir`` as a stream with a declared schema, ``max_files`` to a batch
+    or else as many as leave at most ``BACKLOG_BATCHES`` batches."""
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
     files = spark.read.schema(schema).parquet(path).inputFiles()
+    reader = spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", max_files or max(1, -(-len(files) // BACKLOG_BATCHES)))
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         # a single-file table: stream its folder, keeping only that file
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
@@ -69,7 +73,7 @@ def _batch_key(batch: DataFrame, state: VersionedState, batch_id: int) -> str:
 
 def review_feed_stream_ingest(spark: SparkSession, base_dir: str, state_root: str | None = None,
                               checkpoint: str | None = None,
-                              max_files: int | None = 1) -> DataFrame:
+                              max_files: int | None = None) -> DataFrame:
     """Stream the feed into the deduplicated review table (latest delivery
     per review_id, deliveries counted) and return the table once drained."""
     state_root, checkpoint = _folders(spark, state_root, checkpoint, "ingest")
@@ -139,7 +143,7 @@ def _summed_days(rows: DataFrame) -> DataFrame:
 
 def stream_daily_business_counts(spark: SparkSession, base_dir: str, lateness_days: int = 7,
                                  state_root: str | None = None, checkpoint: str | None = None,
-                                 max_files: int | None = 1) -> DataFrame:
+                                 max_files: int | None = None) -> DataFrame:
     """Reviews per (business, review day) from the stream, counting a review
     once (its first arrival), and only if it lands before the end of its day
     plus ``lateness_days``. A day is closed (final) once the feed's landing

@@ -186,11 +186,34 @@ def test_late_counts_add_a_row_for_each_batch(spark):
     assert [spark.read.parquet(p).count() for p in glob.glob(f"{progress}-counts/v*/years-0")] == [1] * 5
 
 
-def test_a_batch_writes_only_its_own_baskets(spark):
+def _feed_of_new_lines(spark):
     """Files of made-up grocery lines, each with customers of its own."""
-    feed, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.range(60, numPartitions=5).selectExpr(
         "'1/5/2021' transaction_dt", "lpad(id, 8, '0') customer_id", "'30-34' age_group", "'Z110' pin_code", "'100101' product_subclass",
         "'4710000000017' product_id", "'1' amount", "'5' asset", "'6' sales_price").write.parquet(f"{feed}/grocery_lines.parquet")
+    return feed
+
+
+def test_a_batch_writes_only_its_own_baskets(spark):
+    feed, root = _feed_of_new_lines(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     assert J.stream_grocery_baskets(spark, feed, state_root=f"{root}/s").count() == 60
     assert sum(spark.read.parquet(p).count() for p in glob.glob(f"{root}/s/v*/baskets*")) == 60
+
+
+@pytest.mark.parametrize("job", [
+    J.stream_daily_business_counts,
+    J.review_feed_stream_ingest,
+], ids=lambda j: j.__name__)
+def test_many_files_take_few_batches(spark, monkeypatch, job):
+    """Batches that go through the kept state don't grow in number with the files."""
+    monkeypatch.setattr(J, "BACKLOG_BATCHES", 2)
+    feed = _feed_of_new_lines(spark) if job is J.stream_grocery_baskets else _feed_of_new_reviews(spark)[0]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/s"
+    kwargs = {"directory_dir": f"{data_root()}/sf0.001"} if "directory_dir" in job.__code__.co_varnames else {}
+    if job is J.stream_late_review_counts:
+        job(spark, feed, checkpoint=root)
+        root += "-counts"
+    else:
+        job(spark, feed, state_root=root, **kwargs)
+    assert len(glob.glob(f"{root}/v*")) == 2
