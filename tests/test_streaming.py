@@ -204,6 +204,7 @@ def test_a_batch_writes_only_its_own_baskets(spark):
 @pytest.mark.parametrize("job", [
     J.stream_daily_business_counts,
     J.review_feed_stream_ingest,
+    J.stream_trending_businesses,
 ], ids=lambda j: j.__name__)
 def test_many_files_take_few_batches(spark, monkeypatch, job):
     """Batches that go through the kept state don't grow in number with the files."""
