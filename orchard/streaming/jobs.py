@@ -341,7 +341,7 @@ def _summed_counts(rows: DataFrame) -> DataFrame:
 
 def stream_review_summary(spark: SparkSession, base_dir: str, year: int = 2018, k: int = 10,
                           state_root: str | None = None, checkpoint: str | None = None,
-                          max_files: int | None = 1, out_dir: str | None = None) -> DataFrame:
+                          max_files: int | None = None, out_dir: str | None = None) -> DataFrame:
     """The review summary record kept current by the stream; the JSON report
     is rewritten after every batch.
 
