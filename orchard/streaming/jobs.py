@@ -286,7 +286,7 @@ def _summed_totals(rows: DataFrame) -> DataFrame:
 
 
 def stream_city_ratings(spark: SparkSession, base_dir: str, state_root: str | None = None,
-                        checkpoint: str | None = None, max_files: int | None = 1,
+                        checkpoint: str | None = None, max_files: int | None = None,
                         out_dir: str | None = None,
                         directory_dir: str | None = None) -> DataFrame:
     """A city ranking kept current by the review stream (the business

@@ -206,6 +206,7 @@ def test_a_batch_writes_only_its_own_baskets(spark):
     J.review_feed_stream_ingest,
     J.stream_trending_businesses,
     J.stream_review_summary,
+    J.stream_city_ratings,
 ], ids=lambda j: j.__name__)
 def test_many_files_take_few_batches(spark, monkeypatch, job):
     """Batches that go through the kept state don't grow in number with the files."""
