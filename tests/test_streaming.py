@@ -208,6 +208,7 @@ def test_a_batch_writes_only_its_own_baskets(spark):
     J.stream_review_summary,
     J.stream_city_ratings,
     J.stream_late_review_counts,
+    J.stream_grocery_baskets,
 ], ids=lambda j: j.__name__)
 def test_many_files_take_few_batches(spark, monkeypatch, job):
     """Batches that go through the kept state don't grow in number with the files."""
