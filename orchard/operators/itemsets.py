@@ -23,9 +23,12 @@ arrays, usable as group and join keys. The miners:
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orchard.functions.columns import scaled_support
 from orchard.session import checkpoint_root
@@ -275,27 +278,84 @@ def basket_pairs(edges: DataFrame) -> DataFrame:
     return a.join(b, "basket_id").where(F.col("item_a") < F.col("item_b"))
 
 
+#: (basket, item) rows and patterns that one task compares.
+_ROWS, _PATTERNS = 500_000, 500_000
+
+
+def _baskets_with(rows: pd.DataFrame, patterns: pd.Series) -> np.ndarray:
+    """For each pattern, how many baskets of ``rows`` hold all its items.
+
+    A pattern is looked for only in the baskets that hold its rarest item. There
+    each item is a row of bits, one for each basket."""
+    out = np.zeros(len(patterns), np.int64)
+    if rows.empty or patterns.empty:
+        return out
+    items, names = pd.factorize(rows["item"])
+    rank = np.empty(len(names), np.int64)
+    rank[np.argsort(np.bincount(items), kind="stable")] = np.arange(len(names))
+    baskets = pd.factorize(rows["basket_id"])[0]
+    by_basket = np.argsort(baskets, kind="stable")
+    items, baskets = rank[items][by_basket], baskets[by_basket]
+    begin, size = np.searchsorted(baskets, np.arange(baskets[-1] + 1)), np.bincount(baskets)
+    by_item = np.argsort(items, kind="stable")
+    holders = np.split(baskets[by_item], np.cumsum(np.bincount(items))[:-1])
+
+    sizes = patterns.map(len).to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    known = pd.Index(names).get_indexer(np.concatenate(patterns.to_list()))
+    present = np.flatnonzero(np.minimum.reduceat(known, starts) >= 0)
+    if not len(present):
+        return out
+    # shorter patterns repeat their last item, which changes nothing
+    place = starts[present, None] + np.minimum(np.arange(sizes[present].max()), sizes[present, None] - 1)
+    wanted = np.sort(rank[known[place]], axis=1)
+    order = np.argsort(wanted[:, 0], kind="stable")
+    for group in np.split(order, np.flatnonzero(np.diff(wanted[order, 0])) + 1):
+        local, columns = np.unique(wanted[group], return_inverse=True)
+        columns = columns.reshape(len(group), -1)
+        inside = holders[local[0]]
+        for some in np.split(inside, range(8192, len(inside), 8192)):
+            n = size[some]
+            column = np.repeat(np.arange(len(some)), n)
+            held = items[np.repeat(begin[some] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+            row = np.minimum(np.searchsorted(local, held), len(local) - 1)
+            found = local[row] == held
+            bits = np.zeros((len(local), -(-len(some) // 64) * 64), bool)
+            bits[row[found], column[found]] = True
+            bits = np.packbits(bits, axis=1).view(np.uint64)
+            for at in range(0, len(group), 8192):
+                part = columns[at:at + 8192]
+                all_held = bits[part[:, 0]]
+                for other in part.T[1:]:
+                    all_held &= bits[other]
+                out[present[group[at:at + 8192]]] += np.bitwise_count(all_held).sum(axis=1, dtype=np.int64)
+    return out
+
+
 def support_of_patterns(edges: DataFrame, patterns: DataFrame) -> DataFrame:
     """Support over the baskets of ``edges`` of each given itemset
     ``(itemset)``.
 
-    Each pattern is anchored on its rarest item and joined only to the
-    baskets holding that item; the pattern's other items are then looked up
-    by (basket, item) key, and a basket supports the pattern when all of
-    them are found. No basket is ever materialised as one row.
+    Each task counts a part of the patterns in a part of the baskets. Only
+    baskets, patterns and counts travel: the pairs of a pattern and a basket that
+    holds it grow with the product of both, and would fill the disk.
     """
-    e = edges.select("basket_id", "item").distinct()
-    freq = e.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    anchors = (patterns.select("itemset", F.explode("itemset").alias("item"))
-               .join(freq, "item")
-               .groupBy("itemset")
-               .agg(F.min(F.struct("n", "item"))["item"].alias("item")))
-    hits = anchors.join(e, "item").select("itemset", "basket_id")
-    need = hits.select("itemset", "basket_id", F.explode("itemset").alias("item"))
-    found = (need.join(e, ["basket_id", "item"], "left_semi")
-             .groupBy("itemset", "basket_id").agg(F.count(F.lit(1)).alias("m")))
-    return (found.where(F.col("m") == F.size("itemset"))
-            .groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
+    e = _checkpoint(edges.select("basket_id", "item").dropna().distinct())
+    wanted = _checkpoint(patterns.select("itemset").where(
+        (F.size("itemset") > 0) & ~F.exists("itemset", lambda x: x.isNull())).distinct())
+    n_i, n_j = max(1, -(-wanted.count() // _PATTERNS)), max(1, -(-e.count() // _ROWS))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    part = lambda c, n: F.pmod(F.xxhash64(c), F.lit(n)).cast("int")
+    left = wanted.withColumn("i", part("itemset", n_i)).withColumn("j", every(n_j)).groupBy("i", "j")
+    right = e.withColumn("j", part("basket_id", n_j)).withColumn("i", every(n_i)).groupBy("i", "j")
+
+    def counted(some: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = some[["itemset"]].assign(support=_baskets_with(rows, some["itemset"]))
+        return found[found["support"] > 0]
+
+    schema = T.StructType([wanted.schema["itemset"], T.StructField("support", T.LongType())])
+    return (left.cogroup(right).applyInPandas(counted, schema)
+            .groupBy("itemset").agg(F.sum("support").alias("support"))
             .select("itemset", F.size("itemset").alias("k"), "support"))
 
 

@@ -115,3 +115,17 @@ def test_frequent_itemsets_same_under_both_plans(spark, limit):
     by_edges = {tuple(r.itemset): r.support
                 for r in I.apriori(edges, 8, array_limit=0).collect()}
     assert got == expect == by_edges and got
+
+
+def test_support_of_patterns_in_many_parts(spark, monkeypatch):
+    """Parts of the patterns meet parts of the baskets, and the counts add up."""
+    monkeypatch.setattr(I, "_ROWS", 100)
+    monkeypatch.setattr(I, "_PATTERNS", 20)
+    rng = random.Random(7)
+    baskets = {f"b{i}": {f"p{min(rng.randrange(12), rng.randrange(12))}" for _ in range(rng.randint(1, 8))} for i in range(80)}
+    patterns = sorted({tuple(sorted(rng.sample(sorted(b), min(len(b), rng.randint(1, 5))))) for b in baskets.values()})
+    edges = spark.createDataFrame([(b, p) for b, items in baskets.items() for p in items] + [(None, "p1"), ("b1", None)],
+                                  "basket_id string, item string")
+    asked = spark.createDataFrame([(list(p),) for p in patterns + [("p1", "unknown"), ("p1", None)]], "itemset array<string>")
+    got = {tuple(r.itemset): (r.k, r.support) for r in I.support_of_patterns(edges, asked).collect()}
+    assert got == {p: (len(p), sum(set(p) <= b for b in baskets.values())) for p in patterns}
