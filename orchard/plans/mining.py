cross_sell_suggestions: check each rule against a customer's products

Symptom: The job wrote large temporary data to disk while it matched rules with customers.
Evidence: Every customer was paired with every rule that shares any product with them, and those pairs were then counted: 18 million pairs from 0.4 million purchases on 10 times the sf0.1 grocery lines, with 109 MB spilled and 318 MB shuffled.
Fix: A customer's products that occur in rules now make one row. It meets only the rules whose first product they have, and each rule is checked and dropped at once, so no pairs are kept.
Effect: at 1 GB of input CPU 1767 -> 739 s, shuffle 4.29 -> 0.54 GB, spill 2.12 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 59 -> 8 s, peak JVM execution memory of a task 1175 -> 221 MB; at 6 GB of input CPU 7845 -> 2592 s, shuffle 27.35 -> 3.00 GB, spill 14.13 -> 0.00 GB, read 2.59 -> 2.59 GB, longest task 299 -> 46 s, peak JVM execution memory of a task 3674 -> 998 MB; with hot keys, at 1 GB of input CPU 1654 -> 601 s, shuffle 0.47 -> 0.49 GB, spill 3.64 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 968 -> 6 s, peak JVM execution memory of a task 5493 -> 221 MB.

@@ -347,13 +347,17 @@ def cross_sell_suggestions(spark: SparkSession, base_dir: str, threshold: int =
     rule's whole antecedent, on whatever days, but never its consequent."""
     rules = I._checkpoint(association_rules(spark, base_dir, threshold, support, share, min_confidence)
                           .select("antecedent", F.col("consequent").alias("item"), "confidence"))
-    owned = I._checkpoint(B.customer_products(tables.grocery(spark, base_dir)))
-    parts = rules.select("antecedent").distinct().select("antecedent", F.explode("antecedent").alias("item"))
-    whole = (owned.join(parts, "item").groupBy("customer_id", "antecedent").agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") == F.size("antecedent")).select("customer_id", "antecedent"))
-    return (whole.join(rules, "antecedent").groupBy("customer_id", "item")
-            .agg(F.count(F.lit(1)).alias("n_rules"), F.max("confidence").alias("confidence"))
-            .join(owned, ["customer_id", "item"], "left_anti"))
+    in_rules = rules.select(F.explode(F.array_append("antecedent", F.col("item"))).alias("item")).distinct()
+    # in one row, a customer has at most the products that occur in rules
+    owned = (B.customer_products(tables.grocery(spark, base_dir)).join(in_rules, "item", "left_semi")
+             .groupBy("customer_id").agg(F.collect_list("item").alias("owned")))
+    by_first = I._maybe_broadcast(rules.withColumn("first", F.col("antecedent")[0]), rules.count())
+    # a customer without an id is also offered what they have
+    is_new = F.col("customer_id").isNull() | ~F.array_contains("owned", F.col("item"))
+    return (owned.withColumn("first", F.explode("owned")).join(by_first, "first")
+            .where(is_new & (F.size(F.array_except("antecedent", "owned")) == 0))
+            .groupBy("customer_id", "item")
+            .agg(F.count(F.lit(1)).alias("n_rules"), F.max("confidence").alias("confidence")))
 
 
 def _grouped_frequent(edges: DataFrame, group: str, fraction: float, max_k=None,

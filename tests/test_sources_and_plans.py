@@ -55,6 +55,12 @@ def test_no_python_udf_in_plans(spark):
             assert node not in plan, (job.__name__, node)
 
 
+def test_suggestions_hold_no_pairs_of_customer_and_rule(spark):
+    plan = _plan(mining.cross_sell_suggestions(spark, f"{data_root()}/sf0.01"))
+    grouped = [line for line in plan.splitlines() if "Aggregate(keys=[customer_id" in line]
+    assert grouped and not any("antecedent" in line for line in grouped)
+
+
 def test_scan_reads_only_needed_columns(spark):
     base = f"{data_root()}/sf0.001"
     plan = _plan(reviews.top_users(spark, base))

@@ -51,3 +51,24 @@ def test_suggestions_equal_plain_rule_checks(spark):
                 expected[customer, rule.consequent].append(rule.confidence)
     found = {(r.customer_id, r.item): (r.n_rules, r.confidence) for r in mining.cross_sell_suggestions(spark, base).collect()}
     assert found == {k: (len(v), max(v)) for k, v in expected.items()} and found
+
+
+def _groceries(spark, bought):
+    """A folder with grocery lines of (day, customer_id, product_id)."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    full = [(day, customer, "A", "1", "1", product, "1", "1", "1") for day, customer, product in bought]
+    spark.createDataFrame(full, tables.GROCERY_SCHEMA).write.parquet(f"{folder}/grocery_lines.parquet")
+    return folder
+
+
+def test_suggestions_for_odd_purchases(spark):
+    day, later = "1/2/2021", "1/3/2021"
+    whole = [(day, c, p) for c in "abc" for p in ("1", "2", "3")]
+    rest = [(day, "d", "1"), (day, "d", "1"), (later, "d", " 2 "), (day, "e", "9"), (day, "", "3"), (day, "", None), (day, "", "x"),
+            (day, None, "1"), (later, None, "1"), (later, None, "2")]
+    found = sorted(((str(r.customer_id), r.item, r.n_rules) for r in mining.cross_sell_suggestions(
+        spark, _groceries(spark, whole + rest), threshold=0, support=3).collect()))
+    # a customer without an id is also offered what they have
+    assert found == [("", 1, 1), ("", 2, 1), ("None", 1, 1), ("None", 2, 1), ("None", 3, 3), ("d", 3, 3)]
+    none = mining.cross_sell_suggestions(spark, _groceries(spark, whole), threshold=0, support=4)
+    assert none.collect() == [] and none.columns == ["customer_id", "item", "n_rules", "confidence"]
