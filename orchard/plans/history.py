@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from orchard.operators.history import versions
 from orchard.plans.feed_table import landing_loads
-from orchard.session import scratch_path
+from orchard.session import scratch_path, stored
 from orchard.sources import tables
 from orchard.streaming.state import VersionedState
 
@@ -28,15 +28,17 @@ def add_to_history(state: VersionedState, load: DataFrame, load_id: str) -> bool
     twice. Only reviews with new deliveries get new versions. Returns whether
     anything was new."""
     known = state.table("deliveries")
-    fresh = (load.select(*tables.REVIEW_SCHEMA.fieldNames()).dropDuplicates(["review_id", "loaded_at"])
-             .join(known.select("review_id", "loaded_at"), ["review_id", "loaded_at"], "left_anti")
-             .select(*tables.REVIEW_SCHEMA.fieldNames()))
+    fresh = stored(load.select(*tables.REVIEW_SCHEMA.fieldNames()).dropDuplicates(["review_id", "loaded_at"])
+                   .join(known.select("review_id", "loaded_at"), ["review_id", "loaded_at"], "left_anti")
+                   .select(*tables.REVIEW_SCHEMA.fieldNames()), "new-deliveries")
     if fresh.isEmpty():
         return False
+    # often few reviews come again: the joins below then move no other rows
+    again = stored(known.select("review_id").join(fresh, "review_id", "left_semi").distinct(), "reviews-again")
+    changed = known.join(again, "review_id", "left_semi").unionByName(fresh.where(F.col("review_id").isNotNull()))
     deliveries = known.unionByName(fresh)
-    touched = fresh.select("review_id").distinct()
-    history = (state.table("history").join(touched, "review_id", "left_anti")
-               .unionByName(versions(deliveries.join(touched, "review_id", "left_semi"), "review_id", "loaded_at")))
+    history = (state.table("history").join(again, "review_id", "left_anti")
+               .unionByName(versions(changed, "review_id", "loaded_at")))
     state.commit(load_id, {"deliveries": deliveries, "history": history})
     return True
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orchard.operators.history import versions
 from orchard.operators.ranking import with_positions
 from orchard.plans.feed_table import review_feed_upsert
-from orchard.plans.history import review_version_history
+from orchard.plans.history import add_to_history, history_state, review_version_history
 from orchard.plans.loads import load_grocery_csv, load_review_json
 from orchard.sources import sinks, tables
 from tests.compare import normalized
@@ -137,3 +137,27 @@ def test_history_and_upsert_take_only_what_is_new(spark, tmp_out):
     last = history.where("valid_to is null").select("review_id", "stars", "text", "useful")
     assert normalized(last.collect()) == normalized(review_feed_upsert(spark, full).select("review_id", "stars", "text", "useful").collect())
     assert history.where("version > 1").count() > 0
+
+
+def test_history_reads_each_load_once(spark, tmp_out, monkeypatch):
+    feed = _feed(spark, tables.reviews(spark, f"{data_root()}/sf0.001"))
+    state, written = history_state(spark, tmp_out), {}
+    monkeypatch.setattr(state, "commit", lambda load_id, new: written.update(new))
+    assert add_to_history(state, tables.reviews(spark, feed), "first")
+    assert set(written) == {"deliveries", "history"}
+    assert not any(feed in path for table in written.values() for path in table.inputFiles())
+
+
+def test_history_of_odd_deliveries(spark, tmp_out):
+    def load(*rows):
+        full = [(key, None, "b", stars, 0, 0, 0, None, "", dt.datetime(2022, 1, day)) for key, day, stars in rows]
+        return spark.createDataFrame(full, tables.REVIEW_SCHEMA)
+
+    state = history_state(spark, f"{tmp_out}/history")
+    loads = [load(("a", 3, 1.0), ("a", 3, 1.0), ("b", 3, None), (None, 3, 1.0)), load(("a", 5, 2.0), ("b", 5, None), ("c", 5, 3.0)),
+             load(("a", 1, 1.0), ("a", 4, 2.0), ("c", 5, 3.0), (None, 4, 1.0))]
+    assert [add_to_history(state, new, str(i)) for i, new in enumerate(loads)] == [True] * 3
+    assert not add_to_history(state, loads[1], "again")
+    found = sorted((r.review_id, r.version, r.stars, r.valid_from.day, r.valid_to and r.valid_to.day) for r in state.table("history").collect())
+    # reviews without an id have no history
+    assert found == [("a", 1, 1.0, 1, 4), ("a", 2, 2.0, 4, None), ("b", 1, None, 3, None), ("c", 1, 3.0, 5, None)]
