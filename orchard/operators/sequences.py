frequent_purchase_sequences: look up only sequences with frequent parts

Symptom: The job shuffled far more data than it read.
Evidence: A longer sequence was looked up for every customer once its parts without the first and without the last item were frequent. On 10 times the sf0.1 grocery lines the largest such lookup joined 9.1 million rows, and the job shuffled 416 MB.
Fix: Parts without an inner item must be frequent too. This is checked on the short list of sequences, before any customer's rows are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1132 -> 900 s, shuffle 6.18 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.63 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 612 -> 575 MB; at 6 GB of input CPU 4723 -> 3691 s, shuffle 32.39 -> 22.38 GB, spill 0.07 -> 0.07 GB, read 5.24 -> 4.15 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 1929 -> 1929 MB; with hot keys, at 1 GB of input CPU 1733 -> 1675 s, shuffle 11.62 -> 8.30 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.18 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 709 -> 709 MB.

@@ -11,14 +11,27 @@ from pyspark.sql import functions as F
 from orchard.session import stored
 
 
+def _candidates(level: DataFrame, k: int) -> DataFrame:
+    """``(sequence, next)`` of every longer sequence whose parts without one
+    item are all in ``level``, the frequent sequences of ``k`` items."""
+    ends = level.select(F.slice("sequence", 1, k - 1).alias("middle"), F.element_at("sequence", -1).alias("next"))
+    joined = level.select("sequence", F.slice("sequence", 2, k).alias("middle")).join(ends, "middle").select("sequence", "next")
+    # the parts without the first or the last item are where it came from
+    whole = F.array_append("sequence", F.col("next"))
+    others = F.transform(F.sequence(F.lit(2), F.lit(k)), lambda i: F.concat(F.slice(whole, 1, i - 1), F.slice(whole, i + 1, k)))
+    rare = (joined.select("sequence", "next", F.explode(others).alias("part"))
+            .join(level.select(F.col("sequence").alias("part")), "part", "left_anti"))
+    return joined.join(rare, ["sequence", "next"], "left_anti")
+
+
 def frequent_sequences(purchases: DataFrame, support: int) -> DataFrame:
     """``sequence``, ``k`` and ``support`` of every sequence that at least
     ``support`` customers follow, from rows ``(customer, day, item)``.
 
     A customer's state under a sequence is one row: the earliest day on which
     they can have completed it. A longer sequence needs the item on a later
-    day, and both of its parts without the first and without the last item must
-    be frequent, so only such items are looked up in what the customer bought.
+    day, and all of its parts without one item must be frequent, so only such
+    items are looked up in what the customer bought.
     """
     if support < 1:
         raise ValueError("support must be >= 1")
@@ -35,13 +48,10 @@ def frequent_sequences(purchases: DataFrame, support: int) -> DataFrame:
         if level.isEmpty():
             break
         levels.append(level)
-        state = reached.join(level.select("sequence"), "sequence", "left_semi")
-        on = ["customer"]
-        if len(levels) > 1:
-            last = F.size("sequence")
-            ends = level.select(F.slice("sequence", 1, last - 1).alias("middle"), F.element_at("sequence", -1).alias("next"))
-            state = state.withColumn("middle", F.slice("sequence", 2, last)).join(ends, "middle")
-            on.append("next")
+        if len(levels) == 1:
+            state, on = reached.join(level.select("sequence"), "sequence", "left_semi"), ["customer"]
+        else:
+            state, on = reached.join(stored(_candidates(level, len(levels)), "longer-sequences"), "sequence"), ["customer", "next"]
         reached = (state.join(later, on).where(F.col("then") > F.col("day"))
                    .groupBy("customer", F.array_append("sequence", F.col("next")).alias("sequence"))
                    .agg(F.min("then").alias("day")))

@@ -7,8 +7,10 @@ from collections import defaultdict
 import pytest
 
 from orchard.operators import itemsets as I
+from orchard.operators import sequences
 from orchard.operators.sequences import frequent_sequences
 from orchard.plans import mining as M
+from orchard.session import stored
 from tests.conftest import data_root
 
 
@@ -41,6 +43,31 @@ def test_no_purchases_no_sequences(spark):
     assert frequent_sequences(spark.createDataFrame([], "customer string, day int, item long"), 2).count() == 0
 
 
+def test_sequences_with_a_rare_part_are_not_looked_up(spark, monkeypatch):
+    looked_up = []
+
+    def noted(frame, name):
+        table = stored(frame, name)
+        if name == "sequence-days":
+            looked_up.extend(tuple(r.sequence) for r in table.collect())
+        return table
+
+    monkeypatch.setattr(sequences, "stored", noted)
+    # 1, 2 and 2, 3 are frequent, but only one customer bought 3 after 1
+    rows = [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("b", 1, 1), ("b", 2, 2), ("c", 1, 2), ("c", 2, 3)]
+    found = frequent_sequences(spark.createDataFrame(rows, "customer string, day int, item long"), 2).collect()
+    assert {tuple(r.sequence): r.support for r in found} == {(1,): 2, (2,): 3, (3,): 2, (1, 2): 2, (2, 3): 2}
+    assert (1, 3) in looked_up and (1, 2, 3) not in looked_up
+
+
+def test_sequences_of_odd_purchases(spark):
+    rows = [(c, day, 7) for c in ("a", "b", "", None) for day in (1, 2, 3, 3)] + [(None, 1, 8), ("a", 2, 8), ("b", 2, 8), ("b", 2, 8)]
+    found = frequent_sequences(spark.createDataFrame(rows, "customer string, day int, item long"), 2).collect()
+    # purchases without a customer count for single products only
+    assert {tuple(r.sequence): r.support for r in found} == {
+        (7,): 4, (8,): 3, (7, 7): 3, (7, 8): 2, (8, 7): 2, (7, 7, 7): 3, (7, 8, 7): 2}
+
+
 def test_candidates_of_every_size_equal_brute_force(spark):
     rng = random.Random(7)
     items = "abcdefg"
